@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 DEFAULT_CUTS = (20, 50, 75, 90)
 
 
-def score_from_better_count(better: Column, total: Column, cuts: Sequence[int] = DEFAULT_CUTS) -> Column:
+def score_from_better_count(
+    better: Column, total: Column, cuts: Sequence[int] = DEFAULT_CUTS, exact: bool = True
+) -> Column:
     """Score 1..len(cuts)+1 from the number of strictly better rows.
 
     With ``n`` rows and ``b`` of them strictly better, the percentile is
     ``pct = 100 * b / (n - 1)`` and the score compares ``100 - pct`` with the
     cuts.  The comparison ``100 - pct > c`` is done exactly in integers as
     ``100 * (n - 1 - b) > c * (n - 1)``.  A table of one row scores the top
-    score; a null count gives a null score.
+    score; a null count gives a null score.  ``exact=False`` accepts an
+    estimated, fractional count and compares in doubles.
     """
-    b = better.cast("long")
+    b = better.cast("long") if exact else better.cast("double")
     m = total.cast("long") - F.lit(1)
     top = len(cuts) + 1
     expr = F.when(m <= 0, F.lit(top))
