@@ -27,6 +27,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.session import materialize
+
 # Distinct values handled by one range task when computing running sums.
 ROWS_PER_RANGE = 1_000_000
 # Upper bound on the number of value ranges (and so on the broadcast table of
@@ -46,70 +48,86 @@ def value_ranks(
     *,
     descending: bool = False,
     rows_per_range: int = ROWS_PER_RANGE,
-) -> tuple[DataFrame, Column, Column, int]:
+    max_rows: int | None = None,
+) -> tuple[DataFrame, Column, int]:
     """Exact count of strictly better rows for every distinct non-null value.
 
-    Returns ``(prefix, nonnull_rows, all_rows, distinct_values)`` where
-    ``prefix`` has columns ``_v`` (the value) and ``_better`` (rows strictly
-    better), and the two row counts are scalar-subquery columns.  Better means
-    smaller, or larger when ``descending``.  The distinct-value table is
-    checkpointed once, because it feeds several jobs.
+    Returns ``(prefix, nonnull_rows, distinct_values)`` where ``prefix`` has
+    columns ``_v`` (the value) and ``_better`` (rows strictly better) and
+    ``nonnull_rows`` is a scalar-subquery column.  Better means smaller, or
+    larger when ``descending``.
+
+    ``max_rows``, when the caller knows ``df``'s row count, bounds the number
+    of distinct values: if it already fits one range nothing is counted and
+    the plan stays lazy.  Otherwise the distinct-value table is materialised
+    and counted, because it then feeds several jobs.
     """
     counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.checkpoint()
-    all_rows = counts.select(F.sum("_c")).scalar()
     nonnull = counts.where(F.col("_v").isNotNull())
+    if max_rows is not None and max_rows <= rows_per_range:
+        distinct_values = max_rows
+    else:
+        nonnull = materialize(nonnull, "distinct-values")
+        distinct_values = nonnull.count()
     nonnull_rows = nonnull.select(F.coalesce(F.sum("_c"), F.lit(0))).scalar()
-    distinct_values = nonnull.count()
+    order = _ordered(F.col("_v"), descending)
 
     ranges = min(MAX_RANGES, max(1, math.ceil(distinct_values / rows_per_range)))
     if ranges == 1:
-        ranged = nonnull.withColumn("_r", F.lit(0.0))
-    else:
-        probe = nonnull.withColumn("_vd", F.col("_v").cast("double"))
-        cuts = probe.approxQuantile("_vd", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
-        splits = [-math.inf] + sorted(set(c for c in cuts if not math.isnan(c))) + [math.inf]
-        ranged = Bucketizer(splits=splits, inputCol="_vd", outputCol="_r", handleInvalid="keep").transform(probe)
-
-    within = Window.partitionBy("_r").orderBy(_ordered(F.col("_v"), descending)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+        # Bounded by rows_per_range distinct values: one task orders them.
+        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = nonnull.select("_v", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_better"))
+        return prefix, nonnull_rows, distinct_values
+
+    probe = nonnull.withColumn("_vd", F.col("_v").cast("double"))
+    cuts = probe.approxQuantile("_vd", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
+    splits = [-math.inf] + sorted(set(c for c in cuts if not math.isnan(c))) + [math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="_vd", outputCol="_r", handleInvalid="keep").transform(probe)
+    within = Window.partitionBy("_r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
     # One row per value range: small and bounded by MAX_RANGES, so one task
     # orders it and the result is broadcast.
     range_totals = ranged.groupBy("_r").agg(F.sum("_c").alias("_rc"))
-    before = Window.orderBy(_ordered(F.col("_r"), descending)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select("_r", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off"))
+    earlier = Window.orderBy(_ordered(F.col("_r"), descending)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = range_totals.select("_r", F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_off"))
     prefix = ranged.join(F.broadcast(offsets), "_r").select("_v", (F.col("_off") + F.col("_in")).alias("_better"))
-    return prefix, nonnull_rows, all_rows, distinct_values
+    return prefix, nonnull_rows, distinct_values
 
 
-def add_better_count(
+def add_better_counts(
     df: DataFrame,
-    value: str,
-    out: str,
+    specs: Sequence[tuple[str, bool, str]],
     *,
-    descending: bool = False,
-    total_out: str | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
     broadcast_values: int = BROADCAST_VALUES,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: how many rows of ``df`` have a strictly better ``value``.
+    """Add, per ``(value, descending, out)`` spec, how many rows of ``df`` have
+    a strictly better ``value``.
 
     Ties share the count; a null value is worse than every value, so its count
     is the number of non-null rows.  ``out + 1`` is the SQL ``rank()`` of the
-    row in better-first order with nulls last.  ``total_out`` optionally adds
-    the number of rows of ``df``.
+    row in better-first order with nulls last.  All prefix tables are computed
+    from ``df`` itself (which the caller should have materialised) and joined
+    back one after another.  ``max_rows`` is ``df``'s row count when known
+    (see ``value_ranks``).
     """
-    prefix, nonnull_rows, all_rows, distinct_values = value_ranks(
-        df, value, descending=descending, rows_per_range=rows_per_range
-    )
-    right = F.broadcast(prefix) if distinct_values <= broadcast_values else prefix
-    joined = df.join(right, df[value] == right["_v"], "left")
-    result = joined.withColumn(out, F.when(F.col(value).isNull(), nonnull_rows).otherwise(F.col("_better")))
-    if total_out:
-        result = result.withColumn(total_out, all_rows)
-    return result.drop("_v", "_better")
+    out = df
+    for value, descending, name in specs:
+        prefix, nonnull_rows, distinct_values = value_ranks(
+            df, value, descending=descending, rows_per_range=rows_per_range, max_rows=max_rows
+        )
+        prefix = prefix.select(F.col("_v").alias(f"_v_{name}"), F.col("_better").alias(f"_b_{name}"))
+        right = F.broadcast(prefix) if distinct_values <= broadcast_values else prefix
+        out = out.join(right, out[value] == right[f"_v_{name}"], "left")
+        out = out.withColumn(name, F.when(F.col(value).isNull(), nonnull_rows).otherwise(F.col(f"_b_{name}")))
+        out = out.drop(f"_v_{name}", f"_b_{name}")
+    return out
+
+
+def add_better_count(df: DataFrame, value: str, out: str, *, descending: bool = False, **kw) -> DataFrame:
+    """``add_better_counts`` for a single column."""
+    return add_better_counts(df, [(value, descending, out)], **kw)
 
 
 def rank_in_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], out: str = "rnk") -> DataFrame:

@@ -6,7 +6,7 @@
   table as it was, and a rerun replaces each partition whole.
 * ``upsert`` keeps one row per key in a table partitioned by a hash bucket of
   the key.  A batch rewrites only the buckets it touches; the merged rows are
-  checkpointed before the overwrite so no bucket is read while being replaced.
+  materialised before the overwrite so no bucket is read while being replaced.
   Replaying a batch gives the same table, which makes it safe for retried
   jobs and for streaming micro-batches that run again after a restart.
 * ``replace_table`` publishes a full snapshot under a new versioned folder and
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rowsmith.session import materialize
+
 BUCKET = "_bucket"
 # Hash buckets of an upserted table; a batch rewrites the buckets it touches.
 DEFAULT_BUCKETS = 64
@@ -68,7 +70,7 @@ def upsert(
     """
     staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
     if not table_exists(spark, path):
-        replace_partitions(staged.checkpoint(), path, [BUCKET])
+        replace_partitions(staged, path, [BUCKET])
         return
     # At most ``buckets`` values: a bounded list for partition pruning.
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
@@ -83,7 +85,7 @@ def upsert(
         kept = current.join(staged, cond, "left_anti").unionByName(staged)
     else:
         kept = merge(current, staged)
-    replace_partitions(kept.select(*staged.columns).checkpoint(), path, [BUCKET])
+    replace_partitions(materialize(kept.select(*staged.columns), "upsert-stage"), path, [BUCKET])
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

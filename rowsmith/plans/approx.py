@@ -18,6 +18,7 @@ from rowsmith.functions.scoring import DEFAULT_CUTS, score_from_better_count
 from rowsmith.operators.reshape import flatten_struct_array
 from rowsmith.operators.sketches import approx_better_counts, heavy_hitters
 from rowsmith.plans.invoices import country_key, rfm_metrics, with_invoice_dates
+from rowsmith.session import materialize
 from rowsmith.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketches.
@@ -75,7 +76,7 @@ def approx_heavy_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
     """RFM scores from sketch-estimated percentiles; metrics stay exact."""
-    m = metrics.checkpoint()
+    m = materialize(metrics, "customer-metrics")
     n = F.lit(m.count())
     m = approx_better_counts(
         m, [("Recency", False, "_br"), ("Frequency", True, "_bf"), ("money", True, "_bm")]

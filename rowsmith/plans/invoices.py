@@ -23,8 +23,8 @@ from rowsmith.functions.dates import month_start, parse_invoice_ts
 from rowsmith.functions.money import exact_cents, line_value_cents
 from rowsmith.functions.scoring import DEFAULT_CUTS, score_from_better_count
 from rowsmith.operators.joins import join_null_safe
-from rowsmith.operators.ranking import add_better_count, top_n_per_group
-from rowsmith.session import fresh_output_dir
+from rowsmith.operators.ranking import add_better_counts, top_n_per_group
+from rowsmith.session import fresh_output_dir, materialize
 from rowsmith.sources.tables import SCHEMAS, read_table, table_path
 
 INVOICE_COLUMNS = [
@@ -116,14 +116,15 @@ def rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
 
     ``metrics`` has ``CustomerID, Recency, Frequency, money``.  Smaller recency,
     larger frequency and larger money are better; a null metric is worse than
-    any value.  The metrics are checkpointed first because each of the three
+    any value.  The metrics are materialised first because each of the three
     percentile passes reads them.
     """
-    m = metrics.checkpoint()
-    m = add_better_count(m, "Recency", "_br", total_out="_n")
-    m = add_better_count(m, "Frequency", "_bf", descending=True)
-    m = add_better_count(m, "money", "_bm", descending=True)
-    n = F.col("_n")
+    m = materialize(metrics, "customer-metrics")
+    rows = m.count()
+    m = add_better_counts(
+        m, [("Recency", False, "_br"), ("Frequency", True, "_bf"), ("money", True, "_bm")], max_rows=rows
+    )
+    n = F.lit(rows)
     scored = m.select(
         "CustomerID",
         "Recency",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.reshape import top1_by
 from rowsmith.plans.invoices import rfm_metrics
+from rowsmith.session import materialize
 from rowsmith.sources.tables import read_table
 
 # -- customer segments --------------------------------------------------------------
@@ -34,7 +35,8 @@ def customer_segments(metrics: DataFrame, k: int = SEGMENTS, seed: int = SEED) -
     """
     m = metrics.select(
         "CustomerID", "Recency", "Frequency", F.col("money").cast("double").alias("Monetary")
-    ).checkpoint()
+    )
+    m = materialize(m, "segment-metrics")
     complete = m.where(F.col("Recency").isNotNull() & F.col("Monetary").isNotNull())
     feats = complete.select(
         "CustomerID",
@@ -128,7 +130,7 @@ def packet_label_classifier(packets: DataFrame) -> tuple[DataFrame, DataFrame]:
     feats = packet_features(packets)
     labelled = F.col("label").isNotNull()
     held = labelled & F.col("column0").endswith("0")
-    train = feats.where(labelled & ~F.col("column0").endswith("0")).checkpoint()
+    train = materialize(feats.where(labelled & ~F.col("column0").endswith("0")), "classifier-train")
     fit = train.where(~F.col("column0").endswith("9"))
     valid = train.where(F.col("column0").endswith("9"))
     scores = [predict(valid, fit, chain).agg(_accuracy().alias("a")).first()["a"] or 0.0 for chain in CHAINS]

@@ -78,3 +78,17 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df`` a
+    single time (an eager ``checkpoint()`` evaluates it once for the job and
+    again while saving) and stores it compressed and columnar, so later reads
+    prune columns.  The folder belongs to this run and is never reused.
+    """
+    spark = df.sparkSession
+    path = fresh_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
