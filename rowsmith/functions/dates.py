@@ -25,12 +25,20 @@ def _part(col: Column, pattern: str, group: int) -> Column:
 
 
 def parse_invoice_ts(col: Column | str) -> Column:
-    """``M/d/yyyy H:mm`` text to ``timestamp_ntz``; anything else gives null."""
+    """``M/d/yyyy H:mm`` text to ``timestamp_ntz``; anything else gives null.
+
+    One full-match test validates the shape; the fields then come from a
+    single split on the three separators.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    p = INVOICE_TS_PATTERN
+    parts = F.split(c, "[/ :]", -1)
+
+    def field(i: int) -> Column:
+        return F.get(parts, i).cast("int")
+
     return F.when(
-        c.rlike(p),
-        F.try_make_timestamp_ntz(_part(c, p, 3), _part(c, p, 1), _part(c, p, 2), _part(c, p, 4), _part(c, p, 5), F.lit(0)),
+        c.rlike(INVOICE_TS_PATTERN),
+        F.try_make_timestamp_ntz(field(2), field(0), field(1), field(3), field(4), F.lit(0)),
     )
 
 

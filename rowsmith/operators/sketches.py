@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 
 # Number of quantile boundaries taken from the sketch, and the sketch's rank
 # error; together they bound the estimated share of better rows to within
-# 1/BOUNDARIES + RELATIVE_ERROR of the exact share.
-BOUNDARIES = 1000
-RELATIVE_ERROR = 0.0005
+# 1/BOUNDARIES + RELATIVE_ERROR of the exact share (0.35% of the rows).
+BOUNDARIES = 400
+RELATIVE_ERROR = 0.001
 
 
 def _lookup(array_values: Sequence[float], index: Column) -> Column:
-    return F.try_element_at(F.array(*[F.lit(float(v)) for v in array_values]), index.cast("int") + 1)
+    """Element ``index`` (0-based) of a constant array, built as one literal."""
+    literal = F.expr("array(" + ", ".join(repr(float(v)) + "D" for v in array_values) + ")")
+    return F.try_element_at(literal, index.cast("int") + 1)
 
 
 def approx_better_counts(

@@ -74,9 +74,13 @@ def approx_heavy_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(packets, ["column1", "column2"], HEAVY_SHARE, out="est_packets")
 
 
-def approx_rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
-    """RFM scores from sketch-estimated percentiles; metrics stay exact."""
-    m = materialize(metrics, "customer-metrics")
+def approx_rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS, materialized: bool = False) -> DataFrame:
+    """RFM scores from sketch-estimated percentiles; metrics stay exact.
+
+    The metrics are read twice (sketch pass and scoring pass), so they are
+    materialised unless ``materialized`` says they already are.
+    """
+    m = metrics if materialized else materialize(metrics, "customer-metrics")
     n = F.lit(m.count())
     m = approx_better_counts(
         m, [("Recency", False, "_br"), ("Frequency", True, "_bf"), ("money", True, "_bm")]
@@ -95,7 +99,7 @@ def approx_rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
 
 def approx_rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer scoring with approximate percentiles over all invoice lines."""
-    return approx_rfm_scores(rfm_metrics(read_table(spark, tables_dir, "invoice_lines")))
+    return approx_rfm_scores(rfm_metrics(read_table(spark, tables_dir, "invoice_lines")), materialized=True)
 
 
 # Reference SQL (DuckDB).  Heavy flows are counted exactly, so their answer is

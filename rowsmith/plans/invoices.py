@@ -25,7 +25,8 @@ from rowsmith.functions.scoring import DEFAULT_CUTS, score_from_better_count
 from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.ranking import add_better_counts, top_n_per_group
 from rowsmith.session import fresh_output_dir, materialize
-from rowsmith.sources.tables import SCHEMAS, read_table, table_path
+from rowsmith.sources.csv import read_csv
+from rowsmith.sources.tables import SCHEMAS, read_table, spread, table_path
 
 INVOICE_COLUMNS = [
     "InvoiceNo",
@@ -50,10 +51,9 @@ def read_invoice_export(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
     ``fmt`` is ``parquet`` or ``csv`` (a headered CSV export).
     """
-    reader = spark.read.schema(SCHEMAS["invoice_lines"])
     if fmt == "csv":
-        return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    return reader.format(fmt).load(path)
+        return spread(read_csv(spark, path, SCHEMAS["invoice_lines"]))
+    return spread(spark.read.schema(SCHEMAS["invoice_lines"]).format(fmt).load(path))
 
 
 def with_invoice_dates(lines: DataFrame, date_text: str = "InvoiceDate") -> DataFrame:
@@ -104,22 +104,27 @@ def rfm_metrics(lines: DataFrame, amount: Column | None = None) -> DataFrame:
     """Recency, frequency and monetary value per customer, money kept exact.
 
     ``amount`` defaults to the unit price in exact cents.  The result has
-    ``CustomerID, Recency, Frequency, money`` (``money`` decimal).
+    ``CustomerID, Recency, Frequency, money`` (``money`` decimal).  The
+    per-customer aggregate is materialised once (it is far smaller than the
+    lines), so the anchor date -- its maximum -- is read from that table
+    instead of aggregating the lines a second time.
     """
     amount = exact_cents("UnitPrice") if amount is None else amount
     dated = with_invoice_dates(lines.select("CustomerID", "InvoiceNo", "InvoiceDate", "UnitPrice", "Quantity"))
-    return with_recency(customer_metrics(dated, amount)).select("CustomerID", "Recency", "Frequency", "money")
+    per_customer = materialize(customer_metrics(dated, amount), "customer-metrics")
+    return with_recency(per_customer).select("CustomerID", "Recency", "Frequency", "money")
 
 
-def rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
+def rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS, materialized: bool = False) -> DataFrame:
     """Score each customer 1-5 per metric by exact percentile; order by total.
 
     ``metrics`` has ``CustomerID, Recency, Frequency, money``.  Smaller recency,
     larger frequency and larger money are better; a null metric is worse than
-    any value.  The metrics are materialised first because each of the three
-    percentile passes reads them.
+    any value.  The metrics are materialised first (unless ``materialized``
+    says they already are, as ``rfm_metrics`` output is) because each of the
+    three percentile passes reads them.
     """
-    m = materialize(metrics, "customer-metrics")
+    m = metrics if materialized else materialize(metrics, "customer-metrics")
     rows = m.count()
     m = add_better_counts(
         m, [("Recency", False, "_br"), ("Frequency", True, "_bf"), ("money", True, "_bm")], max_rows=rows
@@ -152,7 +157,7 @@ def run_rfm_scores(
     """
     lines = read_invoice_export(spark, input_path, input_format)
     amount = line_value_cents("Quantity", "UnitPrice") if line_value else None
-    scores = rfm_scores(rfm_metrics(lines, amount))
+    scores = rfm_scores(rfm_metrics(lines, amount), materialized=True)
     scores.write.mode("overwrite").parquet(output_path)
     written = spark.read.parquet(output_path)
     return written.orderBy(F.col("RFM_score").desc(), F.col("CustomerID").asc_nulls_last())
@@ -203,7 +208,7 @@ def rfm_scores_line_value_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rfm_segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers hold each total score, and their share of all customers."""
-    scores = rfm_scores(rfm_metrics(_lines(spark, tables_dir)))
+    scores = rfm_scores(rfm_metrics(_lines(spark, tables_dir)), materialized=True)
     counts = scores.groupBy("RFM_score").agg(F.count(F.lit(1)).alias("customers"))
     total = counts.select(F.sum("customers")).scalar()
     return counts.withColumn("share", F.col("customers") / total).orderBy(F.col("RFM_score").desc())
@@ -313,21 +318,29 @@ def top_customers_by_country_job(spark: SparkSession, tables_dir: str, n: int =
 def rfm_monthly_history(lines: DataFrame) -> DataFrame:
     """Recency, frequency and spend per customer at the end of every month.
 
-    Works from per-(customer, month) aggregates: new invoices (by the month of
-    an invoice's first dated line), summed prices and the latest date.  Every
-    customer gets one row per month from its first active month to the last
-    month of the table, and running sums over those months give the metrics as
-    they stood at each month end.  Nothing is joined line by month.
+    One aggregation of the dated lines per (customer, invoice, month) is
+    materialised -- far smaller than the lines -- and everything else derives
+    from it: per (customer, month) the latest date and summed prices, and the
+    invoices that first appear in that month.  Every customer gets one row per
+    month from its first active month to the last month of the table, and
+    running sums over those months give the metrics as they stood at each
+    month end.  Nothing is joined line by month.
     """
     dated = with_invoice_dates(lines.select("CustomerID", "InvoiceNo", "InvoiceDate", "UnitPrice"))
     dated = dated.where(F.col("invoice_date").isNotNull()).withColumn("month", month_start("invoice_date"))
-    per_invoice = dated.groupBy("CustomerID", "InvoiceNo").agg(F.min("month").alias("month"))
-    new_invoices = per_invoice.groupBy("CustomerID", "month").agg(F.count("InvoiceNo").alias("_new"))
-    activity = dated.groupBy("CustomerID", "month").agg(
-        F.max("invoice_date").alias("_last"), F.sum(exact_cents("UnitPrice")).alias("_money")
+    per_invoice_month = materialize(
+        dated.groupBy("CustomerID", "InvoiceNo", "month").agg(
+            F.max("invoice_date").alias("_last"), F.sum(exact_cents("UnitPrice")).alias("_money")
+        ),
+        "invoice-months",
+    )
+    first_month = per_invoice_month.groupBy("CustomerID", "InvoiceNo").agg(F.min("month").alias("month"))
+    new_invoices = first_month.groupBy("CustomerID", "month").agg(F.count("InvoiceNo").alias("_new"))
+    activity = per_invoice_month.groupBy("CustomerID", "month").agg(
+        F.max("_last").alias("_last"), F.sum("_money").alias("_money")
     )
     activity = join_null_safe(activity, new_invoices, ["CustomerID", "month"], "left")
-    last_month = activity.select(F.max("month")).scalar()
+    last_month = per_invoice_month.select(F.max("month")).scalar()
     first = activity.groupBy("CustomerID").agg(F.min("month").alias("_first"))
     grid = first.select(
         "CustomerID", F.explode(F.sequence("_first", last_month, F.expr("interval 1 month"))).alias("month")

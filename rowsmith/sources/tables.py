@@ -9,6 +9,10 @@ prune to the columns a job selects and push its filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Seed of the random spread of single-split scans.
+SPREAD_SEED = 17
 
 # Column layouts of the input tables, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -44,9 +48,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group scans as a single task, so
+    every later stage would run single-threaded.  Such a scan is hashed on a
+    seeded random number over the default parallelism -- cheaper than a
+    round-robin repartition, which sorts every row first.  The seed and the
+    scan's fixed row order make a retried task send each row to the same
+    place.  A scan that already has enough splits (any large, multi-file
+    table) is left alone and costs no shuffle.  Catalyst still prunes columns
+    below the redistribution.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.rand(SPREAD_SEED))
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of a folder of Parquet tables with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    return spread(reader.parquet(table_path(base_dir, name)))
