@@ -59,3 +59,14 @@ def zero_net_override(qty: Column, amount: Column, value: Column, if_positive, i
         .when((qty == 0) & (amount < 0), F.lit(if_negative))
         .otherwise(value)
     )
+
+
+def score_bucket(pct: Column | str, cuts: Sequence[float] = DEFAULT_CUTS) -> Column:
+    """Score a percentile: 5 above 90, 4 above 75, 3 above 50, 2 above 20,
+    else 1 (for the default cuts; all bounds strict).  Null gives null."""
+    p = F.col(pct) if isinstance(pct, str) else pct
+    top = len(cuts) + 1
+    expr = None
+    for score, cut in zip(range(top, 1, -1), sorted(cuts, reverse=True)):
+        expr = F.when(p > F.lit(cut), F.lit(score)) if expr is None else expr.when(p > F.lit(cut), F.lit(score))
+    return F.when(p.isNotNull(), expr.otherwise(F.lit(1))).cast("int")

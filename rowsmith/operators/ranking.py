@@ -145,3 +145,15 @@ def top_n_per_group(
     shuffle, so a hot group sends at most ``n`` rows per map task.
     """
     return rank_in_group(df, keys, order_by, out).where(F.col(out) <= n)
+
+
+def percentile_rank(df: DataFrame, col: str, out: str = "pct", descending: bool = False, **kw) -> DataFrame:
+    """``100 * (rank - 1) / (n - 1)`` over the whole table, 0 for a lone row.
+
+    Ties share a value; nulls rank last.  Computed with ``add_better_counts``,
+    so no task ever holds all rows.
+    """
+    counted = add_better_counts(df, [(col, descending, "_better")], **kw)
+    n = df.select(F.count(F.lit(1))).scalar()
+    pct = F.when(n <= 1, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("_better") / (n - 1))
+    return counted.withColumn(out, pct).drop("_better")

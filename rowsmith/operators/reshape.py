@@ -76,3 +76,22 @@ def top1_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: S
     keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c).alias(c) for c in cols])
     best = df.groupBy(*keys).agg(F.min(keyed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
+
+
+def collect_set_limited(df: DataFrame, keys: Sequence[str], col: str, n: int = 3) -> DataFrame:
+    """Per key: its sorted distinct non-null values (``all``) and the first ``n``.
+
+    The set per key is bounded by the column's distinct values; sets are
+    built with partial aggregation before the shuffle.
+    """
+    agg = df.groupBy(*keys).agg(F.array_sort(F.collect_set(col)).alias("all"))
+    return agg.withColumn("first", F.slice("all", 1, n))
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
+    """Keep one row per key: the first under ``order_by``, or any when the
+    other columns agree (plain ``dropDuplicates``)."""
+    if order_by is None:
+        return df.dropDuplicates(list(keys))
+    others = [c for c in df.columns if c not in keys]
+    return top1_by(df, keys, order_by, others).select(*df.columns)
