@@ -22,13 +22,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rowsmith.session import materialize
 
 BUCKET = "_bucket"
 # Hash buckets of an upserted table; a batch rewrites the buckets it touches.
-DEFAULT_BUCKETS = 64
+# Size it so one bucket holds on the order of a gigabyte: a large table wants
+# thousands, a small one a few.  It is fixed for the life of a table.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -36,11 +37,12 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a folder exists, asked of the file system behind ``path``
+    (local, HDFS or an object store) without listing the table."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -72,11 +74,11 @@ def upsert(
     if not table_exists(spark, path):
         replace_partitions(staged, path, [BUCKET])
         return
-    # At most ``buckets`` values: a bounded list for partition pruning.
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+    # The touched bucket ids (at most ``buckets`` rows) are broadcast into a
+    # semi join on the partition column, so dynamic partition pruning reads
+    # only those buckets of the stored table.
+    touched = F.broadcast(staged.select(BUCKET).distinct())
+    current = spark.read.schema(staged.schema).parquet(path).join(touched, BUCKET, "left_semi")
     if merge is None:
         cond = None
         for k in keys:
