@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.joins import join_null_safe
+
 
 def first_non_null_by(col: str, order_by: str) -> Column:
     """Aggregate: the value of ``col`` on the row with the smallest ``order_by``
@@ -18,13 +20,14 @@ def group_first_non_null(df: DataFrame, keys: Sequence[str], cols: Sequence[str]
     """Give every row its group's first non-null value of each column.
 
     "First" is the smallest ``order_by`` among the rows where that column is
-    set, column by column.  The whole group is the frame.
+    set, column by column; the whole group is the frame.  The filled values
+    come from one aggregation per key (combined on the map side) joined back
+    null-safely, rather than a window that would gather a hot key's rows in
+    one task; adaptive execution broadcasts a small per-key table or splits a
+    hot key's join partition.
     """
-    w = Window.partitionBy(*keys)
-    out = df
-    for c in cols:
-        out = out.withColumn(c, first_non_null_by(c, order_by).over(w))
-    return out
+    filled = df.groupBy(*keys).agg(*[first_non_null_by(c, order_by).alias(c) for c in cols])
+    return join_null_safe(df.drop(*cols), filled, keys, "left").select(*df.columns)
 
 
 def merge_partial_rows(

@@ -9,42 +9,87 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.ranking import top_n_per_group
 
 
-def best_adjacent_triplet(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], value: str) -> DataFrame:
+def best_adjacent_triplet(
+    df: DataFrame,
+    keys: Sequence[str],
+    chunk: Column,
+    within: Sequence[Column],
+    value: str,
+    chunk_nulls_last: bool = True,
+) -> DataFrame:
     """Per key, the largest ``a[i] + a[j] + a[j+1]`` with ``i < j`` over the ordered values.
 
-    The best ``a[i]`` for each ``j`` is a running maximum over the earlier
-    rows, taken as ``max(struct(value, -position))`` so that equal values
-    resolve to the earliest position.  The winning triple per key comes from a
-    plain aggregation (``min`` of a struct ordered by sum descending, then
-    ``i``, then ``j``), which combines partially before its shuffle.
-    Keys with fewer than three values give no row.  Null values must be
-    filtered out by the caller.
+    The sequence of each key is ordered by ``chunk`` (ascending, nulls last
+    by default), then by the ``within`` columns (ascending).  The best ``a[i]`` for each ``j`` is the
+    running maximum of the earlier values, kept as ``struct(value, -position)``
+    so that equal values resolve to the earliest position; the winning triple
+    per key is the smallest ``struct(-sum, i, j)``.  Keys with fewer than three
+    values give no row; null values must be filtered out by the caller.
+
+    Distribution: one long sequence is never sorted in one task.  Rows are
+    windowed per (key, chunk) -- for example per product and day -- and a small
+    per-chunk summary (row count, best value, first value) carries positions,
+    earlier maxima and the next chunk's first value across chunk boundaries.
+    The result is exact.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    seq = df.select(*keys, F.col(value).alias("_a"), F.row_number().over(w).alias("_pos"))
-    # Same partitioning as above, so this second window re-sorts but does not shuffle.
-    by_pos = Window.partitionBy(*keys).orderBy("_pos")
-    earlier = by_pos.rowsBetween(Window.unboundedPreceding, -1)
+    chunk_order = F.col("_chunk").asc_nulls_last() if chunk_nulls_last else F.col("_chunk").asc_nulls_first()
+    part = [*keys, "_chunk"]
+    seq = df.select(*keys, chunk.alias("_chunk"), *[c.alias(f"_w{i}") for i, c in enumerate(within)],
+                    F.col(value).alias("_a"))
+    in_chunk = Window.partitionBy(*part).orderBy(*[F.col(f"_w{i}") for i in range(len(within))])
+    seq = seq.select(*part, "_a", F.row_number().over(in_chunk).alias("_lp"))
+    # Same partitioning, so these windows re-sort but do not shuffle again.
+    by_pos = Window.partitionBy(*part).orderBy("_lp")
     seq = seq.select(
-        *keys,
+        *part,
         "_a",
-        "_pos",
-        F.max(F.struct(F.col("_a").alias("v"), (-F.col("_pos")).alias("p"))).over(earlier).alias("_best"),
-        F.lead("_a", 1).over(by_pos).alias("_next"),
+        "_lp",
+        F.max(F.struct(F.col("_a").alias("v"), (-F.col("_lp")).alias("p")))
+        .over(by_pos.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_local_best"),
+        F.lead("_a", 1).over(by_pos).alias("_local_next"),
+    )
+
+    # One row per (key, chunk): small next to the rows it summarises.
+    chunks = seq.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(F.col("_a").alias("v"), (-F.col("_lp")).alias("p"))).alias("_cmax"),
+        F.min_by("_a", "_lp").alias("_first"),
+    )
+    over_chunks = Window.partitionBy(*keys).orderBy(chunk_order)
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    chunks = chunks.select(
+        *part,
+        "_off",
+        F.max(
+            F.struct(F.col("_cmax.v").alias("v"), (F.col("_cmax.p") - F.col("_off")).alias("p"))
+        ).over(before).alias("_prev_best"),
+        F.lead("_first", 1).over(over_chunks).alias("_next_first"),
+    )
+    rows = join_null_safe(seq, chunks, part, "left")
+    local_best = F.when(
+        F.col("_local_best").isNotNull(),
+        F.struct(F.col("_local_best.v").alias("v"), (F.col("_local_best.p") - F.col("_off")).alias("p")),
     )
-    cand = seq.where(F.col("_best").isNotNull() & F.col("_next").isNotNull()).select(
+    best = F.greatest(F.col("_prev_best"), local_best)
+    nxt = F.coalesce(F.col("_local_next"), F.col("_next_first"))
+    cand = rows.select(*keys, best.alias("_best"), "_a", (F.col("_off") + F.col("_lp")).alias("_j"),
+                       nxt.alias("_next"))
+    cand = cand.where(F.col("_best").isNotNull() & F.col("_next").isNotNull()).select(
         *keys,
         (F.col("_best.v") + F.col("_a") + F.col("_next")).alias("_sum"),
         (-F.col("_best.p")).alias("_i"),
-        F.col("_pos").alias("_j"),
+        "_j",
         F.col("_best.v").alias("first_value"),
         F.col("_a").alias("second_value"),
         F.col("_next").alias("third_value"),
     )
-    best = cand.groupBy(*keys).agg(
+    winner = cand.groupBy(*keys).agg(
         F.min(
             F.struct(
                 (-F.col("_sum")).alias("neg_sum"),
@@ -57,7 +102,7 @@ def best_adjacent_triplet(df: DataFrame, keys: Sequence[str], order_by: Sequence
             )
         ).alias("_b")
     )
-    return best.select(
+    return winner.select(
         *keys,
         F.col("_b._sum").alias("best_sum"),
         F.col("_b.first_value").alias("first_value"),

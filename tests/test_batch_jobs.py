@@ -86,8 +86,38 @@ def test_best_triplet_small_cases(spark):
     rows = [("k", i, v) for i, v in enumerate([9, 1, 8, 1, 7])] + [("n", i, v) for i, v in enumerate([-5, -1, -2, -3])]
     rows += [("short", 0, 1), ("short", 1, 2)]
     df = spark.createDataFrame(rows, "k string, pos long, v long")
-    got = {r.k: tuple(r)[1:] for r in best_adjacent_triplet(df, ["k"], [F.col("pos")], "v").collect()}
-    assert got == {"k": (18, 9, 1, 8), "n": (-6, -1, -2, -3)}
+    for chunk in (F.lit(0), F.col("pos"), F.floor(F.col("pos") / 2)):
+        got = {r.k: tuple(r)[1:] for r in best_adjacent_triplet(df, ["k"], chunk, [F.col("pos")], "v").collect()}
+        assert got == {"k": (18, 9, 1, 8), "n": (-6, -1, -2, -3)}
+
+
+def test_best_triplet_chunked_matches_brute_force(spark):
+    import random
+
+    from rowsmith.operators.sequences import best_adjacent_triplet
+
+    rng = random.Random(5)
+    rows = []
+    for key in range(12):
+        n = rng.randint(0, 40)
+        for pos in range(n):
+            chunk = None if pos >= n - 3 and key % 3 == 0 else pos // rng.randint(1, 7)
+            rows.append((key, chunk, pos, rng.randint(-9, 9)))
+    rows.sort(key=lambda r: (r[0], r[1] is None, r[1] if r[1] is not None else 0, r[2]))
+    df = spark.createDataFrame(rows, "k long, c long, pos long, v long")
+    got = {r.k: tuple(r)[1:] for r in best_adjacent_triplet(df, ["k"], F.col("c"), [F.col("pos")], "v").collect()}
+    expect = {}
+    for key in {r[0] for r in rows}:
+        a = [r[3] for r in rows if r[0] == key]
+        best = None
+        for i in range(len(a)):
+            for j in range(i + 1, len(a) - 1):
+                s = a[i] + a[j] + a[j + 1]
+                if best is None or s > best[0]:
+                    best = (s, a[i], a[j], a[j + 1])
+        if best:
+            expect[key] = best
+    assert got == expect
 
 
 def test_split_by_row_delimiter_cases(spark):
