@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null, keeping one copy of each key.
 
     Spark still plans this as a hash or sort-merge join on the keys
     (``<=>`` is an equi-join condition), so nothing is paired beyond matches.
     """
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    r = right.select(
+        *[quoted(k).alias(f"_r_{k}") for k in keys], *[quoted(c) for c in right.columns if c not in keys]
+    )
     cond: Column | None = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_r_{k}"])

@@ -176,3 +176,27 @@ def test_merge_profiles_is_idempotent(spark, odd_dir):
     key = lambda r: (r.id, r.name is None, r.name or "")
     assert sorted(map(tuple, once.select("id", "name", "age", "city").collect()), key=lambda t: (t[0], t[1] is None, t[1] or "")) == \
         sorted(map(tuple, twice.select("id", "name", "age", "city").collect()), key=lambda t: (t[0], t[1] is None, t[1] or ""))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_viewer_title_pivot_matches_brute_force(spark, scale):
+    d = data_dir(scale)
+    out = records.viewer_title_pivot_job(spark, d)
+    titles = out.columns[1:]
+    raw = spark.read.parquet(f"{d}/viewer_ratings.parquet").collect()
+    counts = {}
+    for r in raw:
+        for e in r.movieRatings or []:
+            if e.movieName is not None:
+                counts[e.movieName] = counts.get(e.movieName, 0) + 1
+    assert titles == [t for t, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))][:records.PIVOT_TITLES]
+    expect = {}
+    for r in raw:
+        cells = expect.setdefault(r.name, {})
+        for pos, e in enumerate(r.movieRatings or [], start=1):
+            if e.movieName in titles:
+                key = (pos, e.rating is None, e.rating if e.rating is not None else 0)
+                if e.movieName not in cells or key < cells[e.movieName][0]:
+                    cells[e.movieName] = (key, e.rating)
+    got = {row["name"]: [row[t] for t in titles] for row in out.collect()}
+    assert got == {n: [c[t][1] if t in c else None for t in titles] for n, c in expect.items()}
