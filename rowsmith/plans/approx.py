@@ -42,10 +42,14 @@ def approx_country_distinct_customers_job(spark: SparkSession, tables_dir: str)
 def approx_daily_distinct_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice date: exact line count and estimated distinct customers."""
     lines = with_invoice_dates(read_table(spark, tables_dir, "invoice_lines").select("InvoiceDate", "CustomerID"))
-    lines = lines.where(F.col("invoice_date").isNotNull())
-    return lines.groupBy("invoice_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("CustomerID", DISTINCT_RSD).alias("customers_est")
+    # The undated group is dropped after aggregating (on an aggregate output),
+    # so the date parse is not pushed down into the scan.
+    per_day = lines.groupBy("invoice_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.approx_count_distinct("CustomerID", DISTINCT_RSD).alias("customers_est"),
+        F.max("invoice_ts").alias("_ts"),
     )
+    return per_day.where(F.col("_ts").isNotNull()).select("invoice_date", "lines", "customers_est")
 
 
 def approx_customer_spend_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -264,23 +264,30 @@ def invoice_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_invoice_quarantine(_lines(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
 
 
-def _dated_customer_lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    lines = with_invoice_dates(_lines(spark, tables_dir).select("CustomerID", "InvoiceDate", *cols))
-    return lines.where(F.col("invoice_date").isNotNull() & F.col("CustomerID").isNotNull())
+def _customer_lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Lines with a customer, with parsed dates.
+
+    Undated lines are not filtered here: a filter on the parsed date would be
+    pushed down into the scan.  The jobs instead drop groups whose aggregated
+    date is null after aggregating, which Catalyst cannot push below the
+    aggregation.
+    """
+    lines = _lines(spark, tables_dir).select("CustomerID", "InvoiceDate", *cols)
+    return with_invoice_dates(lines.where(F.col("CustomerID").isNotNull()))
 
 
 def customer_purchase_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: first and last dated purchase and the days between them."""
-    lines = _dated_customer_lines(spark, tables_dir, "InvoiceNo")
+    lines = _customer_lines(spark, tables_dir, "InvoiceNo")
     per_invoice = lines.groupBy("CustomerID", "InvoiceNo").agg(
         F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last")
     )
     spans = per_invoice.groupBy("CustomerID").agg(
         F.min("_first").alias("first_date"),
         F.max("_last").alias("last_date"),
-        F.count("InvoiceNo").alias("dated_invoices"),
+        F.count(F.when(F.col("_last").isNotNull(), F.col("InvoiceNo"))).alias("dated_invoices"),
     )
-    return spans.select(
+    return spans.where(F.col("last_date").isNotNull()).select(
         "CustomerID",
         "first_date",
         "last_date",
@@ -291,15 +298,20 @@ def customer_purchase_span_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def customer_monthly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and month: lines, distinct invoices and net spend."""
-    lines = _dated_customer_lines(spark, tables_dir, "InvoiceNo", "Quantity", "UnitPrice")
+    lines = _customer_lines(spark, tables_dir, "InvoiceNo", "Quantity", "UnitPrice")
     lines = lines.withColumn("month", month_start("invoice_date"))
     per_invoice = lines.groupBy("CustomerID", "month", "InvoiceNo").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(line_value_cents("Quantity", "UnitPrice")).alias("_spend")
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(line_value_cents("Quantity", "UnitPrice")).alias("_spend"),
+        F.max("invoice_date").alias("_dated"),
     )
     monthly = per_invoice.groupBy("CustomerID", "month").agg(
-        F.sum("_lines").alias("lines"), F.count("InvoiceNo").alias("invoices"), F.sum("_spend").alias("_spend")
+        F.sum("_lines").alias("lines"),
+        F.count("InvoiceNo").alias("invoices"),
+        F.sum("_spend").alias("_spend"),
+        F.max("_dated").alias("_dated"),
     )
-    return monthly.select(
+    return monthly.where(F.col("_dated").isNotNull()).select(
         "CustomerID", "month", "lines", "invoices", F.col("_spend").cast("double").alias("spend")
     )
 
@@ -327,13 +339,15 @@ def rfm_monthly_history(lines: DataFrame) -> DataFrame:
     month end.  Nothing is joined line by month.
     """
     dated = with_invoice_dates(lines.select("CustomerID", "InvoiceNo", "InvoiceDate", "UnitPrice"))
-    dated = dated.where(F.col("invoice_date").isNotNull()).withColumn("month", month_start("invoice_date"))
+    dated = dated.withColumn("month", month_start("invoice_date"))
+    # Undated lines are dropped only after the aggregate is written: a filter
+    # on the parsed date placed before it would be pushed down to the scan.
     per_invoice_month = materialize(
         dated.groupBy("CustomerID", "InvoiceNo", "month").agg(
             F.max("invoice_date").alias("_last"), F.sum(exact_cents("UnitPrice")).alias("_money")
         ),
         "invoice-months",
-    )
+    ).where(F.col("month").isNotNull())
     first_month = per_invoice_month.groupBy("CustomerID", "InvoiceNo").agg(F.min("month").alias("month"))
     new_invoices = first_month.groupBy("CustomerID", "month").agg(F.count("InvoiceNo").alias("_new"))
     activity = per_invoice_month.groupBy("CustomerID", "month").agg(
