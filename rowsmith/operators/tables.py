@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -154,7 +153,3 @@ def replace_table(
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{snapshot}'{tblprops}")
     return spark.table(name)
 
-
-def local_folder_exists(path: str) -> bool:
-    p = path[len("file:") :] if path.startswith("file:") else path
-    return os.path.isdir(p)

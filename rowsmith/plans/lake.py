@@ -4,7 +4,6 @@ warehouse snapshots and incremental claim merges."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import month_start
 from rowsmith.operators.tables import latest_wins, read_keyed, replace_partitions, replace_table, upsert

@@ -8,7 +8,6 @@ a fresh private folder, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,10 +75,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
-
-
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
