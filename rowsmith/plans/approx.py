@@ -106,7 +106,7 @@ def approx_rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_rfm_scores(rfm_metrics(read_table(spark, tables_dir, "invoice_lines")), materialized=True)
 
 
-# Reference SQL (DuckDB).  Heavy flows are counted exactly, so their answer is
+# The expected result as DuckDB SQL.  Heavy flows are counted exactly, so their answer is
 # stated exactly: every flow with at least 1% of all packets.
 APPROX_HEAVY_FLOWS_SQL = """
 SELECT column1, column2, count(*) AS est_packets FROM packet_log GROUP BY column1, column2

@@ -86,7 +86,7 @@ def provider_claim_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
 
 _LATEST_SQL = """

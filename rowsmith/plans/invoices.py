@@ -377,7 +377,7 @@ def rfm_monthly_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs return, used by the tests.
+# The jobs' expected results as DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
 
 # Invoice lines with the parsed time and date, as a DuckDB common table expression.

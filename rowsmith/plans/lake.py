@@ -106,7 +106,7 @@ def read_current_claims(spark: SparkSession, target: str) -> DataFrame:
     return read_keyed(spark, target).select(*CLAIM_COLUMNS)
 
 
-# Reference SQL (DuckDB): the lake table holds every parsed line with its month.
+# The expected result as DuckDB SQL: the lake table holds every parsed line with its month.
 INVOICE_LAKE_LOAD_SQL = (
     "WITH "
     + PARSED_INVOICES_SQL

@@ -164,7 +164,7 @@ def store_dish_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
 
 _CONSOLIDATION_GROUPS_SQL = """

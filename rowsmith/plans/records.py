@@ -193,7 +193,7 @@ def packet_flow_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
 
 MERGE_PARTIAL_PROFILES_SQL = """

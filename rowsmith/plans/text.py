@@ -47,7 +47,7 @@ def longest_distinct_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
 
 SPLIT_BY_ROW_DELIMITER_SQL = """

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL."""
+"""Helpers that compare a Spark result with DuckDB SQL stating the expected rows."""
 
 from __future__ import annotations
 
