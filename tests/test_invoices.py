@@ -35,7 +35,8 @@ def _lines(spark, rows):
 
 
 def test_worked_example_scores(spark):
-    # Five customers, anchor 1/10/2021: the best customer scores 15.
+    # Made-up invoice lines for this test: five customers, anchor 1/10/2021;
+    # the best customer scores 15.
     rows = [
         ("A1", "s", None, 1, "1/10/2021 9:05", 50.0, 1, "UK"),
         ("A2", "s", None, 1, "1/9/2021 14:30", 30.0, 1, "UK"),
@@ -58,6 +59,7 @@ def test_worked_example_scores(spark):
 
 
 def test_single_customer_scores_top(spark):
+    # A made-up single invoice line.
     rows = [("A1", "s", None, 1, "1/10/2021 9:05", 5.0, 7, "UK")]
     got = inv.rfm_scores(inv.rfm_metrics(_lines(spark, rows))).collect()
     assert [tuple(r)[4:] for r in got] == [(5, 5, 5, 15)]
