@@ -71,25 +71,38 @@ def country_key(col: str = "Country") -> Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def customer_metrics(
-    lines: DataFrame,
-    amount: Column,
-    customer: str = "CustomerID",
-    invoice: str = "InvoiceNo",
-    date: str = "invoice_date",
-) -> DataFrame:
+def invoice_date_groups(lines: DataFrame, amount: Column) -> DataFrame:
+    """Per (customer, invoice, date text): summed amount and line count, with
+    the date text parsed once per group.
+
+    The lines of an invoice repeat the same date text, so parsing after this
+    first aggregation runs the parser once per invoice instead of once per
+    line; partial aggregation combines the lines before the shuffle.
+    Returns ``CustomerID, InvoiceNo, InvoiceDate, _money, _lines, invoice_ts,
+    invoice_date``.
+    """
+    grouped = lines.groupBy("CustomerID", "InvoiceNo", "InvoiceDate").agg(
+        F.sum(amount).alias("_money"), F.count(F.lit(1)).alias("_lines")
+    )
+    return with_invoice_dates(grouped)
+
+
+def customer_metrics(lines: DataFrame, amount: Column) -> DataFrame:
     """Per customer: latest date, distinct invoices and exact summed amount.
 
-    Returns ``customer, last_date, Frequency, money`` where ``money`` is an
+    Returns ``CustomerID, last_date, Frequency, money`` where ``money`` is an
     exact decimal (null when no line has an amount).  Null customers form one
     group.  Lines with a null date still count for frequency and money.
+    Three aggregations -- per (customer, invoice, date text), per (customer,
+    invoice), per customer -- each combine partially before their shuffle, so a
+    customer holding a tenth of all lines costs one partial row per map task.
     """
-    per_invoice = lines.groupBy(customer, invoice).agg(
-        F.max(date).alias("_last"), F.sum(amount).alias("_money")
+    per_invoice = invoice_date_groups(lines, amount).groupBy("CustomerID", "InvoiceNo").agg(
+        F.max("invoice_date").alias("_last"), F.sum("_money").alias("_money")
     )
-    return per_invoice.groupBy(customer).agg(
+    return per_invoice.groupBy("CustomerID").agg(
         F.max("_last").alias("last_date"),
-        F.count(invoice).alias("Frequency"),
+        F.count("InvoiceNo").alias("Frequency"),
         F.sum("_money").alias("money"),
     )
 
@@ -110,8 +123,7 @@ def rfm_metrics(lines: DataFrame, amount: Column | None = None) -> DataFrame:
     instead of aggregating the lines a second time.
     """
     amount = exact_cents("UnitPrice") if amount is None else amount
-    dated = with_invoice_dates(lines.select("CustomerID", "InvoiceNo", "InvoiceDate", "UnitPrice", "Quantity"))
-    per_customer = materialize(customer_metrics(dated, amount), "customer-metrics")
+    per_customer = materialize(customer_metrics(lines, amount), "customer-metrics")
     return with_recency(per_customer).select("CustomerID", "Recency", "Frequency", "money")
 
 
@@ -178,13 +190,17 @@ def invoice_date_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_invoice_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scoring anchor, with counts of lines whose date did and did not parse."""
-    parsed = with_invoice_dates(_lines(spark, tables_dir).select("InvoiceDate"))
+    """The scoring anchor, with counts of lines whose date did and did not parse.
+
+    Lines are first counted per distinct date text, so each text is parsed once.
+    """
+    per_text = _lines(spark, tables_dir).groupBy("InvoiceDate").agg(F.count(F.lit(1)).alias("_n"))
+    parsed = with_invoice_dates(per_text)
     return parsed.agg(
         F.max("invoice_ts").alias("latest_ts"),
         F.to_date(F.max("invoice_ts")).alias("latest_date"),
-        F.count("invoice_ts").alias("dated_lines"),
-        F.count_if(F.col("invoice_ts").isNull()).alias("undated_lines"),
+        F.coalesce(F.sum(F.when(F.col("invoice_ts").isNotNull(), F.col("_n"))), F.lit(0)).alias("dated_lines"),
+        F.coalesce(F.sum(F.when(F.col("invoice_ts").isNull(), F.col("_n"))), F.lit(0)).alias("undated_lines"),
     )
 
 
@@ -338,13 +354,12 @@ def rfm_monthly_history(lines: DataFrame) -> DataFrame:
     running sums over those months give the metrics as they stood at each
     month end.  Nothing is joined line by month.
     """
-    dated = with_invoice_dates(lines.select("CustomerID", "InvoiceNo", "InvoiceDate", "UnitPrice"))
-    dated = dated.withColumn("month", month_start("invoice_date"))
+    dated = invoice_date_groups(lines, exact_cents("UnitPrice")).withColumn("month", month_start("invoice_date"))
     # Undated lines are dropped only after the aggregate is written: a filter
     # on the parsed date placed before it would be pushed down to the scan.
     per_invoice_month = materialize(
         dated.groupBy("CustomerID", "InvoiceNo", "month").agg(
-            F.max("invoice_date").alias("_last"), F.sum(exact_cents("UnitPrice")).alias("_money")
+            F.max("invoice_date").alias("_last"), F.sum("_money").alias("_money")
         ),
         "invoice-months",
     ).where(F.col("month").isNotNull())
