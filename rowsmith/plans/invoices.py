@@ -343,6 +343,51 @@ def top_customers_by_country_job(spark: SparkSession, tables_dir: str, n: int =
     return top.select("country", "CustomerID", F.col("_spend").cast("double").alias("spend"), "rnk")
 
 
+def country_monthly_revenue(lines: DataFrame) -> DataFrame:
+    """Per country (trimmed, lower-cased) and calendar month of dated lines:
+    lines, exact net revenue (quantity x unit price in cents, null when no
+    line has a price), exact distinct customers and the share of lines on
+    cancellation invoices (invoice numbers starting with ``C``).
+
+    Lines are first aggregated per (country, date text, customer), so each
+    date text is parsed once per group, and distinct customers come from the
+    grouping rather than a row-expanding distinct count.
+    """
+    grouped = lines.groupBy(country_key().alias("country"), "InvoiceDate", "CustomerID").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col("InvoiceNo").startswith("C")).alias("_cancelled"),
+        F.sum(line_value_cents("Quantity", "UnitPrice")).alias("_revenue"),
+    )
+    dated = with_invoice_dates(grouped).withColumn("month", month_start("invoice_date"))
+    per_customer = dated.groupBy("country", "month", "CustomerID").agg(
+        F.sum("_lines").alias("_lines"),
+        F.sum("_cancelled").alias("_cancelled"),
+        F.sum("_revenue").alias("_revenue"),
+        F.max("invoice_date").alias("_dated"),
+    )
+    monthly = per_customer.groupBy("country", "month").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_revenue").alias("_revenue"),
+        F.count("CustomerID").alias("customers"),
+        F.sum("_cancelled").alias("_cancelled"),
+        F.max("_dated").alias("_dated"),
+    )
+    # Undated lines are dropped on an aggregate output, which is not pushed down.
+    return monthly.where(F.col("_dated").isNotNull()).select(
+        "country",
+        "month",
+        F.col("lines").cast("long"),
+        F.col("_revenue").cast("double").alias("revenue"),
+        "customers",
+        (F.col("_cancelled") / F.col("lines")).alias("cancelled_share"),
+    )
+
+
+def invoice_country_monthly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue, customers and cancellation share per country."""
+    return country_monthly_revenue(_lines(spark, tables_dir))
+
+
 def rfm_monthly_history(lines: DataFrame) -> DataFrame:
     """Recency, frequency and spend per customer at the end of every month.
 
@@ -557,3 +602,15 @@ FROM months JOIN good ON good.invoice_date <= months.as_of
 GROUP BY as_of, CustomerID
 """
 )
+
+INVOICE_COUNTRY_MONTHLY_REVENUE_SQL = (
+    "WITH "
+    + PARSED_INVOICES_SQL
+    + f"""
+SELECT lower(trim(Country)) AS country, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+       count(*) AS lines, CAST(sum({LINE_VALUE_CENTS_SQL}) AS DOUBLE) AS revenue,
+       count(DISTINCT CustomerID) AS customers,
+       count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) / count(*) AS cancelled_share
+FROM dated WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+)

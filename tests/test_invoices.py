@@ -18,6 +18,7 @@ CASES = [
     (inv.customer_monthly_spend_job, inv.CUSTOMER_MONTHLY_SPEND_SQL, False),
     (inv.top_customers_by_country_job, inv.TOP_CUSTOMERS_BY_COUNTRY_SQL, False),
     (inv.rfm_monthly_history_job, inv.RFM_MONTHLY_HISTORY_SQL, False),
+    (inv.invoice_country_monthly_revenue_job, inv.INVOICE_COUNTRY_MONTHLY_REVENUE_SQL, False),
 ]
 
 
