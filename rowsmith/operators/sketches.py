@@ -101,7 +101,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, out: str = "
         counts = None
         for pdf in batches:
             total += len(pdf)
-            vc = pdf.groupby(list(keys), dropna=False).size()
+            vc = pdf.groupby(list(keys), dropna=False, sort=False).size()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or total == 0:
             return
