@@ -36,18 +36,17 @@ def merge_partial_rows(
     """Collapse complementary partial records.
 
     Values are filled per ``keys`` (first non-null by ``order_by``); one row
-    is kept per distinct ``distinct_on`` (a superset of ``keys``).  One
-    aggregation per key computes the filled values and gathers the distinct
-    extra columns, which are then exploded back -- a single shuffle.
+    is kept per distinct ``distinct_on`` (a superset of ``keys``).  The fills
+    come from one aggregation per key (combined on the map side) and the
+    distinct ``distinct_on`` tuples from a ``distinct`` shuffled on all of
+    them, so a key with very many variants spreads over many tasks instead of
+    being gathered into one array.  The two are joined null-safely on the
+    keys; adaptive execution splits a hot key's join partition.
     """
+    fills = df.groupBy(*keys).agg(*[first_non_null_by(c, order_by).alias(c) for c in cols])
+    variants = df.select(*distinct_on).distinct()
     extra = [c for c in distinct_on if c not in keys]
-    agg = df.groupBy(*keys).agg(
-        *[first_non_null_by(c, order_by).alias(c) for c in cols],
-        F.collect_set(F.struct(*extra)).alias("_extra"),
-    )
-    return agg.select(*keys, F.explode("_extra").alias("_e"), *cols).select(
-        *keys, *[F.col(f"_e.{c}").alias(c) for c in extra], *cols
-    )
+    return join_null_safe(variants, fills, keys, "left").select(*keys, *extra, *cols)
 
 
 def flatten_struct_array(df: DataFrame, keep: Sequence[str], array_col: str) -> DataFrame:
