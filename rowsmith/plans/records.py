@@ -142,6 +142,8 @@ def viewer_title_pivot(ratings: DataFrame, titles: int = PIVOT_TITLES) -> DataFr
     counts = rated.groupBy("movieName").agg(F.count(F.lit(1)).alias("_n"))
     top = [r.movieName for r in counts.orderBy(F.col("_n").desc(), F.col("movieName")).limit(titles).collect()]
     names = ratings.select("name").distinct()
+    if not top:
+        return names
     wide = pivot_first(
         rated.where(F.col("movieName").isin(top)),
         ["name"],

@@ -202,3 +202,12 @@ def test_viewer_title_pivot_matches_brute_force(spark, scale):
                     cells[e.movieName] = (key, e.rating)
     got = {row["name"]: [row[t] for t in titles] for row in out.collect()}
     assert got == {n: [c[t][1] if t in c else None for t in titles] for n, c in expect.items()}
+
+
+def test_viewer_title_pivot_without_ratings(spark):
+    # Made-up viewer handles whose rating lists are null or empty.
+    from rowsmith.sources.tables import SCHEMAS
+
+    df = spark.createDataFrame([("a", None), ("b", [])], SCHEMAS["viewer_ratings"])
+    out = records.viewer_title_pivot(df)
+    assert out.columns == ["name"] and sorted(r.name for r in out.collect()) == ["a", "b"]
