@@ -62,14 +62,17 @@ def upsert(
     keys: Sequence[str],
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     ``merge(current, updates)`` returns the rows to keep for the touched
     buckets; by default an update replaces the stored row with the same key
     (null keys equal).  ``updates`` must hold at most one row per key.
+    ``bucket_keys`` (a subset of ``keys``) places all rows sharing them in one
+    bucket, so a later read of those rows prunes to that bucket.
     """
-    staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    staged = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     if not table_exists(spark, path):
         replace_partitions(staged, path, [BUCKET])
         return
@@ -94,6 +97,25 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def read_keyed_for(
+    spark: SparkSession, path: str, wanted: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Rows of an upserted table whose ``keys`` appear in ``wanted``.
+
+    ``keys`` must be the table's ``bucket_keys``: the wanted keys' bucket ids
+    are broadcast into a semi join on the bucket column, so only those
+    buckets are read, and a null-safe semi join on the keys keeps the rows.
+    """
+    wanted_keys = wanted.select(*keys).distinct()
+    touched = F.broadcast(wanted_keys.select(bucket_of(keys, buckets).alias(BUCKET)).distinct())
+    stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+    cond = None
+    for k in keys:
+        c = stored[k].eqNullSafe(wanted_keys[k])
+        cond = c if cond is None else cond & c
+    return stored.join(wanted_keys, cond, "left_semi").drop(BUCKET)
+
+
 def latest_wins(keys: Sequence[str], version: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Merge rule: per key keep the row with the greatest ``version``; the
     stored row wins a tie, so an older or equal update changes nothing."""
