@@ -112,3 +112,6 @@ INVOICE_LAKE_LOAD_SQL = (
     + PARSED_INVOICES_SQL
     + "SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month FROM dated"
 )
+
+# The expected result as DuckDB SQL: the lake copy holds exactly the source rows.
+SNAPSHOT_CLAIMS_SQL = "SELECT * FROM claims"
