@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.dates import days_between
 from rowsmith.sources.tables import read_table
 
 CLAIM_COLUMNS = [
@@ -63,7 +64,7 @@ def claim_lag_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "updated_at",
         "service_date",
         submitted.alias("submitted_date"),
-        F.datediff(submitted, F.col("service_date")).alias("lag_days"),
+        days_between(F.col("service_date"), submitted).alias("lag_days"),
     )
 
 

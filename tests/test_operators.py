@@ -54,3 +54,27 @@ def test_group_count_top_n_dedupe_and_pivot(spark):
     assert sorted((r.k or "", r.v) for r in first) == [("", 4), ("a", 1), ("b", 6)]
     wide = pivot_first(df, ["k"], "name", "v", F.col("v"), ["x", "y", "q.r"]).orderBy("k").collect()
     assert [tuple(r) for r in wide] == [(None, 4, None, None), ("a", 1, None, None), ("b", None, 6, None)]
+
+
+def test_semi_and_lookup_joins(spark):
+    from rowsmith.operators.joins import lookup_join, semi_join
+
+    # Made-up detail rows and keys; the key table repeats a key and holds a null.
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
+    keys = spark.createDataFrame([(1,), (1,), (None,)], "k long")
+    assert sorted(r.v for r in semi_join(rows, keys, ["k"]).collect()) == ["a", "b"]
+    lookup = spark.createDataFrame([(2, "two")], "k2 long, name string")
+    matched = lookup_join(rows, lookup, rows.k == lookup.k2).collect()
+    assert [(r.v, r.name) for r in matched] == [("c", "two")]
+    kept = lookup_join(rows, lookup, rows.k == lookup.k2, matched_only=False).count()
+    assert kept == 4
+
+
+def test_days_between_signs_and_nulls(spark):
+    import datetime as dt
+
+    from rowsmith.functions.dates import days_between
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 10), dt.date(2024, 1, 1)), (dt.date(2024, 1, 1), None)],
+                               "a date, b date")
+    assert [r.d for r in df.select(days_between("a", "b").alias("d")).collect()] == [-9, None]
