@@ -388,6 +388,40 @@ def invoice_country_monthly_revenue_job(spark: SparkSession, tables_dir: str) ->
     return country_monthly_revenue(_lines(spark, tables_dir))
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Per first-purchase month (cohort) and calendar month: how many of the
+    cohort's customers bought in that month, and their share of the cohort.
+
+    Only dated lines with a customer count.  ``months_since`` is 0 for the
+    cohort month itself (share 1.0).  Lines collapse first to (customer, date
+    text) -- parsed once per group -- and then to one row per active
+    (customer, month), so a customer with a tenth of all lines contributes at
+    most one row per month.
+    """
+    per_text = lines.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID", "InvoiceDate").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    dated = with_invoice_dates(per_text).select("CustomerID", month_start("invoice_date").alias("month"))
+    active = materialize(dated.distinct(), "active-months").where(F.col("month").isNotNull())
+    first = active.groupBy("CustomerID").agg(F.min("month").alias("cohort"))
+    activity = active.join(first, "CustomerID")
+    counts = activity.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        "cohort",
+        "month",
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "customers",
+        "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def customer_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts over all invoice lines."""
+    return cohort_retention(_lines(spark, tables_dir))
+
+
 def rfm_monthly_history(lines: DataFrame) -> DataFrame:
     """Recency, frequency and spend per customer at the end of every month.
 
@@ -614,3 +648,20 @@ SELECT lower(trim(Country)) AS country, CAST(date_trunc('month', invoice_date) A
 FROM dated WHERE invoice_date IS NOT NULL GROUP BY 1, 2
 """
 )
+
+CUSTOMER_COHORT_RETENTION_SQL = (
+    "WITH "
+    + PARSED_INVOICES_SQL
+    + """,
+active AS (
+  SELECT DISTINCT CustomerID, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM dated WHERE invoice_date IS NOT NULL AND CustomerID IS NOT NULL
+),
+first AS (SELECT CustomerID, min(month) AS cohort FROM active GROUP BY CustomerID),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort)
+SELECT f.cohort, a.month, CAST(date_diff('month', f.cohort, a.month) AS INTEGER) AS months_since,
+       count(*) AS customers, s.cohort_size, count(*) / s.cohort_size AS retention
+FROM active a JOIN first f USING (CustomerID) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, a.month, s.cohort_size
+"""
+)

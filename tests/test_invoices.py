@@ -19,6 +19,7 @@ CASES = [
     (inv.top_customers_by_country_job, inv.TOP_CUSTOMERS_BY_COUNTRY_SQL, False),
     (inv.rfm_monthly_history_job, inv.RFM_MONTHLY_HISTORY_SQL, False),
     (inv.invoice_country_monthly_revenue_job, inv.INVOICE_COUNTRY_MONTHLY_REVENUE_SQL, False),
+    (inv.customer_cohort_retention_job, inv.CUSTOMER_COHORT_RETENTION_SQL, False),
 ]
 
 
