@@ -8,10 +8,11 @@ of a window that sorts every claim's versions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import days_between
+from rowsmith.operators.joins import join_null_safe
 from rowsmith.sources.tables import read_table
 
 CLAIM_COLUMNS = [
@@ -86,6 +87,46 @@ def provider_claim_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+MICROS_PER_DAY_D = float(MICROS_PER_DAY)
+
+
+def status_durations(claims: DataFrame) -> DataFrame:
+    """Per claim and status: how many versions held that status before being
+    superseded, and the days (fractional) until the next version.
+
+    Each version's status lasts from its ``updated_at`` to the next version's;
+    the latest version is still open and is not counted.  Versions are
+    windowed per (claim, UTC day of update) and a small per-(claim, day)
+    summary carries the next day's first update across day boundaries, so a
+    claim with a very long history is never sorted in one task.  Durations are
+    summed as exact microseconds and divided once.
+    """
+    v = claims.select("claim_id", "status", "updated_at", utc_date(F.col("updated_at")).alias("_day"))
+    part = ["claim_id", "_day"]
+    in_day = Window.partitionBy(*part).orderBy("updated_at")
+    v = v.withColumn("_next_in_day", F.lead("updated_at").over(in_day))
+    days = v.groupBy(*part).agg(F.min("updated_at").alias("_first"))
+    days = days.select(
+        *part, F.lead("_first").over(Window.partitionBy("claim_id").orderBy("_day")).alias("_next_day_first")
+    )
+    rows = join_null_safe(v, days, part, "left")
+    nxt = F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"))
+    spans = rows.where(nxt.isNotNull()).select(
+        "claim_id", "status", (F.unix_micros(nxt) - F.unix_micros(F.col("updated_at"))).alias("_us")
+    )
+    per_status = spans.groupBy("claim_id", "status").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("_us").alias("_us")
+    )
+    return per_status.select(
+        "claim_id", "status", "versions", (F.col("_us") / F.lit(MICROS_PER_DAY_D)).alias("days_in_status")
+    )
+
+
+def claim_status_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time every claim spent in each status over its whole version history."""
+    return status_durations(read_table(spark, tables_dir, "claims"))
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
@@ -126,3 +167,13 @@ SELECT provider.provider_id AS provider_id, count(*) AS claims,
 FROM latest GROUP BY 1
 """
 )
+
+CLAIM_STATUS_DURATIONS_SQL = """
+WITH v AS (
+  SELECT claim_id, status, updated_at, lead(updated_at) OVER (PARTITION BY claim_id ORDER BY updated_at) AS nxt
+  FROM claims
+)
+SELECT claim_id, status, count(*) AS versions,
+       sum(epoch_us(nxt) - epoch_us(updated_at)) / 86400000000.0 AS days_in_status
+FROM v WHERE nxt IS NOT NULL GROUP BY claim_id, status
+"""

@@ -32,6 +32,7 @@ CASES = [
     (claims.claim_lag_days_job, claims.CLAIM_LAG_DAYS_SQL),
     (claims.claim_diagnosis_codes_job, claims.CLAIM_DIAGNOSIS_CODES_SQL),
     (claims.provider_claim_totals_job, claims.PROVIDER_CLAIM_TOTALS_SQL),
+    (claims.claim_status_durations_job, claims.CLAIM_STATUS_DURATIONS_SQL),
 ]
 
 
@@ -211,3 +212,18 @@ def test_viewer_title_pivot_without_ratings(spark):
     df = spark.createDataFrame([("a", None), ("b", [])], SCHEMAS["viewer_ratings"])
     out = records.viewer_title_pivot(df)
     assert out.columns == ["name"] and sorted(r.name for r in out.collect()) == ["a", "b"]
+
+
+def test_status_durations_across_day_chunks(spark):
+    import datetime as dt
+
+    from rowsmith.sources.tables import SCHEMAS
+
+    t = lambda d, h: dt.datetime(2024, 1, d, h, 0, tzinfo=dt.timezone.utc)
+    # Made-up versions of one claim: two on the first day, then gaps of days.
+    versions = [(t(1, 10), "A"), (t(1, 12), "B"), (t(2, 9), "A"), (t(4, 0), "C")]
+    rows = [(7, "P", "X", s, None, None, None, None, u, None, [], None, False) for u, s in versions]
+    df = spark.createDataFrame(rows, SCHEMAS["claims"])
+    got = {(r.status): (r.versions, round(r.days_in_status, 9)) for r in claims.status_durations(df).collect()}
+    hours = {"A": 2 + 39, "B": 21}
+    assert got == {k: ((2 if k == "A" else 1), round(h / 24, 9)) for k, h in hours.items()}
