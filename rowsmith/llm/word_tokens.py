@@ -11,7 +11,7 @@ import unicodedata
 from array import array
 from collections import defaultdict
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -31,21 +31,66 @@ def _byte_letters() -> dict[int, int]:
 BYTE_LETTERS = _byte_letters()
 
 
-class ChunkTokenizer:
-    """Encodes texts, each followed by an end id, with tables of known chunks."""
+class ChunkTable:
+    """Encodes texts with tables of known chunks; subclasses say how to split a text and encode chunks."""
+
+    def __init__(self, end_ids: list[int]) -> None:
+        self.end_ids = end_ids
+        self.begin_anew()
+
+    def begin_anew(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count(1).__next__)
+        self.ids = array("I", self.end_ids)
+        self.starts, self.lengths = array("q", [0]), array("q", [len(self.end_ids)])
+
+    def split(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks' ids in a row, and the number of ids of each."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and the number of ids of each; a null text is empty."""
+        if len(self.starts) > MAX_KNOWN:
+            self.begin_anew()
+        known = len(self.starts)
+        number, numbers, sizes = self.numbers.__getitem__, array("q"), []
+        for text in texts:
+            before = len(numbers)
+            numbers.extend(map(number, self.split(text or "")))
+            numbers.append(END)
+            sizes.append(len(numbers) - before)
+        if new := len(self.numbers) + 1 - known:
+            ids, lengths = self.encode_chunks(list(islice(reversed(self.numbers), new))[::-1])
+            self.starts.frombytes((len(self.ids) + np.cumsum(lengths) - lengths).astype(np.int64).tobytes())
+            self.lengths.frombytes(lengths.astype(np.int64).tobytes())
+            self.ids.frombytes(ids.astype(np.uint32).tobytes())
+        chunks = np.frombuffer(numbers, np.int64)
+        lengths = np.frombuffer(self.lengths, np.int64)[chunks]
+        starts = np.frombuffer(self.starts, np.int64)[chunks]
+        ends = np.cumsum(lengths)
+        places = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+        ids = np.frombuffer(self.ids, np.uint32)[places]
+        return ids, np.diff(ends[np.cumsum(sizes) - 1], prepend=0) if sizes else np.zeros(0, np.int64)
+
+
+class ChunkTokenizer(ChunkTable):
+    """Texts as the tokenizer at ``path`` encodes them, each followed by an end id."""
 
     def __init__(self, path: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.end_id = end_id
-        self.begin_anew()
+        super().__init__([end_id])
 
     def begin_anew(self) -> None:
-        self.numbers: defaultdict[str, int] = defaultdict(count(1).__next__)
+        super().begin_anew()
         self.stems: dict[str, list[int]] = {}
-        self.ids = array("I", [self.end_id])
-        self.starts, self.lengths = array("q", [0]), array("q", [1])
+
+    def split(self, text: str) -> list[str]:
+        # these four control characters part words in Python but not in the tokenizer
+        return _blank_split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
     def _plain(self, chunk: str) -> list[int] | None:
         """Ids of a chunk of letters that may end in a full stop or comma; None if it's anything else."""
@@ -59,40 +104,13 @@ class ChunkTokenizer:
                 self.stems[part] = [t.id for t in self.tokenizer.model.tokenize(letters)]
         return self.stems[stem] + self.stems[mark] if mark else self.stems[stem]
 
-    def _learn(self, chunks: list[str]) -> None:
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [self._plain(c) for c in chunks]
         rest = [k for k, ids in enumerate(found) if ids is None]
         whole = self.tokenizer.encode_batch_fast([chunks[k] for k in rest], add_special_tokens=False)
         for k, encoding in zip(rest, whole, strict=True):
             found[k] = encoding.ids
-        for ids in found:
-            self.starts.append(len(self.ids))
-            self.lengths.append(len(ids))
-            self.ids.extend(ids)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and the number of ids of each; a null text is empty."""
-        if len(self.starts) > MAX_KNOWN:
-            self.begin_anew()
-        known = len(self.starts)
-        number, numbers, sizes = self.numbers.__getitem__, array("q"), []
-        for text in texts:
-            before = len(numbers)
-            # these four control characters part words in Python but not in the tokenizer
-            odd = text and any(c in text for c in "\x1c\x1d\x1e\x1f")
-            numbers.extend(map(number, _blank_split(text) if odd else (text or "").split()))
-            numbers.append(END)
-            sizes.append(len(numbers) - before)
-        new = len(self.numbers) + 1 - known
-        self._learn(list(islice(reversed(self.numbers), new))[::-1])
-        chunks = np.frombuffer(numbers, np.int64)
-        lengths = np.frombuffer(self.lengths, np.int64)[chunks]
-        starts = np.frombuffer(self.starts, np.int64)[chunks]
-        ends = np.cumsum(lengths)
-        places = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-        ids = np.frombuffer(self.ids, np.uint32)[places]
-        last = np.cumsum(sizes) - 1
-        return ids, np.diff(ends[last], prepend=0) if len(last) else np.zeros(0, np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
 
 def _blank_split(text: str) -> list[str]:
