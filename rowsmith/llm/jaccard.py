@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.components import components
@@ -233,6 +233,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row with the least id of each group of near duplicates, with all its columns.
+
+    Rows repeated with their id and text count once.  Rows with a null id stay.
+    """
+    found = near_duplicates(docs, id_col, text_col)
+    kept = found.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    copies = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(id_col)
+    return (
+        docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_copy")
+    )
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(read_documents(spark, tables_dir))

@@ -78,14 +78,16 @@ def train_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
                 runs = letter_runs(text.as_py())
-                have = counts.setdefault(lang.as_py(), np.zeros(CODES**3, np.int64))
-                np.add.at(have, runs, 1) if len(runs) < 4096 else np.add(have, np.bincount(runs, minlength=CODES**3), out=have)
+                if (have := counts.get(lang.as_py())) is None:
+                    have = counts[lang.as_py()] = np.zeros(CODES**3, np.int64)
+                np.add.at(have, runs, 1)
         for lang, have in counts.items():
             total = np.zeros(DIMENSIONS, np.int64)
             seen = np.flatnonzero(have)
             for part in np.array_split(seen, len(seen) // 2048 + 1):
                 total += (run_vectors(part).astype(np.int64) * have[part, None]).sum(0)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "at": np.arange(DIMENSIONS, dtype=np.int32), "value": total})
+            places = np.arange(DIMENSIONS, dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "at": places, "value": total})
 
     rows = (
         docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -101,58 +103,86 @@ def train_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return dict(sorted((k, v) for k, v in prototypes.items() if v.any()))
 
 
+class LanguageModel:
+    """Compares texts with prototypes."""
+
+    def __init__(self, prototypes: dict[str, np.ndarray]) -> None:
+        self.names = list(prototypes)
+        directions = np.array([v / np.linalg.norm(v) for v in prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
+        mean = directions.mean(0) if len(self.names) > 1 else np.zeros(DIMENSIONS, np.float32)
+        self.centre = mean / max(float(np.linalg.norm(mean)), 1e-9)
+        self.own = self.freed(directions)
+
+    def freed(self, vectors: np.ndarray) -> np.ndarray:
+        """Unit vectors without what all languages share."""
+        vectors = vectors - np.outer(vectors @ self.centre, self.centre)
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Language and score of each text."""
+        profile = profiles(texts)
+        known = profile.any(axis=1) & bool(self.names)
+        if not self.names:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        cosine = self.freed(profile) @ self.own.T
+        langs = [self.names[b] if k else UNDETERMINED for b, k in zip(cosine.argmax(1).tolist(), known, strict=True)]
+        return langs, np.where(known, np.clip(cosine.max(1), 0, 1), 0).astype(float)
+
+
+def profiles(texts: list[str | None]) -> np.ndarray:
+    """The texts' profiles: their counts of runs times the runs' vectors."""
+    found = [np.unique(letter_runs(t or ""), return_counts=True) for t in texts]
+    runs, column = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
+    out, start = np.zeros((len(texts), DIMENSIONS), np.float32), 0
+    counts = np.zeros((len(texts), len(runs)), np.float32)
+    for row, (r, n) in enumerate(found):
+        counts[row, column[start : start + len(r)]] = n
+        start += len(r)
+    for part in range(0, len(runs), 4096):
+        out += counts[:, part : part + 4096] @ run_vectors(runs[part : part + 4096])
+    return out
+
+
 def predict_language(
     docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The input's id column, the most similar language and the cosine, cut off at 0, for every row.
+    """The most similar language and the cosine, cut off at 0, for every row.
 
     A null text, a text without a letter, and any text when no language was
     learned give ``und`` with score 0.  Ties go to the first language by name.
     """
-    names = list(prototypes)
-    directions = np.array([v / np.linalg.norm(v) for v in prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
-    mean = directions.mean(0) if len(names) > 1 else np.zeros(DIMENSIONS, np.float32)
-    centre = mean / max(float(np.linalg.norm(mean)), 1e-9)
-    own = directions - np.outer(directions @ centre, centre)
-    own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
-
-    def profiles(texts: list[str | None]) -> np.ndarray:
-        """Profiles of some texts: their counts of runs times the runs' vectors."""
-        found = [np.unique(letter_runs(t or ""), return_counts=True) for t in texts]
-        runs, column = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
-        out, start = np.zeros((len(texts), DIMENSIONS), np.float32), 0
-        counts = np.zeros((len(texts), len(runs)), np.float32)
-        for row, (r, n) in enumerate(found):
-            counts[row, column[start : start + len(r)]] = n
-            start += len(r)
-        for part in range(0, len(runs), 4096):
-            out += counts[:, part : part + 4096] @ run_vectors(runs[part : part + 4096])
-        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(prototypes)
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP_ROWS):
                 part = batch.slice(at, GROUP_ROWS)
-                profile = profiles(part.column(1).to_pylist())
-                known = profile.any(axis=1) & bool(names)
-                if names:
-                    profile -= np.outer(profile @ centre, centre)
-                    profile /= np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
-                    cosine = profile @ own.T
-                    best, score = cosine.argmax(1), np.clip(cosine.max(1), 0, 1)
-                else:
-                    best = score = np.zeros(len(profile))
-                langs = [names[int(b)] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(langs), pa.array(np.where(known, score, 0.0).astype(float))],
-                    names=["doc_id", "lang_pred", "score"],
-                )
+                found = map(pa.array, model.predict(part.column(1).to_pylist()))
+                yield pa.RecordBatch.from_arrays([part.column(0), *found], names=["doc_id", "lang_pred", "score"])
 
     return docs.selectExpr(f"cast(`{id_col}` as bigint) doc_id", f"`{text_col}` text").mapInArrow(
         run, "doc_id bigint, lang_pred string, score double"
     )
 
 
+def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
+    """Only the rows whose text resembles a learned language, with all their columns as they are.
+
+    Unrelated random vectors have a cosine of about one over the root of
+    their length, so a text must reach at least that.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(prototypes)
+        for batch in batches:
+            for at in range(0, batch.num_rows, GROUP_ROWS):
+                part = batch.slice(at, GROUP_ROWS)
+                _, score = model.predict(part.column(text_col).to_pylist())
+                yield part.filter(pa.array(score >= DIMENSIONS**-0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the ids is held out of training."""
     docs = read_documents(spark, tables_dir)

@@ -123,6 +123,21 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 NAMES = [x.split()[0] for x in RESULT.split(", ")]
 
 
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Only the rows whose text passes, with all their columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=LEVEL)
+        for batch in batches:
+            kept = [judge(t.as_py(), packer)[KEPT] for t in batch.column(text_col)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+KEPT = NAMES.index("kept") - 1  # judge() leaves out the id
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_verdicts(read_documents(spark, tables_dir))
