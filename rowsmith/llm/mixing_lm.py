@@ -56,18 +56,36 @@ class ByteTree:
                 for b in side:
                     paths[b].append((node, turn))
             heapq.heappush(queue, (n + m, 256 + node, zero + one))
-        self.lengths = np.array([len(p) for p in paths])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        flat = [step for p in paths for step in reversed(p)]
-        self.nodes = np.array([node for node, _ in flat], np.uint32)
-        self.turns = np.array([turn for _, turn in flat], np.uint8)
+        self.lengths = np.array([len(p) for p in paths], np.uint8)
+        depth = int(self.lengths.max())
+        self.nodes, self.turns = np.zeros((depth, 256), np.uint32), np.zeros((depth, 256), np.uint8)
+        for b, path in enumerate(paths):
+            for level, (node, turn) in enumerate(reversed(path)):
+                self.nodes[level, b], self.turns[level, b] = node, turn
 
-    def steps(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each step: the place of its byte in ``data``, its node and its turn."""
-        lengths = self.lengths[data]
-        place = np.repeat(np.arange(len(data)), lengths)
-        at = np.arange(len(place)) + np.repeat(self.starts[data] - np.cumsum(lengths) + lengths, lengths)
-        return place, self.nodes[at], self.turns[at]
+    def steps(self, data: np.ndarray) -> Steps:
+        return Steps(self, data)
+
+
+class Steps:
+    """All steps of some bytes, level by level.
+
+    The bytes are put in order of falling path length.  Those that take part in a
+    level then stand in front, and plain copies replace lookups.
+    """
+
+    def __init__(self, tree: ByteTree, data: np.ndarray) -> None:
+        lengths = tree.lengths[data]
+        self.order = np.argsort(np.uint8(255) - lengths, kind="stable")
+        data = data[self.order]
+        self.active = [n for n in (len(data) - np.cumsum(np.bincount(lengths, minlength=1))).tolist() if n]
+        self.nodes = np.concatenate([tree.nodes[k].take(data[:n]) for k, n in enumerate(self.active)])
+        self.turns = np.concatenate([tree.turns[k].take(data[:n]) for k, n in enumerate(self.active)])
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Each byte's value at each of its steps."""
+        values = values[self.order]
+        return np.concatenate([values[:n] for n in self.active])
 
 
 def padded(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,10 +177,10 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
             inside[starts] = 1
             inside[ends] -= 1
             own = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
-            place, nodes, turns = tree.steps(data[own])
+            steps = tree.steps(data[own])
             for k, context in enumerate(context_hashes(data)):
-                slot = slots(context[own][place], nodes, bits)
-                counts[k] += np.bincount(slot * np.uint32(2) + turns, minlength=2 << bits)
+                slot = slots(steps.spread(context[own]), steps.nodes, bits)
+                counts[k] += np.bincount(slot * np.uint32(2) + steps.turns, minlength=2 << bits)
         salt = TaskContext.get().partitionId() % 64
         for part, vector in enumerate(np.split(counts.reshape(-1), counts.size // PART) if counts.any() else []):
             yield _vector(part, salt, np.minimum(vector, 2**32 - 1))
@@ -188,13 +206,15 @@ def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) ->
     while len(rows):
         lengths = np.minimum(ends[rows] - at[rows], STEP_BYTES)
         own = np.arange(int(lengths.sum())) + np.repeat(at[rows] - np.cumsum(lengths) + lengths, lengths)
-        place, nodes, turns = tree.steps(data[own])
-        text = np.repeat(rows, lengths)[place]
-        where = own[place]
-        inputs = [guess[slots(context[where], nodes, bits)] for guess, context in zip(guesses, contexts, strict=True)]
+        steps = tree.steps(data[own])
+        text = steps.spread(np.repeat(rows, lengths))
+        inputs = [
+            guess.take(slots(steps.spread(context[own]), steps.nodes, bits))
+            for guess, context in zip(guesses, contexts, strict=True)
+        ]
         gate = text * 2 + (inputs[-1] != 0)
-        mix = sum(w[gate] * x for w, x in zip(weights, inputs, strict=True))
-        sign = turns * np.float32(2) - np.float32(1)
+        mix = sum(w.take(gate) * x for w, x in zip(weights, inputs, strict=True))
+        sign = steps.turns * np.float32(2) - np.float32(1)
         right = 1 / (1 + np.exp(-np.clip(mix * sign, -15, 15)))
         total += np.bincount(text, np.log10(right), minlength=len(texts))
         error = (1 - right) * sign
@@ -207,9 +227,10 @@ def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) ->
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs; one row per word, without the end marks."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = texts.select(F.explode(F.split(F.translate(lower, BLANKS, " " * len(BLANKS)), " ")).alias("word"))
-    return words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+    words = texts.select(F.explode(F.split("text", "[ \\t\\n\\x0B\\f\\r]+")).alias("word"))
+    words = words.groupBy("word").agg(F.count("*").alias("n"))
+    lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")  # of distinct words only
+    return words.where("word <> ''").groupBy(lower.alias("word")).agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
