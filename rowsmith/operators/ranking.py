@@ -13,9 +13,8 @@ multiplicities:
    the counts stay exact because equal values always share a range);
 3. a running sum inside each range plus the total of the better ranges gives
    every distinct value its exact count of better rows;
-4. join that back to the rows by value -- broadcast when the number of
-   distinct values is below a checked bound, otherwise a shuffle join whose
-   hot values adaptive execution splits.
+4. join that back to the rows by value; Spark picks the join by size, and
+   adaptive execution splits hot values.
 """
 
 from __future__ import annotations
@@ -31,11 +30,6 @@ from rowsmith.session import materialize
 
 # Distinct values handled by one range task when computing running sums.
 ROWS_PER_RANGE = 1_000_000
-# Upper bound on the number of value ranges (and so on the broadcast table of
-# range offsets).
-MAX_RANGES = 4096
-# Largest table of distinct values that is broadcast for the join back.
-BROADCAST_VALUES = 2_000_000
 
 
 def _ordered(col: Column, descending: bool) -> Column:
@@ -72,7 +66,7 @@ def value_ranks(
     nonnull_rows = nonnull.select(F.coalesce(F.sum("_c"), F.lit(0))).scalar()
     order = _ordered(F.col("_v"), descending)
 
-    ranges = min(MAX_RANGES, max(1, math.ceil(distinct_values / rows_per_range)))
+    ranges = max(1, math.ceil(distinct_values / rows_per_range))
     if ranges == 1:
         # Bounded by rows_per_range distinct values: one task orders them.
         before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -85,12 +79,11 @@ def value_ranks(
     ranged = Bucketizer(splits=splits, inputCol="_vd", outputCol="_r", handleInvalid="keep").transform(probe)
     within = Window.partitionBy("_r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
-    # One row per value range: small and bounded by MAX_RANGES, so one task
-    # orders it and the result is broadcast.
+    # One row per value range, so one task orders them.
     range_totals = ranged.groupBy("_r").agg(F.sum("_c").alias("_rc"))
     earlier = Window.orderBy(_ordered(F.col("_r"), descending)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select("_r", F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_off"))
-    prefix = ranged.join(F.broadcast(offsets), "_r").select("_v", (F.col("_off") + F.col("_in")).alias("_better"))
+    prefix = ranged.join(offsets, "_r").select("_v", (F.col("_off") + F.col("_in")).alias("_better"))
     return prefix, nonnull_rows, distinct_values
 
 
@@ -99,7 +92,6 @@ def add_better_counts(
     specs: Sequence[tuple[str, bool, str]],
     *,
     rows_per_range: int = ROWS_PER_RANGE,
-    broadcast_values: int = BROADCAST_VALUES,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Add, per ``(value, descending, out)`` spec, how many rows of ``df`` have
@@ -114,12 +106,11 @@ def add_better_counts(
     """
     out = df
     for value, descending, name in specs:
-        prefix, nonnull_rows, distinct_values = value_ranks(
+        prefix, nonnull_rows, _ = value_ranks(
             df, value, descending=descending, rows_per_range=rows_per_range, max_rows=max_rows
         )
         prefix = prefix.select(F.col("_v").alias(f"_v_{name}"), F.col("_better").alias(f"_b_{name}"))
-        right = F.broadcast(prefix) if distinct_values <= broadcast_values else prefix
-        out = out.join(right, out[value] == right[f"_v_{name}"], "left")
+        out = out.join(prefix, out[value] == prefix[f"_v_{name}"], "left")
         out = out.withColumn(name, F.when(F.col(value).isNull(), nonnull_rows).otherwise(F.col(f"_b_{name}")))
         out = out.drop(f"_v_{name}", f"_b_{name}")
     return out

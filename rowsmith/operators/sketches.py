@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,36 +87,6 @@ def approx_better_counts(
 
 
 def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, out: str = "rows") -> DataFrame:
-    """Every group of ``keys`` holding at least ``share`` of all rows, counted exactly.
-
-    Each task counts its own rows per group with pandas and proposes the
-    groups reaching ``share`` of that task's rows; the candidates (at most
-    ``1 / share`` per task) are broadcast and counted exactly over the table.
-    """
-    schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
-
-    def propose(batches):
-        total = 0
-        counts = None
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf.groupby(list(keys), dropna=False, sort=False).size()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
-            return
-        picked = counts[counts >= share * total]
-        if len(picked):
-            yield picked.reset_index()[list(keys)].astype(object).where(lambda x: pd.notna(x), None)
-
-    # Each input partition proposes at most ceil(1 / share) groups, so the
-    # broadcast candidate table is bounded by that times the partition count.
-    candidates = df.select(*keys).mapInPandas(propose, schema).distinct()
-    renamed = candidates.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"_c_{k}"])
-        cond = c if cond is None else cond & c
-    hits = df.select(*keys).join(F.broadcast(renamed), cond, "left_semi")
-    total = df.select(F.count(F.lit(1))).scalar()
-    counted = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    return counted.where(F.col(out) >= total * F.lit(share))
+    """Every group of ``keys`` holding at least ``share`` of all rows, counted exactly."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+    return counted.where(F.col(out) >= df.select(F.count(F.lit(1))).scalar() * F.lit(share))

@@ -6,7 +6,7 @@
   table as it was, and a rerun replaces each partition whole.
 * ``upsert`` keeps one row per key in a table partitioned by a hash bucket of
   the key.  A batch rewrites only the buckets it touches; the merged rows are
-  materialised before the overwrite so no bucket is read while being replaced.
+  written to a pending folder first, from which a stopped run is finished.
   Replaying a batch gives the same table, which makes it safe for retried
   jobs and for streaming micro-batches that run again after a restart.
 * ``replace_table`` publishes a full snapshot under a new versioned folder and
@@ -16,14 +16,14 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.session import materialize
-
 BUCKET = "_bucket"
 # Hash buckets of an upserted table; a batch rewrites the buckets it touches.
 # Size it so one bucket holds on the order of a gigabyte: a large table wants
@@ -38,12 +38,16 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, asked of the file system behind ``path``
     (local, HDFS or an object store) without listing the table."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system behind a path, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Overwrite only the partitions of ``by`` present in ``df``."""
     (
@@ -73,6 +77,7 @@ def upsert(
     bucket, so a later read of those rows prunes to that bucket.
     """
     staged = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
+    finish_pending(spark, path)
     if not table_exists(spark, path):
         replace_partitions(staged, path, [BUCKET])
         return
@@ -89,7 +94,33 @@ def upsert(
         kept = current.join(staged, cond, "left_anti").unionByName(staged)
     else:
         kept = merge(current, staged)
-    replace_partitions(materialize(kept.select(*staged.columns), "upsert-stage"), path, [BUCKET])
+    pending = f"{pending_dir(path)}/{time.time_ns()}-{uuid.uuid4().hex}"
+    kept.select(*staged.columns).write.parquet(pending)
+    replace_partitions(spark.read.parquet(pending), path, [BUCKET])
+    fs, folder = file_system(spark, pending)
+    fs.delete(folder, True)
+
+
+def pending_dir(path: str) -> str:
+    """Where merged buckets of a table wait until they have replaced the old ones."""
+    return f"{path.rstrip('/')}-pending"
+
+
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Put merged buckets in place that a stopped run had written whole but not yet moved.
+
+    Spark replaces a partition by deleting the old folder and moving the new one in.  A
+    run stopped in between leaves a bucket missing, and its rows only in the pending
+    folder.  The folder is marked when done, not removed, as another run made it.
+    """
+    if not table_exists(spark, pending_dir(path)):
+        return
+    fs, folder = file_system(spark, pending_dir(path))
+    for found in sorted(str(status.getPath()) for status in fs.listStatus(folder)):
+        done = f"{found}/_applied"
+        if table_exists(spark, f"{found}/_SUCCESS") and not table_exists(spark, done):
+            replace_partitions(spark.read.parquet(found), path, [BUCKET])
+            fs.create(file_system(spark, done)[1]).close()
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -153,7 +184,7 @@ def replace_table(
     spark = df.sparkSession
     properties = dict(properties or {})
     if fmt != "parquet":
-        writer = df.writeTo(name).using(fmt)
+        writer = df.writeTo(name).using(fmt).tableProperty("location", table_dir)
         for k, v in properties.items():
             writer = writer.tableProperty(k, v)
         writer.createOrReplace()
@@ -165,7 +196,13 @@ def replace_table(
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if exists and [(f.name, f.dataType) for f in spark.table(name).schema] != columns:
+        # The entry's columns can't be replaced in place.  It only points at files, which stay.
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
         if props:
             spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")

@@ -8,6 +8,8 @@ of a window that sorts every claim's versions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +43,15 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def latest_versions(claims: DataFrame, with_count: bool = False) -> DataFrame:
-    """One row per claim: its version with the greatest ``updated_at``."""
-    aggs = [F.max_by(F.struct(*CLAIM_COLUMNS), F.col("updated_at")).alias("_row")]
+def latest_versions(
+    claims: DataFrame, with_count: bool = False, columns: Sequence[str] = tuple(CLAIM_COLUMNS)
+) -> DataFrame:
+    """One row per claim: ``columns`` of its version with the greatest ``updated_at``."""
+    aggs = [F.max_by(F.struct(*columns), F.col("updated_at")).alias("_row")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))
     latest = claims.groupBy("claim_id").agg(*aggs)
-    cols = [F.col(f"_row.{c}").alias(c) for c in CLAIM_COLUMNS]
+    cols = [F.col(f"_row.{c}").alias(c) for c in columns]
     return latest.select(*cols, *(["n_versions"] if with_count else []))
 
 
@@ -71,7 +75,7 @@ def claim_lag_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def claim_diagnosis_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per diagnosis code of each claim's current version, with position."""
-    latest = latest_versions(read_table(spark, tables_dir, "claims").select(*CLAIM_COLUMNS))
+    latest = latest_versions(read_table(spark, tables_dir, "claims"), columns=["claim_id", "diagnosis_codes"])
     return latest.select("claim_id", F.posexplode("diagnosis_codes").alias("_p", "code")).select(
         "claim_id", (F.col("_p") + 1).cast("int").alias("position"), "code"
     )
@@ -79,8 +83,9 @@ def claim_diagnosis_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def provider_claim_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider: current claims and their exact claimed and paid totals."""
-    latest = latest_versions(read_table(spark, tables_dir, "claims"))
-    return latest.groupBy(F.col("provider.provider_id").alias("provider_id")).agg(
+    claims = read_table(spark, tables_dir, "claims").withColumn("provider_id", F.col("provider.provider_id"))
+    latest = latest_versions(claims, columns=["provider_id", "claim_amount", "paid_amount"])
+    return latest.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("claim_amount").cast("decimal(22,2)").alias("claimed"),
         F.sum("paid_amount").cast("decimal(22,2)").alias("paid"),

@@ -26,7 +26,7 @@ from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.ranking import add_better_counts, top_n_per_group
 from rowsmith.session import fresh_output_dir, materialize
 from rowsmith.sources.csv import read_csv
-from rowsmith.sources.tables import SCHEMAS, read_table, spread, table_path
+from rowsmith.sources.tables import SCHEMAS, read_table, table_path
 
 INVOICE_COLUMNS = [
     "InvoiceNo",
@@ -52,8 +52,8 @@ def read_invoice_export(spark: SparkSession, path: str, fmt: str = "parquet") ->
     ``fmt`` is ``parquet`` or ``csv`` (a headered CSV export).
     """
     if fmt == "csv":
-        return spread(read_csv(spark, path, SCHEMAS["invoice_lines"]))
-    return spread(spark.read.schema(SCHEMAS["invoice_lines"]).format(fmt).load(path))
+        return read_csv(spark, path, SCHEMAS["invoice_lines"])
+    return spark.read.schema(SCHEMAS["invoice_lines"]).format(fmt).load(path)
 
 
 def with_invoice_dates(lines: DataFrame, date_text: str = "InvoiceDate") -> DataFrame:
@@ -66,9 +66,13 @@ def with_invoice_dates(lines: DataFrame, date_text: str = "InvoiceDate") -> Data
     )
 
 
+# All characters that count as white space.
+WHITE_SPACE = " \t\n\x0b\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def country_key(col: str = "Country") -> Column:
-    """Country compared without case and surrounding white space."""
-    return F.lower(F.trim(F.col(col)))
+    """Country compared without case and surrounding white space of any kind."""
+    return F.lower(F.trim(F.col(col), F.lit(WHITE_SPACE)))
 
 
 def invoice_date_groups(lines: DataFrame, amount: Column) -> DataFrame:
@@ -231,11 +235,15 @@ def rfm_segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_distinct_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per country: exact distinct customers, lines and distinct invoices."""
-    lines = _lines(spark, tables_dir).select(country_key().alias("country"), "CustomerID", "InvoiceNo")
+    """Per country: exact distinct customers, lines and distinct invoices.
+
+    Lines are first counted per customer and invoice, so the two distinct
+    counts expand one row per invoice and not every line.
+    """
+    lines = _lines(spark, tables_dir).groupBy(country_key().alias("country"), "CustomerID", "InvoiceNo").count()
     return lines.groupBy("country").agg(
         F.count_distinct("CustomerID").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("count").alias("lines"),
         F.count_distinct("InvoiceNo").alias("invoices"),
     )
 

@@ -57,8 +57,8 @@ def invoice_lake_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- warehouse snapshot --------------------------------------------------------
 
-# Table property recorded on the lake copy: the table format version.
-SNAPSHOT_PROPERTIES = {"format-version": "2"}
+# Table properties of the lake copy, for formats that have such.
+SNAPSHOT_PROPERTIES = {"iceberg": {"format-version": "2"}}
 
 
 def snapshot_table(
@@ -81,7 +81,7 @@ def snapshot_table(
     """
     source = warehouse_scan(spark, source_format, source_table, source_options)
     table_dir = f"{warehouse.rstrip('/')}/{db}/{schema}/{table}"
-    return replace_table(source, f"{db}.{table}", table_dir, target_format, SNAPSHOT_PROPERTIES)
+    return replace_table(source, f"{db}.{table}", table_dir, target_format, SNAPSHOT_PROPERTIES.get(target_format))
 
 
 def snapshot_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:

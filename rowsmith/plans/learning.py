@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.reshape import top1_by
 from rowsmith.plans.invoices import rfm_metrics
-from rowsmith.session import materialize
+from rowsmith.session import fresh_output_dir, materialize
 from rowsmith.sources.tables import read_table
 
 # -- customer segments --------------------------------------------------------------
@@ -148,5 +148,12 @@ def packet_label_classifier(packets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def packet_label_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted traffic class of held-out and unlabelled packets."""
-    return packet_label_classifier(read_table(spark, tables_dir, "packet_log"))[0]
+    """Predicted traffic class of held-out and unlabelled packets.
+
+    The report with the accuracies of the model and the baseline is written to ``report``, beside ``predictions``.
+    """
+    out = fresh_output_dir(spark, "packet-labels")
+    predictions, report = packet_label_classifier(read_table(spark, tables_dir, "packet_log"))
+    report.write.parquet(f"{out}/report")
+    predictions.write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")

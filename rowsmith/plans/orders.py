@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.arrays import contains_any, first_match
 from rowsmith.functions.money import EXACT
 from rowsmith.functions.scoring import zero_net_override
 from rowsmith.operators.joins import join_null_safe
@@ -108,14 +109,17 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Overwrite a Parquet dataset partitioned by ``by``, one folder per value.
 
     The ``rebalance`` hint lets adaptive execution split a hot value over
-    several tasks and files instead of funnelling it through one writer.
+    several tasks and files instead of funnelling it through one writer.  A
+    folder name can't tell an empty text from a null, so the files also hold
+    the partition columns, under names with an underscore in front.
     """
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.withColumns({f"_{c}": F.col(c) for c in by}).hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def read_partitioned_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read consolidated order lines back with the declared schema and column order."""
-    return spark.read.schema(SCHEMAS["order_lines"]).parquet(path).select(*ORDER_COLUMNS)
+    stored = spark.read.schema(SCHEMAS["order_lines"] + ", _DISH string").parquet(path)
+    return stored.select(F.col("_DISH").alias("DISH"), *ORDER_COLUMNS[1:])
 
 
 def run_consolidation(spark: SparkSession, input_path: str, output_path: str, feature_mode: str = "explode") -> DataFrame:
@@ -125,6 +129,27 @@ def run_consolidation(spark: SparkSession, input_path: str, output_path: str, fe
     return read_partitioned_orders(spark, output_path)
 
 
+def order_dish_flags(lines: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+    """Per order and store, which listed dishes its lines hold and the one preferred among them."""
+    dishes = lines.groupBy("ORDERID", "STOREID").agg(
+        F.collect_set(F.when(F.col("DISH").isin(list(precedence)), F.col("DISH"))).alias("_listed")
+    )
+    preferred = F.array_intersect(F.array(*[F.lit(d) for d in precedence]), F.col("_listed"))
+    return dishes.select(
+        "ORDERID",
+        "STOREID",
+        contains_any("_listed", precedence).alias("has_listed"),
+        contains_any("_listed", precedence[:2]).alias("has_pizza_dosa"),
+        contains_any("_listed", precedence[2:]).alias("has_biryani"),
+        first_match(preferred, precedence).alias("first_listed"),
+    )
+
+
+def order_dish_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed dishes of every order, for auditing the merged lines' dish."""
+    return order_dish_flags(read_table(spark, tables_dir, "order_lines"))
+
+
 def consolidate_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate all order lines and write them partitioned by dish."""
     out = fresh_output_dir(spark, "consolidated_order_lines")
@@ -218,6 +243,15 @@ UNION ALL SELECT DISH, ORDERID, STOREID, PRICE, TOTALAMOUNT, QUANTITY, feature_s
 """
 )
 
+ORDER_DISH_FLAGS_SQL = """
+SELECT ORDERID, STOREID, coalesce(bool_or(DISH IN ('Pizza', 'Dosa', 'Biryani')), false) AS has_listed,
+       coalesce(bool_or(DISH IN ('Pizza', 'Dosa')), false) AS has_pizza_dosa,
+       coalesce(bool_or(DISH = 'Biryani'), false) AS has_biryani,
+       CASE WHEN bool_or(DISH = 'Pizza') THEN 'Pizza' WHEN bool_or(DISH = 'Dosa') THEN 'Dosa'
+            WHEN bool_or(DISH = 'Biryani') THEN 'Biryani' END AS first_listed
+FROM order_lines GROUP BY ORDERID, STOREID
+"""
+
 DISH_SETS_PER_ORDER_SQL = """
 WITH s AS (
   SELECT ORDERID, coalesce(list_sort(list_distinct(list(DISH) FILTER (WHERE DISH IS NOT NULL))), []) AS all_dishes,

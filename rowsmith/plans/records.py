@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.scoring import priority_rank
 from rowsmith.operators.groups import add_group_aggregates
-from rowsmith.operators.joins import join_null_safe, quoted
+from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.reshape import (
     flatten_struct_array,
     group_first_non_null,
     merge_partial_rows,
-    pivot_first,
     top1_by,
 )
 from rowsmith.operators.sequences import top_k_sum
@@ -121,42 +120,24 @@ def title_rating_stats(flat: DataFrame) -> DataFrame:
     )
 
 
-# Number of most-rated titles that become columns of the viewer pivot.
-PIVOT_TITLES = 5
+def viewer_title_pivot(ratings: DataFrame) -> DataFrame:
+    """One row per viewer handle with a map from every title that it rated to the rating.
 
-
-def viewer_title_pivot(ratings: DataFrame, titles: int = PIVOT_TITLES) -> DataFrame:
-    """One row per viewer handle, one column per most-rated title.
-
-    ``ratings`` has the viewer handle ``name`` and the nested ``movieRatings``
-    list; handles without ratings get a row of nulls.
-    Each cell holds the viewer's first rating of that title: the one at the
-    smallest position in its list (the lowest rating on a tie between
-    repeated handle rows); null when the viewer did not rate it.  The titles
-    are the ``titles`` most-rated ones (ties by title), found by an
-    aggregation and a bounded top-n, and passed to ``pivot`` explicitly so the
-    schema is fixed and no extra job discovers values.
+    A title rated more than once counts with its smallest position in a list, and the
+    lowest rating on a tie between repeated handle rows.  Handles without a
+    rated title have an empty map.
     """
-    flat = flatten_struct_array(ratings, ["name"], "movieRatings")
-    rated = flat.where(F.col("movieName").isNotNull())
-    counts = rated.groupBy("movieName").agg(F.count(F.lit(1)).alias("_n"))
-    top = [r.movieName for r in counts.orderBy(F.col("_n").desc(), F.col("movieName")).limit(titles).collect()]
+    flat = flatten_struct_array(ratings, ["name"], "movieRatings").where(F.col("movieName").isNotNull())
+    first = flat.groupBy("name", "movieName").agg(F.min(F.struct("position", "rating")).alias("_first"))
+    entry = F.struct("movieName", F.col("_first.rating").alias("rating"))
+    wide = first.groupBy("name").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("ratings"))
     names = ratings.select("name").distinct()
-    if not top:
-        return names
-    wide = pivot_first(
-        rated.where(F.col("movieName").isin(top)),
-        ["name"],
-        "movieName",
-        "rating",
-        F.struct("position", "rating"),
-        top,
-    )
-    return join_null_safe(names, wide, ["name"], "left").select("name", *[quoted(t) for t in top])
+    none = F.create_map().cast("map<string,double>")
+    return join_null_safe(names, wide, ["name"], "left").select("name", F.coalesce("ratings", none).alias("ratings"))
 
 
 def viewer_title_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings of the most-rated titles spread into one column per title."""
+    """Every viewer's ratings by title."""
     return viewer_title_pivot(read_table(spark, tables_dir, "viewer_ratings"))
 
 

@@ -61,3 +61,44 @@ def test_claim_merges_in_any_order_equal_latest_versions(spark, odd_dir, scratch
     got = lake.read_current_claims(spark, target)
     d = odd_dir
     assert_same(got, "SELECT * EXCLUDE (n_versions) FROM (" + claims.CLAIMS_LATEST_VERSION_SQL + ")", d)
+
+
+def test_upsert_after_a_stop_between_merge_and_replacement(spark, scratch, monkeypatch):
+    import shutil
+
+    from rowsmith.operators import tables
+
+    path = scratch + "/stopped"
+    tables.upsert(spark, path, spark.range(40).withColumn("v", F.lit(1)), ["id"], buckets=4)
+    batch = spark.range(3).withColumn("v", F.lit(2))
+    replace = tables.replace_partitions
+
+    def stopped(df, path, by):
+        bucket = df.select(tables.BUCKET).first()[0]
+        shutil.rmtree(f"{path}/{tables.BUCKET}={bucket}")  # the old folder is gone, the new one not yet there
+        raise InterruptedError
+
+    monkeypatch.setattr(tables, "replace_partitions", stopped)
+    try:
+        tables.upsert(spark, path, batch, ["id"], buckets=4)
+    except InterruptedError:
+        pass
+    monkeypatch.setattr(tables, "replace_partitions", replace)
+    for _ in range(2):
+        tables.upsert(spark, path, batch, ["id"], buckets=4)
+        spark.catalog.refreshByPath(path)
+        got = {r.id: r.v for r in tables.read_keyed(spark, path).collect()}
+        assert got == {i: 2 if i < 3 else 1 for i in range(40)}
+
+
+def test_table_copy_takes_over_changed_columns(spark, scratch):
+    from rowsmith.operators.tables import replace_table
+
+    spark.sql("DROP TABLE IF EXISTS changed_copy")
+    replace_table(spark.range(3).withColumn("gone", F.lit("x")), "changed_copy", scratch + "/copy")
+    second = spark.range(2).select(F.col("id").cast("string"), F.lit(1.5).alias("added"))
+    replace_table(second, "changed_copy", scratch + "/copy")
+    out = spark.table("changed_copy")
+    assert out.dtypes == [("id", "string"), ("added", "double")]
+    assert sorted(map(tuple, out.collect())) == [("0", 1.5), ("1", 1.5)]
+    spark.sql("DROP TABLE changed_copy")

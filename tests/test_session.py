@@ -1,17 +1,6 @@
 from pyspark.sql import functions as F
 
 from rowsmith.session import materialize, shared_dir
-from rowsmith.sources.tables import spread
-
-
-def test_spread_only_touches_single_split_scans(spark, tiny_dir):
-    one = spark.read.parquet(f"{tiny_dir}/cities.parquet")
-    assert one.rdd.getNumPartitions() == 1
-    spread_out = spread(one)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(map(tuple, spread_out.collect())) == sorted(map(tuple, one.collect()))
-    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(many) is many
 
 
 def test_materialize_writes_under_the_shared_folder(spark):
