@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +36,14 @@ ORDERS = (2, 3, 5)
 SLOT_BYTES = 2048  # corpus bytes for each slot of a predictor
 MIN_BITS, MAX_BITS = 18, 22
 PART = 1 << 15  # counts that are summed up and sent together
-COMMON = 50_000  # a word is common if it makes up more than one in so many; so there are fewer of them
+COMMON = 200_000  # a word is common if it makes up more than one in so many; so there are fewer of them
 ADD, STEP_BYTES, GROUP_BYTES = 0.4, 512, 400_000
 RATE, START = 0.01, (0.3, 0.4, 0.5)
-BLANKS = " \t\n\x0b\f\r"
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 class ByteTree:
-    """Each byte's path in a Huffman tree over byte counts: the nodes passed, and the turn taken at each."""
+    """Each byte's path in a Huffman tree over byte counts: hashes of the nodes passed, and the turn taken at each."""
 
     def __init__(self, counts: np.ndarray) -> None:
         queue = [(int(n) + 1, b, (b,)) for b, n in enumerate(counts)]
@@ -58,10 +57,10 @@ class ByteTree:
             heapq.heappush(queue, (n + m, 256 + node, zero + one))
         self.lengths = np.array([len(p) for p in paths], np.uint8)
         depth = int(self.lengths.max())
-        self.nodes, self.turns = np.zeros((depth, 256), np.uint32), np.zeros((depth, 256), np.uint8)
+        self.steps_of = np.zeros((depth, 256), np.uint32)  # the node's hash, with the turn as its last bit
         for b, path in enumerate(paths):
             for level, (node, turn) in enumerate(reversed(path)):
-                self.nodes[level, b], self.turns[level, b] = node, turn
+                self.steps_of[level, b] = node * 0x85EBCA6B % 2**32 & ~1 | turn
 
     def steps(self, data: np.ndarray) -> Steps:
         return Steps(self, data)
@@ -77,10 +76,11 @@ class Steps:
     def __init__(self, tree: ByteTree, data: np.ndarray) -> None:
         lengths = tree.lengths[data]
         self.order = np.argsort(np.uint8(255) - lengths, kind="stable")
-        data = data[self.order]
+        data = data[self.order].astype(np.intp)
         self.active = [n for n in (len(data) - np.cumsum(np.bincount(lengths, minlength=1))).tolist() if n]
-        self.nodes = np.concatenate([tree.nodes[k].take(data[:n]) for k, n in enumerate(self.active)])
-        self.turns = np.concatenate([tree.turns[k].take(data[:n]) for k, n in enumerate(self.active)])
+        both = np.concatenate([tree.steps_of[k].take(data[:n]) for k, n in enumerate(self.active)])
+        self.turns = both & np.uint32(1)
+        self.nodes = both ^ self.turns
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """Each byte's value at each of its steps."""
@@ -109,7 +109,7 @@ def context_hashes(data: np.ndarray) -> list[np.ndarray]:
 
 
 def slots(context: np.ndarray, nodes: np.ndarray, bits: int) -> np.ndarray:
-    return ((context + nodes * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - bits)
+    return ((context + nodes) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - bits)
 
 
 def groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
@@ -214,15 +214,15 @@ def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) ->
         ]
         gate = text * 2 + (inputs[-1] != 0)
         mix = sum(w.take(gate) * x for w, x in zip(weights, inputs, strict=True))
-        sign = steps.turns * np.float32(2) - np.float32(1)
-        right = 1 / (1 + np.exp(-np.clip(mix * sign, -15, 15)))
-        total += np.bincount(text, np.log10(right), minlength=len(texts))
-        error = (1 - right) * sign
+        sign = steps.turns.astype(np.float32) * 2 - 1
+        against = 1 + np.exp(np.minimum(-mix * sign, 15))  # one over the probability of the turn taken
+        total -= np.bincount(text, np.log(against), minlength=len(texts))
+        error = sign - sign / against
         for w, x in zip(weights, inputs, strict=True):
             w += (RATE / 8 * np.bincount(gate, error * x, minlength=len(w))).clip(-0.1, 0.1).astype(np.float32)
         at[rows] += lengths
         rows = rows[at[rows] < ends[rows]]
-    return total
+    return total / log(10)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     tokens = n_words + n_texts
     divisor = log10(tokens + 0.1 * (distinct + (n_texts > 0) + 1))
     common = {r["word"]: r["n"] for r in counts.where(F.col("n") * COMMON > tokens).collect()}  # fewer than COMMON
-    logs = {w: log10(n + 0.1) for w, n in common.items()}
+    logs = {w.encode(): log10(n + 0.1) for w, n in common.items()}
     end = log10(n_texts + 0.1)
     sent = docs.sparkSession.sparkContext.broadcast((tree, guesses, logs))
 
@@ -262,13 +262,13 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
             texts = part.column(1).to_pylist()
             n_tokens, known, base, rare = [], [], [], []
             for text in texts:
-                words = text.encode("utf-8", "replace").translate(LOWER).decode().translate(SPACES).split(" ")
-                words = [w for w in words if w]
-                found = [logs[w] for w in words if w in logs]
+                words = text.encode("utf-8", "replace").translate(LOWER).split()  # for bytes, at ASCII blanks only
+                values = list(map(logs.get, words))
+                found = [v for v in values if v is not None]
                 n_tokens.append(len(words) + 1)
                 known.append(len(found) + (n_texts > 0))
                 base.append(sum(found) + end)
-                rare.append([w for w in words if w not in logs])
+                rare.append([w for w, v in zip(words, values, strict=True) if v is None])
             columns = [part.column(0), part.column(2), n_tokens, known, base, text_log10(texts, tree, guesses), rare]
             arrays = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=NAMES)
@@ -288,7 +288,6 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     )
 
 
-SPACES = {ord(c): " " for c in BLANKS}
 SCORED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<string>"
 )
