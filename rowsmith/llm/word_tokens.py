@@ -16,8 +16,8 @@ from itertools import chain, count, islice
 import numpy as np
 from tokenizers import Tokenizer
 
-# Chunks kept before the tables are begun anew; bounds a worker's memory to about 150 MB.
-MAX_KNOWN = 400_000
+# Chunks kept before the tables are begun anew; bounds a worker's memory to about 200 MB.
+MAX_KNOWN = 600_000
 END = 0  # the number of the pseudo-chunk that ends each text
 
 
