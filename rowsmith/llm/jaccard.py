@@ -54,7 +54,7 @@ def tables() -> dict[str, np.ndarray]:
     return {
         "values": values, "blank": blank, "base": np.array([base, pow(base, -1, 2**64)], np.uint64),
         "places": odd(WORDS), "minima": odd(ROWS * BANDS, 32).astype(np.uint32), "keys": odd(ROWS), "bands": odd(BANDS),
-    }
+    }
 
 
 @lru_cache(maxsize=1)

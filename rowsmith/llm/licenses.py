@@ -28,7 +28,7 @@ STEMS = (
     "licen", "gpl", "spdx", "creative", "cc0", "cc by", "cc-by", "bsd", "public domain", "mozilla", "permission",
     "redistribution", "endorse", "openrail", "as is", "used for good", "commons", "proprietary", "apache",
     "opensource", "gnu.org", "gnu org", "open rail", "all rights reserved",
-)
+)
 # All ASCII characters but letters and digits, one by one: the regex engine looks those up, but walks through ranges.
 GAP = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
 WORD = f"[^{GAP}]+"

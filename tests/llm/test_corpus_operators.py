@@ -33,7 +33,7 @@ ROWS = [
     (4, prose(2, 60), None), (5, None, "en"), (6, "", "en"), (7, " \n\t ", None), (8, "one two", "en"),
     (9, "Ünïcode 漢字 🙂 don't <|endoftext|> 123abc\x1cz aaaaaaaa", "de"), (None, prose(3, 80), None),
     (10, prose(4, 9000), "en"), (11, "one Two", None), (12, "a\x85b c\xa0d  \n\n e", None),
-]
+]
 
 
 @pytest.fixture(scope="module")
