@@ -37,7 +37,8 @@ SLOT_BYTES = 2048  # corpus bytes for each slot of a predictor
 MIN_BITS, MAX_BITS = 18, 22
 PART = 1 << 15  # counts that are summed up and sent together
 COMMON = 200_000  # a word is common if it makes up more than one in so many; so there are fewer of them
-ADD, STEP_BYTES, GROUP_BYTES = 0.4, 512, 400_000
+ADD, STEP_BYTES, SIDE_BY_SIDE = 0.4, 512, 128
+COUNT_BYTES, SCORE_BYTES = 60_000, 4_000_000  # texts handled at once
 RATE, START = 0.01, (0.3, 0.4, 0.5)
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -55,37 +56,21 @@ class ByteTree:
                 for b in side:
                     paths[b].append((node, turn))
             heapq.heappush(queue, (n + m, 256 + node, zero + one))
-        self.lengths = np.array([len(p) for p in paths], np.uint8)
-        depth = int(self.lengths.max())
-        self.steps_of = np.zeros((depth, 256), np.uint32)  # the node's hash, with the turn as its last bit
-        for b, path in enumerate(paths):
-            for level, (node, turn) in enumerate(reversed(path)):
-                self.steps_of[level, b] = node * 0x85EBCA6B % 2**32 & ~1 | turn
-
-    def steps(self, data: np.ndarray) -> Steps:
-        return Steps(self, data)
-
-
-class Steps:
-    """All steps of some bytes, level by level.
-
-    The bytes are put in order of falling path length.  Those that take part in a
-    level then stand in front, and plain copies replace lookups.
-    """
-
-    def __init__(self, tree: ByteTree, data: np.ndarray) -> None:
-        lengths = tree.lengths[data]
-        self.order = np.argsort(np.uint8(255) - lengths, kind="stable")
-        data = data[self.order].astype(np.intp)
-        self.active = [n for n in (len(data) - np.cumsum(np.bincount(lengths, minlength=1))).tolist() if n]
-        both = np.concatenate([tree.steps_of[k].take(data[:n]) for k, n in enumerate(self.active)])
-        self.turns = both & np.uint32(1)
-        self.nodes = both ^ self.turns
-
-    def spread(self, values: np.ndarray) -> np.ndarray:
-        """Each byte's value at each of its steps."""
-        values = values[self.order]
-        return np.concatenate([values[:n] for n in self.active])
+        self.lengths = np.array([len(p) for p in paths])
+        self.first = np.cumsum(self.lengths) - self.lengths
+        # all paths one after another; the node's hash, with the turn as its last bit
+        hashes = [node * 0x85EBCA6B % 2**32 & ~1 | turn for path in paths for node, turn in reversed(path)]
+        self.path_steps = np.array(hashes, np.uint32)
+
+    def steps(self, data: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """How many steps each byte takes; then, byte after byte, each step's node, turn and contexts."""
+        counts = self.lengths.take(data)
+        ends = np.cumsum(counts)
+        columns = [self.first.take(data) - ends + counts, *contexts]  # so one repeat does for all
+        rows = np.repeat(np.stack(columns, axis=1).astype(np.uint32), counts, axis=0)
+        both = self.path_steps.take(rows[:, 0] + np.arange(len(rows), dtype=np.uint32), mode="clip")
+        turns = both & np.uint32(1)
+        return counts, both ^ turns, turns, *rows.T[1:]
 
 
 def padded(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,12 +97,12 @@ def slots(context: np.ndarray, nodes: np.ndarray, bits: int) -> np.ndarray:
     return ((context + nodes) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - bits)
 
 
-def groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+def groups(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
     """Slices of whole texts with a bounded number of bytes, unless one text alone is longer."""
     for batch in batches:
         sizes, at = np.array([len(t.as_py() or "") for t in batch.column(column)]), 0
         while at < batch.num_rows:
-            upto = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), GROUP_BYTES)))
+            upto = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), most)))
             yield batch.slice(at, upto - at)
             at = upto
 
@@ -127,7 +112,7 @@ def byte_counts(texts: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256, np.int64)
-        for part in groups(batches, 0):
+        for part in groups(batches, 0, COUNT_BYTES):
             data, starts, _ = padded(part.column(0).to_pylist())
             total += np.bincount(data, minlength=256)
             total[0] -= len(starts) * max(ORDERS)
@@ -170,20 +155,20 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
     bits = min(MAX_BITS, max(MIN_BITS, int(seen.sum() // SLOT_BYTES).bit_length()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), 2 << bits), np.int64)
-        for part in groups(batches, 0):
+        counts = np.zeros((len(ORDERS), 2 << bits), np.uint32)
+        for part in groups(batches, 0, COUNT_BYTES):
             data, starts, ends = padded(part.column(0).to_pylist())
             inside = np.zeros(len(data) + 1, np.int8)
             inside[starts] = 1
             inside[ends] -= 1
             own = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
-            steps = tree.steps(data[own])
-            for k, context in enumerate(context_hashes(data)):
-                slot = slots(steps.spread(context[own]), steps.nodes, bits)
-                counts[k] += np.bincount(slot * np.uint32(2) + steps.turns, minlength=2 << bits)
+            _, nodes, turns, *contexts = tree.steps(data[own], [c[own] for c in context_hashes(data)])
+            for k, context in enumerate(contexts):
+                slot = slots(context, nodes, bits) * np.uint32(2) + turns
+                np.add.at(counts[k], slot.astype(np.intp), np.uint32(1))
         salt = TaskContext.get().partitionId() % 64
         for part, vector in enumerate(np.split(counts.reshape(-1), counts.size // PART) if counts.any() else []):
-            yield _vector(part, salt, np.minimum(vector, 2**32 - 1))
+            yield _vector(part, salt, vector)
 
     summed = _add_up(_add_up(texts.mapInArrow(run, VECTOR), "part", "salt"), "part")
     counts = np.zeros((len(ORDERS) * (2 << bits)) // PART * PART, np.float32)
@@ -196,30 +181,39 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
 def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) -> np.ndarray:
     """The log10 probability of each text.
 
-    Texts are read side by side, a block of each at a time.  Every text has
-    weights of its own, so its score doesn't depend on its neighbours.
+    Texts are read side by side, a block of each at a time, the longest first; where
+    one ends the next begins.  Every text has weights of its own, so its score
+    doesn't depend on its neighbours.
     """
     data, starts, ends = padded(texts)
     contexts, bits = context_hashes(data), int(guesses.shape[1]).bit_length() - 1
-    weights = np.tile(np.array(START, np.float32)[:, None], (1, 2 * len(texts)))  # by predictor; gate and text
-    total, at, rows = np.zeros(len(texts)), starts.copy(), np.arange(len(texts))
-    while len(rows):
+    # One set of weights for steps that the longest context knows, one for the rest, where it says nothing.
+    weights = np.tile(np.array(START + START[:-1], np.float32)[:, None], (1, len(texts)))
+    total, at, waiting = np.zeros(len(texts)), starts.copy(), np.argsort(starts - ends, kind="stable")
+    rows = waiting[:0]
+    while len(rows) or len(waiting):
+        free = SIDE_BY_SIDE - len(rows)
+        rows, waiting = np.concatenate([rows, waiting[:free]]), waiting[free:]
         lengths = np.minimum(ends[rows] - at[rows], STEP_BYTES)
-        own = np.arange(int(lengths.sum())) + np.repeat(at[rows] - np.cumsum(lengths) + lengths, lengths)
-        steps = tree.steps(data[own])
-        text = steps.spread(np.repeat(rows, lengths))
+        first = np.cumsum(lengths) - lengths
+        own = np.arange(int(lengths.sum())) + np.repeat(at[rows] - first, lengths)
+        n_steps, nodes, turns, *before = tree.steps(data[own], [c[own] for c in contexts])
         inputs = [
-            guess.take(slots(steps.spread(context[own]), steps.nodes, bits))
-            for guess, context in zip(guesses, contexts, strict=True)
+            guess.take(slots(context, nodes, bits).astype(np.intp), mode="clip")
+            for guess, context in zip(guesses, before, strict=True)
         ]
-        gate = text * 2 + (inputs[-1] != 0)
-        mix = sum(w.take(gate) * x for w, x in zip(weights, inputs, strict=True))
-        sign = steps.turns.astype(np.float32) * 2 - 1
+        seen = (inputs[-1] != 0).astype(np.float32)
+        known = [x * seen for x in inputs[:-1]]
+        gated = [*known, inputs[-1], *(x - y for x, y in zip(inputs, known, strict=False))]
+        per_text = np.add.reduceat(n_steps, first)
+        begin = np.cumsum(per_text) - per_text
+        mix = sum(np.repeat(w[rows], per_text) * x for w, x in zip(weights, gated, strict=True))
+        sign = turns.astype(np.float32) * 2 - 1
         against = 1 + np.exp(np.minimum(-mix * sign, 15))  # one over the probability of the turn taken
-        total -= np.bincount(text, np.log(against), minlength=len(texts))
+        total[rows] -= np.add.reduceat(np.log(against), begin, dtype=np.float64)
         error = sign - sign / against
-        for w, x in zip(weights, inputs, strict=True):
-            w += (RATE / 8 * np.bincount(gate, error * x, minlength=len(w))).clip(-0.1, 0.1).astype(np.float32)
+        for w, x in zip(weights, gated, strict=True):
+            w[rows] += (RATE / 8 * np.add.reduceat(error * x, begin)).clip(-0.1, 0.1)
         at[rows] += lengths
         rows = rows[at[rows] < ends[rows]]
     return total / log(10)
@@ -258,7 +252,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, guesses, logs = sent.value
-        for part in groups(batches, 1):
+        for part in groups(batches, 1, SCORE_BYTES):
             texts = part.column(1).to_pylist()
             n_tokens, known, base, rare = [], [], [], []
             for text in texts:
