@@ -95,27 +95,44 @@ def provider_claim_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame
 MICROS_PER_DAY_D = float(MICROS_PER_DAY)
 
 
-def status_durations(claims: DataFrame) -> DataFrame:
-    """Per claim and status: how many versions held that status before being
-    superseded, and the days (fractional) until the next version.
+def with_next_update(versions: DataFrame) -> DataFrame:
+    """Add ``next_update``: when the claim's next later version came, null for its latest one.
 
-    Each version's status lasts from its ``updated_at`` to the next version's;
-    the latest version is still open and is not counted.  Versions are
-    windowed per (claim, UTC day of update) and a small per-(claim, day)
-    summary carries the next day's first update across day boundaries, so a
-    claim with a very long history is never sorted in one task.  Durations are
-    summed as exact microseconds and divided once.
+    Versions are windowed per (claim, UTC day of update) and a small
+    per-(claim, day) summary carries the next day's first update across day
+    boundaries, so a claim with a very long history is never sorted in one task.
     """
-    v = claims.select("claim_id", "status", "updated_at", utc_date(F.col("updated_at")).alias("_day"))
+    v = versions.withColumn("_day", utc_date(F.col("updated_at")))
     part = ["claim_id", "_day"]
-    in_day = Window.partitionBy(*part).orderBy("updated_at")
-    v = v.withColumn("_next_in_day", F.lead("updated_at").over(in_day))
+    v = v.withColumn("_next_in_day", F.lead("updated_at").over(Window.partitionBy(*part).orderBy("updated_at")))
     days = v.groupBy(*part).agg(F.min("updated_at").alias("_first"))
     days = days.select(
         *part, F.lead("_first").over(Window.partitionBy("claim_id").orderBy("_day")).alias("_next_day_first")
     )
-    rows = join_null_safe(v, days, part, "left")
-    nxt = F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"))
+    return join_null_safe(v, days, part, "left").select(
+        *versions.columns, F.coalesce("_next_in_day", "_next_day_first").alias("next_update")
+    )
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Add when each claim version became valid, when the next one replaced it, and whether none has yet."""
+    return with_next_update(versions).select(
+        *versions.columns,
+        F.col("updated_at").alias("valid_from"),
+        F.col("next_update").alias("valid_to"),
+        F.col("next_update").isNull().alias("is_current"),
+    )
+
+
+def status_durations(claims: DataFrame) -> DataFrame:
+    """Per claim and status: how many versions held that status before being
+    superseded, and the days (fractional) until the next version.
+
+    Each version's status lasts from its ``updated_at`` to the next version's;
+    the latest version is still open and is not counted.  Durations are
+    summed as exact microseconds and divided once.
+    """
+    rows, nxt = with_next_update(claims.select("claim_id", "status", "updated_at")), F.col("next_update")
     spans = rows.where(nxt.isNotNull()).select(
         "claim_id", "status", (F.unix_micros(nxt) - F.unix_micros(F.col("updated_at"))).alias("_us")
     )
@@ -182,3 +199,8 @@ SELECT claim_id, status, count(*) AS versions,
        sum(epoch_us(nxt) - epoch_us(updated_at)) / 86400000000.0 AS days_in_status
 FROM v WHERE nxt IS NOT NULL GROUP BY claim_id, status
 """
+
+CLAIMS_VALIDITY_HISTORY_SQL = """
+SELECT *, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
+FROM claims WINDOW w AS (PARTITION BY claim_id ORDER BY updated_at)
+"""

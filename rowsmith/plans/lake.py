@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.functions.dates import month_start
-from rowsmith.operators.tables import latest_wins, read_keyed, replace_partitions, replace_table, upsert
-from rowsmith.plans.claims import CLAIM_COLUMNS, latest_versions
+from rowsmith.operators.tables import BUCKET, latest_wins, read_keyed, replace_partitions, replace_table, upsert
+from rowsmith.plans.claims import CLAIM_COLUMNS, latest_versions, with_validity
 from rowsmith.plans.invoices import INVOICE_COLUMNS, PARSED_INVOICES_SQL, with_invoice_dates
 from rowsmith.session import fresh_output_dir
 from rowsmith.sources.csv import read_csv, write_csv
@@ -106,6 +106,36 @@ def read_current_claims(spark: SparkSession, target: str) -> DataFrame:
     return read_keyed(spark, target).select(*CLAIM_COLUMNS)
 
 
+# -- full history of claim versions -------------------------------------------------
+
+
+def merge_claim_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
+    """Add claim versions to a history table and correct the validity intervals around them.
+
+    Batches may come in any order.  A version is known by its claim and
+    ``updated_at``, so merging one again changes nothing.
+    """
+    key = ["claim_id", "updated_at"]
+
+    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
+        versions = [BUCKET, *CLAIM_COLUMNS]
+        return with_validity(current.select(*versions).unionByName(updates.select(*versions)).dropDuplicates(key))
+
+    versions = with_validity(batch.select(*CLAIM_COLUMNS).dropDuplicates(key))
+    upsert(spark, target, versions, key, merge=merge, bucket_keys=["claim_id"])
+
+
+def read_claim_history(spark: SparkSession, target: str) -> DataFrame:
+    return read_keyed(spark, target).select(*CLAIM_COLUMNS, "valid_from", "valid_to", "is_current")
+
+
+def claims_validity_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of all claims as a table in which any past moment can be looked up."""
+    target = fresh_output_dir(spark, "claims_history")
+    merge_claim_history(spark, target, read_table(spark, tables_dir, "claims"))
+    return read_claim_history(spark, target)
+
+
 # The expected result as DuckDB SQL: the lake table holds every parsed line with its month.
 INVOICE_LAKE_LOAD_SQL = (
     "WITH "

@@ -5,9 +5,9 @@ one representative dish; everything else passes through untouched.  The
 result is written as Parquet partitioned by dish.
 
 Plan.  One aggregation per (order, store, price) group computes the line
-count, exact sums and which dishes occur, and keeps the group's single line
-as a struct.  A one-line group is re-emitted from that struct, so single lines
-never need a join back to the input.  In the default mode a merged group
+count, exact sums and which dishes occur, and keeps one line's numbers.  A
+one-line group is written out from those, so single lines need neither a join
+back to the input nor a branch of their own.  In the default mode a merged group
 yields one row per distinct feature value above 1; those values come from a
 separate ``distinct`` shuffled on (group, feature), so a hot group's features
 spread over many tasks instead of gathering in one array.  Writing uses a
@@ -61,48 +61,102 @@ def consolidate_order_lines(
     row whose feature is the group's feature sum, replaced by 20 or -10 when
     the quantity nets to zero with a positive or negative amount.
     """
-    listed_cond = F.col("DISH").isin(list(precedence))
-    others = lines.where(~listed_cond | F.col("DISH").isNull())
-    listed = lines.where(listed_cond)
-
-    dish_rank = F.array_position(F.array(*[F.lit(d) for d in precedence]), F.col("DISH"))
+    if feature_mode not in ("explode", "sum"):
+        raise ValueError(f"unknown feature_mode {feature_mode!r}")
+    listed = listed_lines(lines, precedence)
+    others = lines.where(~F.col("DISH").isin(list(precedence)) | F.col("DISH").isNull())
+    numbers = ["PRICE", "TOTALAMOUNT", "QUANTITY", "JUSTANOTHERFEATURE"]
     groups = listed.groupBy(*GROUP_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.any_value(F.struct(*ORDER_COLUMNS)).alias("_row"),
-        F.min(dish_rank).alias("_dish"),
-        F.sum(_exact("TOTALAMOUNT")).alias("_amount"),
-        F.sum(_exact("QUANTITY")).alias("_qty"),
+        *group_totals(precedence),
         F.sum(_exact("JUSTANOTHERFEATURE")).alias("_feat"),
+        *[F.any_value(c).alias(f"_one_{c}") for c in numbers],
     )
-    singles = groups.where(F.col("_n") == 1).select("_row.*")
-
-    merged = groups.where(F.col("_n") > 1).select(
-        F.element_at(F.array(*[F.lit(d) for d in precedence]), F.col("_dish").cast("int")).alias("DISH"),
-        *GROUP_KEYS,
-        F.col("_amount").cast("double").alias("TOTALAMOUNT"),
-        zero_net_override(F.col("_qty"), F.col("_amount"), F.col("_qty"), ZERO_QTY_IF_POSITIVE, ZERO_QTY_IF_NEGATIVE)
-        .cast("double")
-        .alias("QUANTITY"),
-        zero_net_override(
+    if feature_mode == "sum":
+        feature = zero_net_override(
             F.col("_qty"), F.col("_amount"), F.col("_feat"), ZERO_FEATURE_IF_POSITIVE, ZERO_FEATURE_IF_NEGATIVE
         )
-        .cast("double")
-        .alias("_feature_sum"),
-    )
-    if feature_mode == "sum":
-        merged = merged.withColumnRenamed("_feature_sum", "JUSTANOTHERFEATURE")
-    elif feature_mode == "explode":
+    else:
         features = (
             listed.where(F.col("JUSTANOTHERFEATURE") > FEATURE_FLOOR)
-            .select(*GROUP_KEYS, "JUSTANOTHERFEATURE")
+            .select(*GROUP_KEYS, F.col("JUSTANOTHERFEATURE").alias("_feature"))
             .distinct()
         )
-        merged = join_null_safe(merged.drop("_feature_sum"), features, GROUP_KEYS, "left")
-    else:
-        raise ValueError(f"unknown feature_mode {feature_mode!r}")
-    return others.select(*ORDER_COLUMNS).unionByName(singles.select(*ORDER_COLUMNS)).unionByName(
-        merged.select(*ORDER_COLUMNS)
+        groups = join_null_safe(groups, features, GROUP_KEYS, "left")  # one row at most for a single line
+        feature = F.col("_feature")
+    merged = {
+        "PRICE": F.col("PRICE"),
+        "TOTALAMOUNT": F.col("_amount"),
+        "QUANTITY": zero_net_override(
+            F.col("_qty"), F.col("_amount"), F.col("_qty"), ZERO_QTY_IF_POSITIVE, ZERO_QTY_IF_NEGATIVE
+        ),
+        "JUSTANOTHERFEATURE": feature,
+    }
+    single = F.col("_n") == 1
+    consolidated = groups.select(
+        preferred_dish(precedence),
+        "ORDERID",
+        "STOREID",
+        *[F.when(single, F.col(f"_one_{c}")).otherwise(merged[c].cast("double")).alias(c) for c in numbers],
     )
+    return others.select(*ORDER_COLUMNS).unionByName(consolidated)
+
+
+def listed_lines(lines: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+    return lines.where(F.col("DISH").isin(list(precedence)))
+
+
+def group_totals(precedence: Sequence[str] = PRECEDENCE) -> list[Column]:
+    """Line count, rank of the preferred dish, and exact amount and quantity of a group of listed lines."""
+    return [
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.array_position(F.array(*[F.lit(d) for d in precedence]), F.col("DISH"))).alias("_dish"),
+        F.sum(_exact("TOTALAMOUNT")).alias("_amount"),
+        F.sum(_exact("QUANTITY")).alias("_qty"),
+    ]
+
+
+def preferred_dish(precedence: Sequence[str] = PRECEDENCE) -> Column:
+    return F.element_at(F.array(*[F.lit(d) for d in precedence]), F.col("_dish").cast("int")).alias("DISH")
+
+
+def merge_inflation(lines: DataFrame) -> DataFrame:
+    """Per merged group: its true amount, and the amount that its consolidated rows add up to.
+
+    The consolidation repeats a group's total for each of its distinct features.
+    """
+    feature = F.when(F.col("JUSTANOTHERFEATURE") > FEATURE_FLOOR, F.col("JUSTANOTHERFEATURE"))
+    groups = listed_lines(lines).groupBy(*GROUP_KEYS).agg(
+        *group_totals(), F.array_sort(F.collect_set(feature)).alias("features")
+    )
+    written = F.col("_amount") * F.greatest(F.size("features"), F.lit(1))
+    return groups.where("_n > 1").select(
+        *GROUP_KEYS,
+        preferred_dish(),
+        F.col("_n").alias("lines"),
+        "features",
+        F.col("_amount").cast("double").alias("amount"),
+        written.cast("double").alias("written_amount"),
+    )
+
+
+def order_merge_inflation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the consolidation of all order lines inflates amounts."""
+    return merge_inflation(read_table(spark, tables_dir, "order_lines"))
+
+
+def replaced_quantity_lines(lines: DataFrame) -> DataFrame:
+    """The original lines of merged groups whose quantity nets to zero, with the constant written in its place."""
+    groups = listed_lines(lines).groupBy(*GROUP_KEYS).agg(*group_totals())
+    replaced = groups.where("_n > 1 and _qty = 0 and _amount <> 0").select(
+        *GROUP_KEYS,
+        F.when(F.col("_amount") > 0, ZERO_QTY_IF_POSITIVE).otherwise(ZERO_QTY_IF_NEGATIVE).alias("new_quantity"),
+    )
+    return join_null_safe(listed_lines(lines), replaced, GROUP_KEYS, "inner").select(*ORDER_COLUMNS, "new_quantity")
+
+
+def replaced_quantity_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All order lines to review because the consolidation replaced their group's quantity."""
+    return replaced_quantity_lines(read_table(spark, tables_dir, "order_lines"))
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -243,6 +297,31 @@ UNION ALL SELECT DISH, ORDERID, STOREID, PRICE, TOTALAMOUNT, QUANTITY, feature_s
 """
 )
 
+ORDER_MERGE_INFLATION_SQL = """
+WITH g AS (
+  SELECT ORDERID, STOREID, PRICE, count(*) AS lines,
+         CASE WHEN bool_or(DISH = 'Pizza') THEN 'Pizza' WHEN bool_or(DISH = 'Dosa') THEN 'Dosa' ELSE 'Biryani' END
+           AS DISH,
+         coalesce(list_sort(list(DISTINCT JUSTANOTHERFEATURE) FILTER (WHERE JUSTANOTHERFEATURE > 1)), []) AS features,
+         sum(CAST(TOTALAMOUNT AS DECIMAL(20,6))) AS total
+  FROM order_lines WHERE DISH IN ('Biryani', 'Pizza', 'Dosa') GROUP BY ORDERID, STOREID, PRICE
+)
+SELECT ORDERID, STOREID, PRICE, DISH, lines, features, CAST(total AS DOUBLE) AS amount,
+       CAST(total * greatest(len(features), 1) AS DOUBLE) AS written_amount
+FROM g WHERE lines > 1
+"""
+
+REPLACED_QUANTITY_LINES_SQL = """
+WITH l AS (
+  SELECT *, count(*) OVER w AS n, sum(CAST(QUANTITY AS DECIMAL(20,6))) OVER w AS qty,
+         sum(CAST(TOTALAMOUNT AS DECIMAL(20,6))) OVER w AS amt
+  FROM order_lines WHERE DISH IN ('Biryani', 'Pizza', 'Dosa')
+  WINDOW w AS (PARTITION BY ORDERID, STOREID, PRICE)
+)
+SELECT * EXCLUDE (n, qty, amt), CAST(CASE WHEN amt > 0 THEN 10 ELSE -20 END AS DOUBLE) AS new_quantity
+FROM l WHERE n > 1 AND qty = 0 AND amt <> 0
+"""
+
 ORDER_DISH_FLAGS_SQL = """
 SELECT ORDERID, STOREID, coalesce(bool_or(DISH IN ('Pizza', 'Dosa', 'Biryani')), false) AS has_listed,
        coalesce(bool_or(DISH IN ('Pizza', 'Dosa')), false) AS has_pizza_dosa,

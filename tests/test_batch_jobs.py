@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowsmith.plans import claims, orders, records, sales, text
+from rowsmith.plans import claims, lake, orders, records, sales, text
 from tests.compare import assert_same, data_dir
 
 CASES = [
@@ -9,6 +9,8 @@ CASES = [
     (orders.consolidate_order_lines_summed_job, orders.CONSOLIDATE_ORDER_LINES_SUMMED_SQL),
     (orders.dish_sets_per_order_job, orders.DISH_SETS_PER_ORDER_SQL),
     (orders.store_dish_revenue_job, orders.STORE_DISH_REVENUE_SQL),
+    (orders.order_merge_inflation_job, orders.ORDER_MERGE_INFLATION_SQL),
+    (orders.replaced_quantity_lines_job, orders.REPLACED_QUANTITY_LINES_SQL),
     (sales.daily_product_revenue_job, sales.DAILY_PRODUCT_REVENUE_SQL),
     (sales.daily_top_products_job, sales.DAILY_TOP_PRODUCTS_SQL),
     (sales.daily_product_rank_all_job, sales.DAILY_PRODUCT_RANK_ALL_SQL),
@@ -32,6 +34,7 @@ CASES = [
     (claims.claim_lag_days_job, claims.CLAIM_LAG_DAYS_SQL),
     (claims.claim_diagnosis_codes_job, claims.CLAIM_DIAGNOSIS_CODES_SQL),
     (claims.provider_claim_totals_job, claims.PROVIDER_CLAIM_TOTALS_SQL),
+    (lake.claims_validity_history_job, claims.CLAIMS_VALIDITY_HISTORY_SQL),
     (claims.claim_status_durations_job, claims.CLAIM_STATUS_DURATIONS_SQL),
 ]
 

@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rowsmith.plans import claims, invoices, lake
+from rowsmith.sources.tables import SCHEMAS
 from tests.compare import assert_same
 
 
@@ -102,3 +103,20 @@ def test_table_copy_takes_over_changed_columns(spark, scratch):
     assert out.dtypes == [("id", "string"), ("added", "double")]
     assert sorted(map(tuple, out.collect())) == [("0", 1.5), ("1", 1.5)]
     spark.sql("DROP TABLE changed_copy")
+
+
+def test_claim_history_takes_late_and_repeated_versions(spark, scratch):
+    path = scratch + "/history"
+    versions = spark.range(6).selectExpr(
+        "id % 2 claim_id", "timestamp_seconds(86400 * (id div 2)) updated_at", "string(id) status"
+    )
+    empty = spark.createDataFrame([], SCHEMAS["claims"])
+    versions = empty.unionByName(versions, allowMissingColumns=True)
+    for ids in (("0", "1", "4"), ("2", "3"), ("0", "5"), ("2", "3")):
+        lake.merge_claim_history(spark, path, versions.where(F.col("status").isin(*ids)))
+    got = lake.read_claim_history(spark, path)
+    assert _bag(got) == _bag(claims.with_validity(versions))
+    days = got.selectExpr("status", "unix_seconds(valid_from) / 86400", "unix_seconds(valid_to) / 86400", "is_current")
+    assert {tuple(r) for r in days.collect()} == {
+        ("0", 0, 1, False), ("1", 0, 1, False), ("2", 1, 2, False), ("3", 1, 2, False), ("4", 2, None, True), ("5", 2, None, True)
+    }
