@@ -164,6 +164,31 @@ def latest_wins(keys: Sequence[str], version: str) -> Callable[[DataFrame, DataF
     return merge
 
 
+def table_differences(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """One row per key on which a table and its copy disagree, with what is wrong.
+
+    ``difference`` is ``missing`` or ``surplus`` if the copy lacks the key or has it
+    alone, else ``changed``, with the differing columns in the order of ``source``.
+    Null equals null.  Both tables must hold each key once.
+    """
+    sides = [df.select(key, F.struct(*source.columns).alias(name)) for df, name in ((source, "_a"), (copy, "_b"))]
+    missing, surplus = F.col("_b").isNull(), F.col("_a").isNull()
+    differing = [
+        F.when(~F.col(f"_a.`{c}`").eqNullSafe(F.col(f"_b.`{c}`")), F.lit(c)) for c in source.columns
+    ]
+    changed = F.when(missing | surplus, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    return (
+        sides[0]
+        .join(sides[1], key, "full")
+        .select(
+            key,
+            F.when(missing, "missing").when(surplus, "surplus").otherwise("changed").alias("difference"),
+            changed.alias("changed_columns"),
+        )
+        .where("difference <> 'changed' or size(changed_columns) > 0")
+    )
+
+
 def replace_table(
     df: DataFrame,
     name: str,

@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rowsmith.operators.tables import table_differences
 from rowsmith.plans import claims, invoices, lake
 from rowsmith.sources.tables import SCHEMAS
 from tests.compare import assert_same
@@ -120,3 +121,13 @@ def test_claim_history_takes_late_and_repeated_versions(spark, scratch):
     assert {tuple(r) for r in days.collect()} == {
         ("0", 0, 1, False), ("1", 0, 1, False), ("2", 1, 2, False), ("3", 1, 2, False), ("4", 2, None, True), ("5", 2, None, True)
     }
+
+
+def test_table_differences(spark):
+    schema = "id int, a string, p struct<x: int>"
+    source = spark.createDataFrame([(1, "a", (1,)), (2, None, None), (3, "c", None), (4, "d", (1,))], schema)
+    copy = spark.createDataFrame([(1, "a", (1,)), (2, None, (None,)), (4, "D", (2,)), (5, None, None)], schema)
+    got = {tuple(r)[:2]: r.changed_columns for r in table_differences(source, copy, "id").collect()}
+    assert got == {(2, "changed"): ["p"], (3, "missing"): [], (4, "changed"): ["a", "p"], (5, "surplus"): []}
+    swapped = {tuple(r)[:2]: r.changed_columns for r in table_differences(copy, source, "id").collect()}
+    assert swapped == {(2, "changed"): ["p"], (3, "surplus"): [], (4, "changed"): ["a", "p"], (5, "missing"): []}
