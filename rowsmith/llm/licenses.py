@@ -2,7 +2,7 @@
 
 ``license_rules.txt`` lists the hand-written signatures; every licence label
 also gives one for its machine-readable tag.  Texts are normalised to lower-case
-words.  A document that holds none of a few word stems is done after one quick
+words.  A text whose words hold none of a few stems is done after one quick
 test.  For the others only those rules are tried whose keyword occurs.  Where
 several rules match at one word the first in order wins, and a match that lies
 within another of the same or a higher priority is dropped: a lesser general
@@ -23,11 +23,10 @@ from rowsmith.llm.corpus import read_documents, text_or_empty
 
 # Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Every signature holds one of these.
+# Every signature holds one of these, as words with one blank between them.
 STEMS = (
-    "licen", "gpl", "spdx", "creative", "cc0", "cc by", "cc-by", "bsd", "public domain", "mozilla", "permission",
-    "redistribution", "endorse", "openrail", "as is", "used for good", "commons", "proprietary", "apache",
-    "opensource", "gnu.org", "gnu org", "open rail", "all rights reserved",
+    "licen", "gpl", "creative", "cc0", "cc by", "bsd", "public domain", "mozilla org", "permission",
+    "redistribution", "endorse", "openrail", "open rail", "as is", "used for good", "proprietary", "attribution", "mulan",
 )
 # All ASCII characters but letters and digits, one by one: the regex engine looks those up, but walks through ranges.
 GAP = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
@@ -83,17 +82,17 @@ STEP = """
 (s, m) -> transform(array(named_struct(
     'from', s.at + length(m.before) + 1,
     'to', s.at + length(m.before) + 1 + length(m.hit),
-    'rule', filter(gated, r -> contains(concat(' ', m.hit, ' '), r.keyword)
-                               and regexp_like(m.hit, concat('^(?:', r.pattern, ')$')))[0])),
+    'rule', get(filter(gated, r -> contains(concat(' ', m.hit, ' '), r.keyword)
+                                   and regexp_like(m.hit, concat('^(?:', r.pattern, ')$'))), 0))),
   d -> named_struct(
     'at', d.from,
     'e0', if(d.rule.tier <= 0, greatest(s.e0, d.to), s.e0),
     'e1', if(d.rule.tier <= 1, greatest(s.e1, d.to), s.e1),
     'e2', if(d.rule.tier <= 2, greatest(s.e2, d.to), s.e2),
-    'e3', greatest(s.e3, d.to),
-    'labels', if(d.to <= element_at(array(s.e0, s.e1, s.e2, s.e3), d.rule.tier + 1), s.labels,
+    'e3', if(d.rule is null, s.e3, greatest(s.e3, d.to)),
+    'labels', if(d.rule is null or d.to <= element_at(array(s.e0, s.e1, s.e2, s.e3), d.rule.tier + 1), s.labels,
                  array_union(s.labels, array(d.rule.label))),
-    'best', if(d.to <= element_at(array(s.e0, s.e1, s.e2, s.e3), d.rule.tier + 1), s.best,
+    'best', if(d.rule is null or d.to <= element_at(array(s.e0, s.e1, s.e2, s.e3), d.rule.tier + 1), s.best,
                least(s.best, d.rule.tier))))[0]
 """
 
@@ -105,18 +104,17 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows and null ids are kept, and other columns are ignored.
     """
     text = text_or_empty(F.col(text_col))
-    lower = F.lower(text)
     likely = F.lit(False)
     for stem in STEMS:
-        likely = likely | F.contains(lower, F.lit(stem))
+        likely = likely | F.contains("all_words", F.lit(stem))
     phrase = "(?:" + "|".join(PHRASES) + ")"
-    marked = F.when(likely, normalised(text))
     found = (
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-            marked.alias("words"),
+            normalised(text).alias("all_words"),
         )
+        .withColumn("words", F.when(likely, F.col("all_words")))
         .withColumn("gated", F.expr(f"if(words is null, null, filter({_rules_sql()}, r -> contains(words, r.keyword)))"))
         .withColumn("scan", F.expr(f"if(size(gated) > 0, {SCAN}, null)"))
         .withColumn(

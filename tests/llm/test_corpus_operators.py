@@ -98,6 +98,44 @@ def test_license_rules_and_overlaps(spark):
     assert (got[7].n_words, got[7].labels) == (0, [])
 
 
+def spellings(parsed):
+    """All texts that a parsed pattern matches, with only some characters of each class."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                new = [chr(value)]
+            case "IN":
+                new = [chr(v) if str(k) == "LITERAL" else chr(v[0]) if str(k) == "RANGE" else "w" for k, v in value]
+            case "SUBPATTERN":
+                new = spellings(value[3])
+            case "BRANCH":
+                new = [x for branch in value[1] for x in spellings(branch)]
+            case "MAX_REPEAT":
+                new = [""] * (value[0] == 0) + spellings(value[2])
+        found = [a + b for a in found for b in new]
+    return found
+
+
+def test_license_filters_drop_no_match():
+    for _, _, keyword, pattern in licenses.load_rules():
+        for text in spellings(re._parser.parse(pattern)):
+            assert keyword in f" {text} " and any(stem in text for stem in licenses.STEMS), (keyword, text)
+
+
+def labels_of(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.labels for r in licenses.detect_licenses(df).orderBy("doc_id").collect()]
+
+
+def test_license_names_across_punctuation_and_in_several_spellings(spark):
+    # Made-up texts that name licences.
+    assert labels_of(spark, [
+        "(CC) BY-SA 4.0", "placed in the public\ndomain", "libpng, under the PNG Reference Library License",
+        "OpenRAIL is one, the Open RAIL M license another",
+    ]) == [["cc-by-sa"], ["public-domain"], ["libpng"], ["openrail"]]
+
+
 def test_license_words_equal_brute_force(docs, none):
     for r in licenses.detect_licenses(docs).collect():
         text = dict((i, t) for i, t, _ in ROWS)[r.doc_id] or ""
