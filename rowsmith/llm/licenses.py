@@ -25,9 +25,20 @@ from rowsmith.llm.corpus import read_documents, text_or_empty
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Every signature holds one of these, as words with one blank between them.
 STEMS = (
-    "licen", "gpl", "creative", "cc0", "cc by", "bsd", "public domain", "mozilla org", "permission",
-    "redistribution", "endorse", "openrail", "open rail", "as is", "used for good", "proprietary", "attribution", "mulan",
+    "licen", "gpl", "creative", "cc0", "cc by", "bsd", "public domain", "mozilla org", "permission", "redistribution",
+    "endorse", "openrail", "open rail", "as is", "used for good", "proprietary", "attribution", "mulan", "apache",
+    "ed under ", "available under ", "software", "opensource org", "gnu org", "eclipse org", "sil org", "x consortium",
+    "do what the", "altered source", "neighboring rights", "redistribute the material", "retain this notice",
+    "openssl project", "gemma terms", "unauthorized copying", "rights reserved", "alle rechte", "tous droits",
+    "derechos reservados", " mpl", " epl", " edl", " cpl", " eupl", " cddl", " busl", " sspl", " elv2", " wtfpl", " gfdl",
+    " odbl", " odc by", " cdla", " afl", " osl", " upl", " ms pl", " ms rl", " ofl", " apsl", " lppl", " cecill", " ecl",
+    " qpl", " blueoak",
 )
+# What stands for a phrase in the rules: the words of a grant, and the name of a manifest's field.
+SHORTHANDS = {
+    "<under>": "(licensed|released|distributed|available|published) under (the )?(terms of the )?",
+    "<field>": "licen[cs]e( expression| id| name| type)? ",
+}
 # All ASCII characters but letters and digits, one by one: the regex engine looks those up, but walks through ranges.
 GAP = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
 WORD = f"[^{GAP}]+"
@@ -37,6 +48,8 @@ CONFIDENCE = (1.0, 0.95, 0.8, 0.6)  # by tier
 def load_rules() -> list[tuple[int, str, str, str]]:
     """(tier, label, keyword, pattern), highest priority first."""
     text = resources.files("rowsmith.llm").joinpath("license_rules.txt").read_text(encoding="utf-8")
+    for short, phrase in SHORTHANDS.items():
+        text = text.replace(short, phrase)
     written = [
         (int(tier), label, keyword, pattern)
         for tier, label, keyword, pattern in (

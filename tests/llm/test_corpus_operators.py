@@ -120,7 +120,7 @@ def spellings(parsed):
 def test_license_filters_drop_no_match():
     for _, _, keyword, pattern in licenses.load_rules():
         for text in spellings(re._parser.parse(pattern)):
-            assert keyword in f" {text} " and any(stem in text for stem in licenses.STEMS), (keyword, text)
+            assert keyword in f" {text} " and any(stem in f" {text} " for stem in licenses.STEMS), (keyword, text)
 
 
 def labels_of(spark, texts):
@@ -136,6 +136,41 @@ def test_license_names_across_punctuation_and_in_several_spellings(spark):
     ]) == [["cc-by-sa"], ["public-domain"], ["libpng"], ["openrail"]]
 
 
+# Made-up texts for each family of signatures, with the labels expected.
+FAMILIES = {
+    "notices": {
+        "Licensed under Apache 2.0": ["apache-2.0"], "released under the MIT.": ["mit"], "Available under BSD.": ["bsd"],
+        "The Apache 2.4 web server runs under Linux": [], "der Text mit Bild, released under pressure": [],
+    },
+    "short names": {
+        "MPL 2.0": ["mpl-2.0"], "EPL-2.0": ["epl-2.0"], "EUPL v1.2": ["eupl-1.2"], "GFDL 1.3": ["gfdl-1.3"], "CDDL-1.0": ["cddl-1.0"],
+        "a simple 2.0 example": [], "people 1.0": [],
+    },
+    "manifest fields": {
+        "license: MIT": ["mit"], '"license": "ISC"': ["isc"], "license = 'BSD-3-Clause'": ["bsd-3-clause"], "License-Expression: Apache-2.0": ["apache-2.0"],
+        "license: see file": [], "driving licence missing": [],
+    },
+    "addresses": {
+        "https://opensource.org/license/mit": ["mit"], "https://www.eclipse.org/legal/epl-v10.html": ["epl-1.0"],
+        "https://opensource.org/about": [], "https://www.eclipse.org/downloads": [],
+    },
+    "sentences": {
+        "The origin of this software must not be misrepresented;": ["zlib"],
+        "Redistributions of source code must retain the above copyright\n * notice, this list of conditions and the following disclaimer.": ["bsd"],
+        "The origin of this river is unknown": [], "the above copyright notice": [],
+    },
+    "reserved rights": {
+        "All rights reserved.": ["all-rights-reserved"], "Alle Rechte vorbehalten": ["all-rights-reserved"],
+        "Proprietary and confidential.": ["proprietary"], "all seats reserved": [], "a proprietary format": [],
+    },
+}
+
+
+@pytest.mark.parametrize("family", FAMILIES)
+def test_license_families(spark, family):
+    assert dict(zip(FAMILIES[family], labels_of(spark, FAMILIES[family]))) == FAMILIES[family]
+
+
 def test_license_words_equal_brute_force(docs, none):
     for r in licenses.detect_licenses(docs).collect():
         text = dict((i, t) for i, t, _ in ROWS)[r.doc_id] or ""
