@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.llm.corpus import read_documents
 from rowsmith.llm.jaccard import keep_one_of_each
-from rowsmith.llm.language import keep_known_languages, train_prototypes
+from rowsmith.llm.language import keep_known_languages, learn_spreads, train_prototypes
 from rowsmith.llm.packing import VOCABULARY, pack_documents
 from rowsmith.llm.quality import keep_good
 from rowsmith.session import materialize
@@ -25,7 +25,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with."""
-    return keep_known_languages(docs, train_prototypes(docs))
+    prototypes = train_prototypes(docs)
+    return keep_known_languages(docs, prototypes, learn_spreads(docs, prototypes))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

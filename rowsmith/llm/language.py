@@ -27,6 +27,7 @@ DIMENSIONS = 1024
 CODES = 64  # code 0: not a letter; 1 to 26: a to z; the rest: other letters, by code point
 GROUP_ROWS = 128
 UNDETERMINED = "und"
+LEAST_SHARE = 0.5  # of the cosine typical of a language's own texts
 SEED = 20240
 
 
@@ -120,7 +121,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text."""
-        profile = profiles(texts)
+        profile, _ = profiles(texts)
         known = profile.any(axis=1) & bool(self.names)
         if not self.names:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -129,8 +130,14 @@ class LanguageModel:
         return langs, np.where(known, np.clip(cosine.max(1), 0, 1), 0).astype(float)
 
 
-def profiles(texts: list[str | None]) -> np.ndarray:
-    """The texts' profiles: their counts of runs times the runs' vectors."""
+    def compare(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The cosine of each text with each language, and how many runs each text has."""
+        profile, sizes = profiles(texts)
+        return self.freed(profile) @ self.own.T, sizes
+
+
+def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' profiles, which are their counts of runs times the runs' vectors, and their numbers of runs."""
     found = [np.unique(letter_runs(t or ""), return_counts=True) for t in texts]
     runs, column = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
     out, start = np.zeros((len(texts), DIMENSIONS), np.float32), 0
@@ -140,7 +147,7 @@ def profiles(texts: list[str | None]) -> np.ndarray:
         start += len(r)
     for part in range(0, len(runs), 4096):
         out += counts[:, part : part + 4096] @ run_vectors(runs[part : part + 4096])
-    return out
+    return out, np.array([n.sum() for _, n in found])
 
 
 def predict_language(
@@ -165,20 +172,59 @@ def predict_language(
     )
 
 
-def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """Only the rows whose text resembles a learned language, with all their columns as they are.
+def learn_spreads(
+    docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang"
+) -> dict[str, float]:
+    """How widely each language's labelled texts scatter around its prototype, measured in letter runs.
+
+    A text of n runs has a typical cosine of 1 / sqrt(1 + spread / n) with its own
+    language: the fewer runs, the more their choice matters.  The spread is the
+    median over all labelled texts, so a few wrong labels don't move it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(prototypes)
+        place = {name: k for k, name in enumerate(model.names)}
+        for batch in batches:
+            for at in range(0, batch.num_rows, GROUP_ROWS):
+                part = batch.slice(at, GROUP_ROWS)
+                langs = part.column(1).to_pylist()
+                cosine, sizes = model.compare(part.column(0).to_pylist())
+                own = cosine[np.arange(len(langs)), [place[x] for x in langs]].clip(1e-3, 1).astype(float)
+                yield pa.RecordBatch.from_pydict({"lang": langs, "spread": sizes * (own**-2 - 1)})
+
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = (
+        labelled.where(F.col("lang").isin(list(prototypes)))
+        .mapInArrow(run, "lang string, spread double")
+        .where("spread > 0")
+        .groupBy("lang")
+        .agg(F.percentile_approx("spread", 0.5).alias("spread"))
+        .collect()
+    )
+    return {row["lang"]: row["spread"] for row in rows}
+
+
+def keep_known_languages(
+    docs: DataFrame, prototypes: dict[str, np.ndarray], spreads: dict[str, float], text_col: str = "text"
+) -> DataFrame:
+    """Only the rows whose text is in a learned language, with all their columns as they are.
 
-    Unrelated random vectors have a cosine of about one over the root of
-    their length, so a text must reach at least that.
+    A text must reach ``LEAST_SHARE`` of the cosine that is typical of texts of
+    its length in the language (see ``learn_spreads``).  Texts in other languages
+    share letter runs with a learned one, but stay well below that.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(prototypes)
+        spread = np.array([spreads.get(name, 0.0) for name in model.names])
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP_ROWS):
                 part = batch.slice(at, GROUP_ROWS)
-                _, score = model.predict(part.column(text_col).to_pylist())
-                yield part.filter(pa.array(score >= DIMENSIONS**-0.5))
+                cosine, sizes = model.compare(part.column(text_col).to_pylist())
+                typical = 1 / np.sqrt(1 + spread / np.maximum(sizes, 1)[:, None])
+                kept = (cosine >= LEAST_SHARE * typical).any(axis=1) & (sizes > 0)
+                yield part.filter(pa.array(kept))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -192,6 +192,28 @@ def test_language_of_held_out_texts(spark, docs, none):
     assert {r.lang_pred for r in language.predict_language(docs, {}).collect()} == {"und"}
 
 
+def test_only_learned_languages_are_kept(spark):
+    # Made-up texts from common words: two languages are learned, a third isn't, and one text has random letters.
+    words = {
+        "en": "the and with this that from which there have been over", "de": "der und mit dies das von welche dort haben über",
+        "fi": "ja on ei että se oli hän mutta kuin niin myös sitten vain kun joka ovat",
+    }
+    rows = [(i, prose(i, 80, words[lang]), lang) for i in range(40) for lang in ("en", "de")]
+    rng = random.Random(8)
+    other = [
+        *((1, prose(i, 12, words[lang])) for i in range(100, 140) for lang in ("en", "de")),
+        *((2, prose(i, 80, words["fi"])) for i in range(40)),
+        *((3, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(500))) for _ in range(40)),
+        (4, None), (4, "12 + 34"),
+    ]
+    learned = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    prototypes = language.train_prototypes(learned)
+    spreads = language.learn_spreads(learned, prototypes)
+    df = spark.createDataFrame(other, "kind int, text string")
+    kept = [r.kind for r in language.keep_known_languages(df, prototypes, spreads).collect()]
+    assert kept == [1] * 80
+
+
 def test_winnowing_equals_brute_force(docs, none):
     got = {r.doc_id: r.marks for r in fingerprints.fingerprints(docs).collect()}
     assert [m.hash for m in got[1]] == [m.hash for m in got[2]] and got[5] == got[6] == got[7] == []
