@@ -2,8 +2,8 @@
 
 A text that repeats itself compresses far better than prose, and noise such as
 encoded data hardly compresses at all.  The ratio of raw to compressed size is
-taken over the whole text and over fixed chunks, because a long text can hide a
-repetitive or a random stretch.  Short texts compress less than long ones, so the
+taken over the whole text and over chunks, the last of which may be shorter, because
+a long text can hide a repetitive or a random stretch.  Short texts compress less than long ones, so the
 accepted band depends on the length of what is compressed.
 
 Two plain rules come first: too few words, and too many words inside repeated
@@ -30,7 +30,7 @@ BANDS = (
     (float("inf"), 1.50, 6.0),
 )
 CHUNK_BYTES = 4096
-# A document goes when more than this share of its chunks lies outside the band.
+# A document goes when chunks with more than this share of its bytes lie outside their bands.
 MAX_BAD_CHUNKS = 0.3
 LEVEL = 3
 MIN_WORDS = 50
@@ -49,14 +49,13 @@ def in_band(n_bytes: int, ratio: float) -> bool:
 
 
 def compression(raw: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of chunks outside their band, and whether the text passes."""
+    """Ratio of the whole text, share of its bytes in chunks outside their band, and whether the text passes."""
     if not raw:
         return 0.0, 0.0, False
     ratio = len(raw) / len(packer.compress(raw))
     chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)] if len(raw) > CHUNK_BYTES else []
-    chunks = [c for c in chunks if len(c) == CHUNK_BYTES]
-    bad = sum(not in_band(CHUNK_BYTES, CHUNK_BYTES / len(packer.compress(c))) for c in chunks)
-    share = bad / len(chunks) if chunks else 0.0
+    bad = sum(len(c) for c in chunks if not in_band(len(c), len(c) / len(packer.compress(c))))
+    share = bad / len(raw)
     return ratio, share, in_band(len(raw), ratio) and share <= MAX_BAD_CHUNKS
 
 

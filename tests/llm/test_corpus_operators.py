@@ -274,6 +274,19 @@ def test_quality_counts_and_bands(spark, docs, none):
     assert quality.quality_verdicts(docs).count() == len(ROWS) and quality.keep_good(none).count() == 0
 
 
+def test_quality_judges_the_last_chunk():
+    # Made-up prose, followed by made-up encoded data in a chunk that isn't full.
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeioustrnlmd") for _ in range(rng.randint(2, 9))) for _ in range(400)]
+    plain = " ".join(rng.choice(words) for _ in range(3000))
+    noise = " ".join(base64.b64encode(hashlib.sha256(str(i).encode()).digest()).decode() for i in range(200))
+    packer = quality.zstandard.ZstdCompressor(level=quality.LEVEL)
+    kept = quality.KEPT
+    assert quality.judge(plain[:8100], packer)[kept] and quality.judge(plain[:4100], packer)[kept]
+    ratio, bad, passes = quality.compression((plain[:4096] + noise[:3900]).encode(), packer)
+    assert quality.in_band(7996, ratio) and bad == 3900 / 7996 and not passes
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(3)
     for n in range(40):
