@@ -1,7 +1,7 @@
 """Document fingerprints by winnowing.
 
-A text is cut into units, which are words, or stretches of eight characters of
-longer ones.  Every run of four units is hashed, and from every four consecutive
+A text is read as units, which are words; a word of more than eight characters has a
+unit of eight at each of its places, so where a long stretch begins doesn't matter.  Every run of four units is hashed, and from every four consecutive
 hashes the smallest is kept, the rightmost one among equals.  Two texts that share
 seven units in a row always share a mark, wherever the passage stands.
 
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.corpus import read_documents, text_or_empty
 
-UNIT = r"[^ \t\n\x0B\f\r]{1,8}"
+CHAR = r"[^ \t\n\x0B\f\r]"
+# Group 1 is the unit.  A short word is consumed whole, a long one character by character.
+UNIT = f"(?=({CHAR}{{1,8}}))(?:(?<!{CHAR}){CHAR}{{1,8}}+(?!{CHAR})|{CHAR}(?={CHAR}{{7}}))"
 CELL_ROWS = 256
 
 
@@ -39,7 +41,7 @@ def with_marks(df: DataFrame, text_col: str, into: str) -> DataFrame:
         return F.shiftleft(hashed.bitwiseAND(F.lit(0x7FFFFFFF)), 32).bitwiseOR(F.lit(0xFFFFFFFF) - place)
 
     return (
-        df.withColumn("_a", F.transform(F.regexp_extract_all(text_col, F.lit(UNIT), F.lit(0)), lambda u: F.xxhash64(u)))
+        df.withColumn("_a", F.transform(F.regexp_extract_all(text_col, F.lit(UNIT), F.lit(1)), lambda u: F.xxhash64(u)))
         .withColumn("_b", F.zip_with("_a", shifted("_a", 1), lambda x, y: F.xxhash64(x, y)))
         .withColumn("_a", F.zip_with("_b", shifted("_b", 2), lambda x, y: F.xxhash64(x, y)))
         .withColumn("_b", F.transform(first("_a"), numbered))

@@ -226,6 +226,17 @@ def test_winnowing_equals_brute_force(docs, none):
     assert len(shared) > 0.8 * len({m.hash for m in got[1]})
 
 
+def test_passages_in_long_stretches_share_marks_at_any_offset(spark):
+    # Made-up text without blanks: one passage after beginnings of different lengths.
+    rng = random.Random(4)
+    signs = [chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(80)]
+    rows = [(k, "".join(signs[60 : 60 + k] + signs[:40])) for k in range(9)] + [(9, "short words and extraordinary")]
+    got = {r.doc_id: {m.hash for m in r.marks} for r in fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(len(got[0] & got[k]) >= 8 for k in range(9))
+    units = [m[1] for m in re.finditer(fingerprints.UNIT, rows[9][1])]
+    assert units == ["short", "words", "and", "extraord", "xtraordi", "traordin", "raordina", "aordinar", "ordinary"]
+
+
 def test_edited_copies_follow_the_next_document(spark, docs, none):
     assert fingerprints.edited_likeness(none).count() == 0
     rows = [(i * i, f"{i} " + prose(i, 5 + i)) for i in range(40)]
