@@ -6,7 +6,7 @@ step, each from the bytes before it (two, three and five of them), which are has
 to a slot that holds how often either answer followed in the training texts.
 Their guesses are added up with weights on the logistic scale.  A gate picks the set
 of weights by whether the longest context was seen in training, and the
-weights adapt to each text as it is read, block by block.  The sum of the steps'
+weights adapt to each text as it is read, every few bytes.  The sum of the steps'
 log-probabilities is the text's total, in bits or powers of ten.
 
 Training counts cover all training texts.  The number of slots grows with the
@@ -37,7 +37,7 @@ SLOT_BYTES = 2048  # corpus bytes for each slot of a predictor
 MIN_BITS, MAX_BITS = 18, 22
 PART = 1 << 15  # counts that are summed up and sent together
 COMMON = 200_000  # a word is common if it makes up more than one in so many; so there are fewer of them
-ADD, STEP_BYTES, SIDE_BY_SIDE = 0.4, 512, 128
+ADD, STEP_BYTES, SIDE_BY_SIDE = 0.4, 16, 4096
 COUNT_BYTES, SCORE_BYTES = 60_000, 4_000_000  # texts handled at once
 RATE, START = 0.01, (0.3, 0.4, 0.5)
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -181,7 +181,7 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
 def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) -> np.ndarray:
     """The log10 probability of each text.
 
-    Texts are read side by side, a block of each at a time, the longest first; where
+    Texts are read side by side, a few bytes of each at a time, the longest first; where
     one ends the next begins.  Every text has weights of its own, so its score
     doesn't depend on its neighbours.
     """

@@ -317,6 +317,15 @@ def test_lm_prefers_the_kind_of_text_it_has_learned(spark, docs, none):
     assert {r.n_known for r in mixing_lm.score_texts(docs, "true").collect()} == {0}
 
 
+def test_lm_weights_adapt_within_short_texts(spark, monkeypatch):
+    # The text is one of those learned, so trusting the predictors more makes it likelier.
+    text = [prose(99, 40)]
+    tree, guesses = mixing_lm.train(spark.createDataFrame([(text[0],)] * 20, "text string"))
+    adapted = mixing_lm.text_log10(text, tree, guesses)
+    monkeypatch.setattr(mixing_lm, "RATE", 0)
+    assert adapted[0] > mixing_lm.text_log10(text, tree, guesses)[0]
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, none):
     rng = random.Random(8)
     rows = [(i, t) for i, (_, t, _) in enumerate(ROWS)]
