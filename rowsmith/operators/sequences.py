@@ -11,6 +11,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.ranking import top_n_per_group
+from rowsmith.operators.running import add_running
+from rowsmith.session import materialize
 
 
 def best_adjacent_triplet(
@@ -123,6 +125,43 @@ def top_k_sum(df: DataFrame, keys: Sequence[str], value: str, k: int = 3) -> Dat
     )
 
 
+RUN_BLOCK = 1000  # places per join key when the rows of the longest runs are looked up
+
+
+def longest_distinct_rows(df: DataFrame, key: str, chunk: str, within: Sequence[Column], value: str) -> DataFrame:
+    """Per key, the longest run of consecutive rows in which no ``value`` occurs twice; the earliest of equal ones.
+
+    Rows are ordered by ``chunk``, then ``within``, which together must tell a key's rows apart.  No column may be
+    null.  Returns ``key, start`` (from 1), ``length`` and ``items``, the run's values in order.
+
+    Each row is linked to its value's previous place.  A run that ends at a row begins after the latest such place
+    among the rows up to it.  Both are running maxima, carried from chunk to chunk, so that a key with a large share of
+    all rows is spread over tasks.
+    """
+    placed = add_running(df.select(key, chunk, *within, value), [key], chunk, within, {"_place": ("sum", F.lit(1))})
+    placed = materialize(placed.select(key, chunk, F.col(value).alias("_value"), "_place"), "placed-rows")
+    order = [F.col("_place")]
+    latest = {"_earlier": ("max", F.col("_place"))}
+    linked = materialize(add_running(placed, [key, "_value"], chunk, order, latest, before=True), "linked-rows")
+    ends = add_running(linked, [key], chunk, order, {"_before": ("max", F.coalesce("_earlier", F.lit(0)))})
+    length = F.col("_place") - F.col("_before")
+    best = ends.groupBy(key).agg(F.max(F.struct(length.alias("length"), (-F.col("_before")).alias("before"))).alias("_b"))
+    best = best.select(key, (1 - F.col("_b.before")).alias("start"), "_b.length")
+
+    def block(place: Column) -> Column:
+        return F.floor(place / RUN_BLOCK)
+
+    end = F.col("start") + F.col("length") - 1
+    blocks = best.withColumn("_block", F.explode(F.sequence(block(F.col("start")), block(end))))
+    rows = placed.withColumn("_block", block(F.col("_place"))).join(blocks, [key, "_block"])
+    items = F.array_sort(F.collect_list(F.struct("_place", "_value")))
+    return (
+        rows.where(F.col("_place").between(F.col("start"), end))
+        .groupBy(key, "start", "length")
+        .agg(F.transform(items, lambda x: x["_value"]).alias("items"))
+    )
+
+
 RUN_SCHEMA = StructType(
     [
         StructField("start", IntegerType()),
