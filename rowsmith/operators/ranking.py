@@ -20,16 +20,21 @@ multiplicities:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.functions.scoring import DEFAULT_CUTS, score_from_better_count
+from rowsmith.operators.running import add_running
 from rowsmith.session import materialize
 
 # Distinct values handled by one range task when computing running sums.
 ROWS_PER_RANGE = 1_000_000
+# Ranges into which score_in_groups cuts each group's distinct values, and the type in which it compares them.
+VALUE_RANGES = 64
+RANKED = "decimal(38,6)"
 
 
 def _ordered(col: Column, descending: bool) -> Column:
@@ -121,6 +126,67 @@ def add_better_count(df: DataFrame, value: str, out: str, *, descending: bool =
     return add_better_counts(df, [(value, descending, out)], **kw)
 
 
+def score_in_groups(
+    df: DataFrame,
+    group: str,
+    scores: Mapping[str, tuple[str, bool]],
+    cuts: Sequence[int] = DEFAULT_CUTS,
+    ranges: int = VALUE_RANGES,
+) -> DataFrame:
+    """Add ``{score: (metric, more is better)}``: each metric's exact percentile score among the rows of its group.
+
+    The scores are those of ``score_from_better_count``; nulls rank last.  All groups and metrics are ranked at once,
+    as rows of one table of distinct values, which is cut by (group, metric, value range).  A score holds for a
+    stretch of values, so what goes back to the rows is the last value of each score: one small row per group, and no
+    join on the values, however often one occurs.  ``group`` must not be null, ``df`` should be cheap to read, and
+    ``ranges`` is 2 or more.
+    """
+
+    def worse(metric: str, more_is_better: bool) -> Column:
+        value = F.col(metric).cast(RANKED)
+        return -value if more_is_better else value
+
+    stacked = df.select(
+        F.col(group).alias("_group"),
+        F.inline(F.array(*[F.struct(F.lit(s).alias("_score"), worse(*m).alias("_v")) for s, m in scores.items()])),
+    )
+    counts = stacked.groupBy("_group", "_score", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts, "distinct-values")
+    shares = F.array(*[F.lit(k / ranges) for k in range(1, ranges)])
+    cut_points = counts.groupBy("_score").agg(F.percentile_approx("_v", shares).alias("_cuts"))
+    passed = F.size(F.filter("_cuts", lambda cut: cut < F.col("_v")))
+    ranged = counts.join(F.broadcast(cut_points), "_score").withColumn(  # a row per metric
+        "_range", F.when(F.col("_v").isNull(), ranges).otherwise(passed)
+    )
+    ranked = add_running(
+        ranged.drop("_cuts"), ["_group", "_score"], "_range", [F.col("_v")], {"_better": ("sum", F.col("_n"))}, before=True
+    )
+    rows = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    points = ranked.join(rows, "_group").select(
+        "_group", "_score", "_v", score_from_better_count(F.col("_better"), F.col("_rows"), cuts).alias("_points")
+    )
+    steps = points.groupBy("_group", "_score", "_points").agg(
+        F.max("_v").alias("_last"), F.bool_or(F.col("_v").isNull()).alias("_null")
+    )
+    limits = steps.groupBy("_group").agg(
+        *[
+            F.max(F.when((F.col("_score") == score) & (F.col("_points") == k), F.col("_last"))).alias(f"_{score}_{k}")
+            for score in scores
+            for k in range(1, len(cuts) + 2)
+        ],
+        *[
+            F.max(F.when((F.col("_score") == score) & F.col("_null"), F.col("_points"))).alias(f"_{score}_null")
+            for score in scores
+        ],
+    )
+    found = df.join(limits, F.col(group) == F.col("_group"))
+    added = []
+    for score, metric in scores.items():
+        levels = [F.when(worse(*metric) <= F.col(f"_{score}_{k}"), k) for k in range(len(cuts) + 1, 0, -1)]
+        added.append(F.coalesce(*levels, F.col(f"_{score}_null")).alias(score))
+    return found.select(*[df[c] for c in df.columns], *added)
+
+
 def rank_in_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], out: str = "rnk") -> DataFrame:
     """Number rows 1..n within each group under a total order."""
     w = Window.partitionBy(*keys).orderBy(*order_by)

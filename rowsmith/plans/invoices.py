@@ -10,7 +10,7 @@ invoice), then per customer -- so a customer holding a tenth of all lines
 costs one partial row per map task in each shuffle, and no distinct count
 needs Spark's row-expanding rewrite.  The scoring anchor (the latest date in
 the table) is a one-row scalar subquery, not a driver round trip or a cross
-join.  Percentiles come from ``add_better_count``, which never sorts all
+join.  Percentiles come from ``score_in_groups``, which never sorts all
 customers in one task.
 """
 
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import month_start, parse_invoice_ts
 from rowsmith.functions.money import exact_cents, line_value_cents
-from rowsmith.functions.scoring import DEFAULT_CUTS, score_from_better_count
+from rowsmith.functions.scoring import DEFAULT_CUTS
 from rowsmith.operators.joins import join_null_safe
-from rowsmith.operators.ranking import add_better_counts, top_n_per_group
+from rowsmith.operators.ranking import score_in_groups, top_n_per_group
 from rowsmith.session import fresh_output_dir, materialize
 from rowsmith.sources.csv import read_csv
 from rowsmith.sources.tables import SCHEMAS, read_table, table_path
@@ -38,6 +38,8 @@ INVOICE_COLUMNS = [
     "CustomerID",
     "Country",
 ]
+# Per score column, the metric and whether more of it is better.
+RFM_METRICS = {"R_score": ("Recency", False), "F_score": ("Frequency", True), "M_score": ("money", True)}
 SCORE_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "R_score", "F_score", "M_score", "RFM_score"]
 
 
@@ -137,23 +139,12 @@ def rfm_scores(metrics: DataFrame, cuts=DEFAULT_CUTS, materialized: bool = False
     ``metrics`` has ``CustomerID, Recency, Frequency, money``.  Smaller recency,
     larger frequency and larger money are better; a null metric is worse than
     any value.  The metrics are materialised first (unless ``materialized``
-    says they already are, as ``rfm_metrics`` output is) because each of the
-    three percentile passes reads them.
+    says they already are, as ``rfm_metrics`` output is) because the ranking
+    reads them more than once.
     """
     m = metrics if materialized else materialize(metrics, "customer-metrics")
-    rows = m.count()
-    m = add_better_counts(
-        m, [("Recency", False, "_br"), ("Frequency", True, "_bf"), ("money", True, "_bm")], max_rows=rows
-    )
-    n = F.lit(rows)
-    scored = m.select(
-        "CustomerID",
-        "Recency",
-        "Frequency",
-        F.col("money").cast("double").alias("Monetary"),
-        score_from_better_count(F.col("_br"), n, cuts).alias("R_score"),
-        score_from_better_count(F.col("_bf"), n, cuts).alias("F_score"),
-        score_from_better_count(F.col("_bm"), n, cuts).alias("M_score"),
+    scored = score_in_groups(m.withColumn("_all", F.lit(0)), "_all", RFM_METRICS, cuts).select(
+        "CustomerID", "Recency", "Frequency", F.col("money").cast("double").alias("Monetary"), *RFM_METRICS
     ).withColumn("RFM_score", F.col("R_score") + F.col("F_score") + F.col("M_score"))
     return scored.orderBy(F.col("RFM_score").desc(), F.col("CustomerID").asc_nulls_last())
 
@@ -430,8 +421,8 @@ def customer_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataF
     return cohort_retention(_lines(spark, tables_dir))
 
 
-def rfm_monthly_history(lines: DataFrame) -> DataFrame:
-    """Recency, frequency and spend per customer at the end of every month.
+def monthly_metrics(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and exact spend (``money``) per customer at the end of every month.
 
     One aggregation of the dated lines per (customer, invoice, month) is
     materialised -- far smaller than the lines -- and everything else derives
@@ -469,7 +460,14 @@ def rfm_monthly_history(lines: DataFrame) -> DataFrame:
         "CustomerID",
         F.datediff(as_of, F.max("_last").over(running)).alias("Recency"),
         F.coalesce(F.sum("_new").over(running), F.lit(0)).cast("long").alias("Frequency"),
-        F.sum("_money").over(running).cast("double").alias("Monetary"),
+        F.sum("_money").over(running).alias("money"),
+    )
+
+
+def rfm_monthly_history(lines: DataFrame) -> DataFrame:
+    """``monthly_metrics`` with spend as a double."""
+    return monthly_metrics(lines).select(
+        "as_of", "CustomerID", "Recency", "Frequency", F.col("money").cast("double").alias("Monetary")
     )
 
 
@@ -478,6 +476,26 @@ def rfm_monthly_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm_monthly_history(_lines(spark, tables_dir))
 
 
+def rfm_score_moves(lines: DataFrame) -> DataFrame:
+    """Per month end and pair of total scores, how many customers moved from one to the other since the month before.
+
+    Customers are scored among those of the same month end, all months in one pass.  ``from_score`` is null for
+    customers who are new.
+    """
+    metrics = materialize(monthly_metrics(lines), "monthly-metrics")
+    scored = score_in_groups(metrics, "as_of", RFM_METRICS)
+    total = scored.select("as_of", "CustomerID", (F.col("R_score") + F.col("F_score") + F.col("M_score")).alias("score"))
+    # A customer has a row for every month from the first on.
+    months = Window.partitionBy("CustomerID").orderBy("as_of")
+    moves = total.select("as_of", F.lag("score").over(months).alias("from_score"), F.col("score").alias("to_score"))
+    return moves.groupBy("as_of", "from_score", "to_score").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def rfm_score_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers rose, fell or stayed in total score, month by month."""
+    return rfm_score_moves(_lines(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # The jobs' expected results as DuckDB SQL, used by the tests.
 # --------------------------------------------------------------------------
@@ -645,6 +663,24 @@ GROUP BY as_of, CustomerID
 """
 )
 
+RFM_SCORE_MOVES_SQL = f"""
+WITH history AS ({RFM_MONTHLY_HISTORY_SQL}),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY as_of) AS n,
+         rank() OVER (PARTITION BY as_of ORDER BY Recency ASC NULLS LAST) - 1 AS br,
+         rank() OVER (PARTITION BY as_of ORDER BY Frequency DESC NULLS LAST) - 1 AS bf,
+         rank() OVER (PARTITION BY as_of ORDER BY Monetary DESC NULLS LAST) - 1 AS bm
+  FROM history
+),
+totals AS (
+  SELECT as_of, CustomerID, {_score_sql("br")} + {_score_sql("bf")} + {_score_sql("bm")} AS score FROM ranked
+)
+SELECT t.as_of, p.score AS from_score, t.score AS to_score, count(*) AS customers
+FROM totals t LEFT JOIN totals p
+  ON p.CustomerID IS NOT DISTINCT FROM t.CustomerID AND p.as_of = last_day(t.as_of - INTERVAL 1 MONTH)
+GROUP BY ALL
+"""
+
 INVOICE_COUNTRY_MONTHLY_REVENUE_SQL = (
     "WITH "
     + PARSED_INVOICES_SQL

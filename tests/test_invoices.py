@@ -1,6 +1,11 @@
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from rowsmith.functions.scoring import DEFAULT_CUTS
+from rowsmith.operators.ranking import score_in_groups
 from rowsmith.plans import invoices as inv
 from tests.compare import assert_same
 
@@ -18,6 +23,7 @@ CASES = [
     (inv.customer_monthly_spend_job, inv.CUSTOMER_MONTHLY_SPEND_SQL, False),
     (inv.top_customers_by_country_job, inv.TOP_CUSTOMERS_BY_COUNTRY_SQL, False),
     (inv.rfm_monthly_history_job, inv.RFM_MONTHLY_HISTORY_SQL, False),
+    (inv.rfm_score_moves_job, inv.RFM_SCORE_MOVES_SQL, False),
     (inv.invoice_country_monthly_revenue_job, inv.INVOICE_COUNTRY_MONTHLY_REVENUE_SQL, False),
     (inv.customer_cohort_retention_job, inv.CUSTOMER_COHORT_RETENTION_SQL, False),
 ]
@@ -100,3 +106,31 @@ def test_quarantine_loses_no_line(spark, odd_dir, scratch):
     assert out.count() == lines.count()
     again = inv.run_invoice_quarantine(lines, scratch + "/clean", scratch + "/bad")
     assert again.count() == lines.count()
+
+
+def test_score_moves_add_up(spark, tiny_dir):
+    moves = inv.rfm_score_moves_job(spark, tiny_dir).collect()
+    held, rows = Counter(), Counter()
+    for r in moves:
+        held[r.as_of, r.to_score] += r.customers
+        rows[r.as_of] += r.customers
+    assert rows == Counter(r.as_of for r in inv.rfm_monthly_history_job(spark, tiny_dir).collect())
+    months = sorted(rows)
+    for earlier, later in zip(months, months[1:]):
+        for score in range(3, 16):
+            assert held[earlier, score] == sum(r.customers for r in moves if (r.as_of, r.from_score) == (later, score))
+
+
+@pytest.mark.parametrize("ranges", [2, 64])
+def test_group_scores_do_not_depend_on_value_ranges(spark, ranges):
+    rng = random.Random(ranges)
+    rows = [(k, rng.choice("aab"), rng.choice([None, 1, 1, 1, *range(12)])) for k in range(150)] + [(150, "c", None)]
+    df = spark.createDataFrame(rows, "k long, g string, v long")
+    got = {r.k: r for r in score_in_groups(df, "g", {"up": ("v", True), "down": ("v", False)}, ranges=ranges).collect()}
+    for k, g, v in rows:
+        others = [x for _, h, x in rows if h == g]
+        for name, sign in (("up", -1), ("down", 1)):
+            better = sum(x is not None and (v is None or sign * x < sign * v) for x in others)
+            worse = 100 * (len(others) - 1 - better)
+            expected = 1 + sum(worse > cut * (len(others) - 1) for cut in DEFAULT_CUTS) if len(others) > 1 else 5
+            assert got[k][name] == expected
