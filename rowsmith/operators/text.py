@@ -97,3 +97,45 @@ def anagram_groups(words: DataFrame, word: str) -> DataFrame:
     return keyed.groupBy("anagram_key").agg(
         F.array_sort(F.collect_list("w")).alias("words"), F.count(F.lit(1)).alias("n_words")
     )
+
+
+def near_words(words: DataFrame, word: str, weight: str) -> DataFrame:
+    """Per word, the heaviest other word that one inserted, deleted or replaced character away; ties go to the smaller.
+
+    ``words`` has distinct, non-empty words.  Returns ``word, near, near_weight`` for the words whose heaviest near
+    word is heavier than they are.
+
+    Each word is filed under what is left of it without each one of its characters.  A word and what remains of a
+    longer one meet there, and so do words that differ in one place, which is part of their key.  Only the heaviest
+    word of each key goes back to the others, so a key's words are never paired with one another.
+    """
+    w = F.col("word")
+    entry = F.struct((-F.col("weight")).alias("light"), w.alias("near"))  # the least entry is the heaviest word
+
+    def rest(place: Column) -> Column:
+        return F.concat(F.substring(w, F.lit(1), place - 1), F.substring(w, place + 1, F.length(w)))
+
+    def filed(role: str, place: Column, text: Column) -> Column:
+        key = F.md5(F.concat_ws(":", place.cast("string"), text))  # long words would else fill memory with their keys
+        return F.struct(F.lit(role).alias("role"), key.alias("key"))
+
+    places = F.sequence(F.lit(1), F.length(w))
+    keys = F.concat(
+        F.array(filed("whole", F.lit(0), w)),
+        F.array_distinct(F.transform(places, lambda k: filed("shortened", F.lit(0), rest(k)))),
+        F.transform(places, lambda k: filed("replaced", k, rest(k))),
+    )
+    listed = words.select(F.col(word).alias("word"), F.col(weight).alias("weight"))
+    files = listed.select("word", "weight", F.inline(keys))
+    heaviest = files.groupBy("key").agg(
+        *[F.min(F.when(F.col("role") == role, entry)).alias(role) for role in ("whole", "shortened", "replaced")]
+    )
+    partner = (
+        F.when(F.col("role") == "whole", F.col("shortened"))
+        .when(F.col("role") == "shortened", F.col("whole"))
+        .otherwise(F.col("replaced"))
+    )
+    met = files.join(heaviest, "key").select("word", "weight", partner.alias("_near"))
+    # The heaviest word of a key meets itself there; what it could suggest isn't heavier.
+    heavier = met.where(-F.col("_near.light") > F.col("weight")).groupBy("word").agg(F.min("_near").alias("_near"))
+    return heavier.select("word", "_near.near", (-F.col("_near.light")).alias("near_weight"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import days_between
 from rowsmith.operators.joins import join_null_safe
+from rowsmith.operators.running import add_running
+from rowsmith.session import materialize
 from rowsmith.sources.tables import read_table
 
 CLAIM_COLUMNS = [
@@ -149,6 +151,44 @@ def claim_status_durations_job(spark: SparkSession, tables_dir: str) -> DataFram
     return status_durations(read_table(spark, tables_dir, "claims"))
 
 
+OPEN_STATUSES = ("SUBMITTED", "IN_REVIEW", "REOPENED")
+
+
+def provider_peak_open_claims(claims: DataFrame, open_statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Per provider, the most of its claims that were open at once, since when, and how many still are.
+
+    A claim is open while its valid version has one of ``open_statuses``, and counts for that version's provider.
+    Each such version opens one claim and closes it when the next version comes; what opens and closes at the same
+    moment cancels out.  Claims without a provider or its id count together.  The sweep over these moments runs month by
+    month and carries the open claims over, so that a provider with a large share of all claims is spread over tasks.
+    """
+    versions = with_next_update(claims.select("claim_id", "status", "updated_at", F.col("provider.provider_id").alias("id")))
+    change = F.struct(F.col("updated_at").alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col("next_update").alias("at"), F.lit(-1).alias("change"))
+    moments = (
+        versions.where(F.col("status").isin(*open_statuses))
+        .select(F.col("id").isNotNull().alias("known"), F.coalesce("id", F.lit(0)).alias("id"), F.inline(F.array(change, end)))
+        .where(F.col("at").isNotNull())
+        .groupBy("known", "id", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("month", F.trunc(utc_date(F.col("at")), "month"))
+    )
+    moments = materialize(moments, "open-claim-changes")
+    swept = add_running(moments, ["known", "id"], "month", [F.col("at")], {"open": ("sum", F.col("change"))})
+    peak = F.max(F.struct(F.col("open"), (-F.unix_micros("at")).alias("before")))
+    return swept.groupBy("known", "id").agg(peak.alias("peak"), F.sum("change").alias("open_now")).select(
+        F.when(F.col("known"), F.col("id")).alias("provider_id"),
+        F.col("peak.open").alias("peak_open"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_since"),
+        "open_now",
+    )
+
+
+def provider_peak_open_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every provider's heaviest backlog of open claims."""
+    return provider_peak_open_claims(read_table(spark, tables_dir, "claims"))
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
@@ -204,3 +244,21 @@ CLAIMS_VALIDITY_HISTORY_SQL = """
 SELECT *, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
 FROM claims WINDOW w AS (PARTITION BY claim_id ORDER BY updated_at)
 """
+
+PROVIDER_PEAK_OPEN_CLAIMS_SQL = """
+WITH v AS (
+  SELECT *, provider.provider_id AS provider_id, lead(updated_at) OVER (PARTITION BY claim_id ORDER BY updated_at) AS nxt
+  FROM claims
+),
+opened AS (SELECT provider_id, updated_at, nxt FROM v WHERE status IN ('SUBMITTED', 'IN_REVIEW', 'REOPENED')),
+counted AS (
+  SELECT m.provider_id, m.updated_at AS moment,
+         (SELECT count(*) FROM opened o WHERE o.provider_id IS NOT DISTINCT FROM m.provider_id
+            AND o.updated_at <= m.updated_at AND (o.nxt IS NULL OR o.nxt > m.updated_at)) AS n
+  FROM (SELECT DISTINCT provider_id, updated_at FROM opened) m
+),
+peaks AS (SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY n DESC, moment) AS r FROM counted)
+SELECT provider_id, n AS peak_open, moment AS peak_since,
+       (SELECT count(*) FROM opened o WHERE o.provider_id IS NOT DISTINCT FROM p.provider_id AND o.nxt IS NULL) AS open_now
+FROM peaks p WHERE r = 1
+"""

@@ -3,7 +3,9 @@ viewer ratings and captured packets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.scoring import priority_rank
@@ -13,9 +15,12 @@ from rowsmith.operators.reshape import (
     flatten_struct_array,
     group_first_non_null,
     merge_partial_rows,
+    pivot_first,
     top1_by,
 )
+from rowsmith.operators.running import add_running
 from rowsmith.operators.sequences import top_k_sum
+from rowsmith.session import materialize
 from rowsmith.sources.tables import read_table
 
 # Account flag values in order of preference; anything else ranks after them.
@@ -141,6 +146,32 @@ def viewer_title_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return viewer_title_pivot(read_table(spark, tables_dir, "viewer_ratings"))
 
 
+def viewer_ratings_wide(ratings: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """One row per viewer handle and one column per title, with the viewer's rating of it or null.
+
+    A title rated more than once counts with its smallest position in a list, and the lowest rating on a tie between
+    repeated handle rows.  A column has its title's name.
+    """
+    rated = flatten_struct_array(ratings, ["name"], "movieRatings").where(F.col("movieName").isin(*titles))
+    first = F.struct("position", "rating")
+    wide = pivot_first(rated, ["name"], "movieName", "rating", first, titles)
+    return join_null_safe(ratings.select("name").distinct(), wide, ["name"], "left")
+
+
+def viewer_ratings_wide_job(spark: SparkSession, tables_dir: str, most: int = 1000) -> DataFrame:
+    """The ratings of all viewers as a wide table, with a column for every title in alphabetical order.
+
+    More than ``most`` titles are refused, since a table can't have a column for each; name the wanted ones to
+    ``viewer_ratings_wide`` then.
+    """
+    ratings = read_table(spark, tables_dir, "viewer_ratings")
+    flat = flatten_struct_array(ratings, ["name"], "movieRatings").where(F.col("movieName").isNotNull())
+    titles = [r.movieName for r in flat.select("movieName").distinct().orderBy("movieName").limit(most + 1).collect()]
+    if len(titles) > most:
+        raise ValueError(f"more than {most} titles")
+    return viewer_ratings_wide(ratings, titles)
+
+
 def title_rating_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = flatten_struct_array(read_table(spark, tables_dir, "viewer_ratings"), ["name"], "movieRatings")
     return title_rating_stats(flat)
@@ -157,6 +188,61 @@ def packet_flow_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_group_aggregates(packets, FLOW, [F.count("label").alias("count")])
 
 
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6}\z"
+
+
+def packet_reply_times(packets: DataFrame) -> DataFrame:
+    """Every packet with the packet that it answers: the latest earlier one of the opposite direction.
+
+    Adds ``answered_time``, ``reply_micros`` and ``first_reply``, which says whether nothing else went in this packet's
+    direction in between.  All are null for packets that answer nothing, or without a valid time or both addresses.
+
+    Both directions of a connection form one sequence of distinct times.  It is scanned minute by minute, with the
+    latest times carried over, so that a connection with a large share of all packets is spread over tasks.
+    """
+    timed = packets.where(F.col("column0").rlike(TIME_OF_DAY) & F.col("column1").isNotNull() & F.col("column2").isNotNull())
+    pair = ["low", "high"]  # the addresses in alphabetical order
+    ordered = [F.least("column1", "column2").alias("low"), F.greatest("column1", "column2").alias("high")]
+    times = timed.groupBy(*ordered, F.col("column0").alias("time")).agg(
+        F.bool_or(F.col("column1") <= F.col("column2")).alias("up"),
+        F.bool_or(F.col("column1") >= F.col("column2")).alias("down"),
+    )
+    times = materialize(times.withColumn("minute", F.substring("time", 1, 5)), "packet-times")
+    latest = {f"last_{way}": ("max", F.when(F.col(way), F.col("time"))) for way in ("up", "down")}
+    known = add_running(times, pair, "minute", [F.col("time")], latest, before=True)
+
+    def replies(way: str, source: str, target: str, answered: str, own: str) -> DataFrame:
+        return known.where(F.col(way)).select(
+            F.col(source).alias("column1"),
+            F.col(target).alias("column2"),
+            F.col("time").alias("column0"),
+            F.col(answered).alias("answered_time"),
+            F.coalesce(F.col(own) <= F.col(answered), F.col(answered).isNotNull()).alias("_first"),
+        )
+
+    to_itself = replies("up", "low", "high", "last_up", "last_up").where(F.col("column1") == F.col("column2"))
+    up = replies("up", "low", "high", "last_down", "last_up").where(F.col("column1") != F.col("column2"))
+    down = replies("down", "high", "low", "last_up", "last_down").where(F.col("column1") != F.col("column2"))
+    found = packets.join(up.union(down).union(to_itself), ["column0", "column1", "column2"], "left")
+
+    def micros(time: str) -> Column:
+        hours, minutes, seconds = (F.substring(time, k, 2).cast("long") for k in (1, 4, 7))
+        return ((hours * 60 + minutes) * 60 + seconds) * 1_000_000 + F.substring(time, 10, 6).cast("long")
+
+    answers = F.col("answered_time").isNotNull()
+    return found.select(
+        *packets.columns,
+        "answered_time",
+        F.when(answers, micros("column0") - micros("answered_time")).alias("reply_micros"),
+        F.when(answers, F.col("_first")).alias("first_reply"),
+    )
+
+
+def packet_reply_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How quickly every captured packet answered the other side."""
+    return packet_reply_times(read_table(spark, tables_dir, "packet_log"))
+
+
 def packet_flow_totals(packets: DataFrame) -> DataFrame:
     """Per directed flow: packets, labelled packets, distinct times, first and last time."""
     per_time = packets.groupBy(*FLOW, "column0").agg(
@@ -249,3 +335,24 @@ SELECT column1, column2, count(*) AS packets, count(label) AS labelled, count(DI
        min(column0) AS first_time, max(column0) AS last_time
 FROM packet_log GROUP BY column1, column2
 """
+
+PACKET_REPLY_TIMES_SQL = """
+WITH packets AS (
+  SELECT *, row_number() OVER () AS id,
+         CASE WHEN regexp_full_match(column0, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{6}') THEN column0 END AS t
+  FROM packet_log
+),
+timed AS (SELECT * FROM packets WHERE t IS NOT NULL AND column1 IS NOT NULL AND column2 IS NOT NULL),
+answers AS (
+  SELECT p.id, p.t, p.column1, p.column2, o.t AS answered
+  FROM timed p ASOF JOIN timed o ON o.column1 = p.column2 AND o.column2 = p.column1 AND p.t > o.t
+),
+checked AS (
+  SELECT a.*, s.t AS own
+  FROM answers a ASOF LEFT JOIN timed s ON s.column1 = a.column1 AND s.column2 = a.column2 AND a.t > s.t
+)
+SELECT p.column0, p.column1, p.column2, p.label, answered AS answered_time,
+       date_diff('microsecond', CAST(answered AS TIME), CAST(c.t AS TIME)) AS reply_micros,
+       CASE WHEN answered IS NOT NULL THEN own IS NULL OR own <= answered END AS first_reply
+FROM packets p LEFT JOIN checked c USING (id)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators import text as T
 from rowsmith.operators.sequences import longest_distinct_run
+from rowsmith.session import materialize
 from rowsmith.sources.tables import read_table
 
 
@@ -46,6 +47,27 @@ def longest_distinct_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return longest_distinct_run(read_table(spark, tables_dir, "word_docs"), "id", "words")
 
 
+def spelling_suggestions(docs: DataFrame, lookup: DataFrame, times: int = 10) -> DataFrame:
+    """Words of the documents and the lookup list that are probably misspelt, each with the common word meant.
+
+    That is the most frequent word one character away, if it occurs at least ``times`` times as often as the word, and
+    at least once.
+    """
+    found = docs.select(F.explode(T.comma_tokens(F.col("words"))).alias("word"), F.lit(1).alias("n"))
+    wanted = lookup.select("word", F.lit(0).alias("n"))
+    words = found.unionByName(wanted).where(F.col("word") != "").groupBy("word").agg(F.sum("n").alias("occurrences"))
+    words = materialize(words, "words")
+    near = T.near_words(words, "word", "occurrences").where(F.col("near_weight") > 0)
+    return words.join(near, "word").where(F.col("near_weight") >= times * F.col("occurrences")).select(
+        "word", "occurrences", F.col("near").alias("suggestion"), F.col("near_weight").alias("suggestion_occurrences")
+    )
+
+
+def spelling_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probable spelling mistakes in the documents and in the lookup list."""
+    return spelling_suggestions(read_table(spark, tables_dir, "word_docs"), read_table(spark, tables_dir, "search_words"))
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------

@@ -10,6 +10,7 @@ itself cannot tell an empty string from a missing value in general.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMON = {
     "header": "true",
@@ -39,3 +40,38 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if schema is not None:
         return read_csv(spark, path, schema)
     return spark.read.options(**_COMMON).option("multiLine", "true").option("inferSchema", "true").csv(path)
+
+
+INTEGER = r"-?[0-9]+"
+INTEGER_PATTERN = rf"^{INTEGER}\z"
+NUMBER_PATTERN = rf"^(?:{INTEGER}(?:\.[0-9]+)?(?:E{INTEGER})?|NaN|-?Infinity)\z"
+
+
+def profile_columns(spark: SparkSession, path: str) -> DataFrame:
+    """What each column of undocumented headered CSV files holds, and the narrowest type that fits all of it.
+
+    Per column: ``filled`` fields (neither missing nor empty), different texts among them, and how many are integers
+    and numbers.  ``column_type`` is ``bigint``, ``double`` or ``string``.  Every line counts, not a sample.  Equal
+    texts are counted before they are shuffled or examined.
+    """
+    lines = spark.read.options(**_COMMON).option("multiLine", "true").csv(path)
+    names = spark.createDataFrame([(name, k) for k, name in enumerate(lines.columns)], "column_name string, _place int")
+    fields = lines.toDF(*[f"_{k}" for k in range(len(lines.columns))])
+    texts = fields.select(F.posexplode(F.array(*fields.columns)).alias("_place", "text")).where(F.col("text") != "")
+    texts = texts.groupBy("_place", "text").agg(F.count(F.lit(1)).alias("n"))
+    is_integer, is_number = F.col("text").rlike(INTEGER_PATTERN), F.col("text").rlike(NUMBER_PATTERN)
+    found = texts.groupBy("_place").agg(
+        F.sum("n").alias("filled"),
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.sum(F.when(is_integer, F.col("n")).otherwise(0)).alias("integers"),
+        F.sum(F.when(is_number, F.col("n")).otherwise(0)).alias("numbers"),
+        F.bool_and(is_integer & F.col("text").try_cast("bigint").isNotNull()).alias("_fits"),
+    )
+    counts = ["filled", "distinct_values", "integers", "numbers"]
+    fits = F.when(F.col("_fits"), "bigint").when(F.col("numbers") == F.col("filled"), "double").otherwise("string")
+    return names.join(found, "_place", "left").select(
+        "column_name",
+        (F.col("_place") + 1).alias("position"),
+        fits.alias("column_type"),
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+    )
