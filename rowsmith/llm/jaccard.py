@@ -4,8 +4,9 @@ A document is the set of its five-word shingles.  Documents with equal sets form
 one class from the start.  Classes that could be similar are brought together in
 tiles, and each tile is searched for links:
 
-* Sets are sorted by size.  A set is compared only with those up to a third
-  larger, since greater ones can't be similar enough.
+* Tiles hold neighbouring bands of set sizes, and sets are sorted by size.  A set
+  is compared only with those up to a third larger, since greater ones can't be
+  similar enough.
 * Each set has a hashed bitmap.  From the bits in which two bitmaps differ
   follows the greatest overlap that the sets can have; most pairs end here.
 * What is left is decided exactly by intersecting the sorted arrays.
@@ -23,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.components import components
@@ -166,50 +167,72 @@ def tile_roots(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of classes whose links connect all that are similar."""
+def tile_places(members: DataFrame) -> DataFrame:
+    """Add ``tiles``, the tiles in which each class of a candidate group is compared with others.
+
+    A group that is too large for one tile is cut into bands of sizes, each a third wider than the one before, and
+    bands into blocks.  Only blocks of the same or of neighbouring bands meet, since greater sets can't be similar.
+    """
+    whole = members.groupBy("root").agg((F.sum("n") > TILE_SHINGLES).alias("cut"))
+    band = F.when(F.col("cut"), F.floor(F.log("n") / F.log(F.lit(100 / PERCENT))).cast("int")).otherwise(0)
+    banded = members.join(whole, "root").withColumn("band", band)
+    blocks = banded.groupBy("root", "band").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
+    # at most one entry for each power of the band width that a size can reach
+    blocks = blocks.groupBy("root").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
+
+    def with_band(shift: int) -> Column:
+        """Tiles shared with each block of the band that lies ``shift`` bands higher."""
+        count = F.coalesce(F.try_element_at("blocks", F.col("band") + shift), F.lit(0))
+        lower = F.least("band", F.col("band") + shift)
+
+        def tile(other: Column) -> Column:
+            pair = (F.least("block", other), F.greatest("block", other)) if not shift else (F.col("block"), other)
+            i, j = pair if shift >= 0 else pair[::-1]
+            return F.struct(lower.alias("band"), F.lit(shift != 0).alias("mixed"), i.alias("i"), j.alias("j"))
+
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), tile)).otherwise(F.array().cast(TILES))
+
+    placed = banded.join(blocks, "root")
+    block = F.pmod(F.xxhash64("class"), F.element_at("blocks", F.col("band"))).cast("int")
+    placed = placed.withColumn("block", block).withColumn("tiles", F.concat(*map(with_band, (-1, 0, 1))))
+    return placed.select("class", "id", "root", "tiles")
+
+
+TILES = "array<struct<band:int,mixed:boolean,i:int,j:int>>"
+
+
+def _links(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Links that connect all similar classes, each class given by its least document id."""
     keys = classes.where("class is not null").select("class", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     maybe = components(
         keys.join(shared, "key").where("class <> least").select(F.col("class").alias("a"), F.col("least").alias("b"))
     )
-    members = (
-        classes.where("class is not null")
-        .groupBy("class")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
-        .join(maybe, F.col("class") == F.col("node"))
-        .select("class", "id", "n", "root")
-    )
-    # A group too large for one tile is cut into blocks, and each pair of blocks is a tile.
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    placed = tile_places(members.join(maybe, F.col("class") == F.col("node")).select("class", "id", "n", "root"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py()) for t in batch.column(4)]
             right = [signed_class(x) == c.as_py() for x, c in zip(found, batch.column(0), strict=True)]
-            columns = [*batch.columns[:4], pa.array([x.tobytes() for x in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["class", "root", "block", "blocks", "shingles"]).filter(
+            columns = [*batch.columns[1:4], pa.array([x.tobytes() for x in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "root", "tiles", "shingles"]).filter(
                 pa.array(right, pa.bool_())
             )
 
     found = (
         docs.join(placed, docs["doc_id"] == placed["id"])
-        .select("class", "root", "block", "blocks", "text")
-        .mapInArrow(sets, "class bigint, root bigint, block int, blocks int, shingles binary")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = found.withColumn("other", other).select(
-        "class", "shingles", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+        .select("class", "id", "root", "tiles", "text")
+        .mapInArrow(sets, f"id bigint, root bigint, tiles {TILES}, shingles binary")
     )
+    tiles = found.select("id", "root", "shingles", F.inline("tiles"))
 
     def search(table: pa.Table) -> pa.Table:
-        names = table.column("class").to_numpy()
+        names = table.column("id").to_numpy()
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
         roots = names[tile_roots(sets)]
         return pa.table({"a": names, "b": roots}).filter(pa.array(names != roots))
 
-    return tiles.groupBy("root", "i", "j").applyInArrow(search, "a bigint, b bigint")
+    return tiles.groupBy("root", "band", "mixed", "i", "j").applyInArrow(search, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,22 +240,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal and near-equal texts are connected.  A text without a word is linked
     with nothing.  Rows with a null id take no part and get a null component;
-    rows with the same id count as one document if their texts are equal.
+    rows with the same id count as one document.  An empty table gives no rows.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = materialize(shingle_classes(docs), "shingle-classes")
-    linked = components(_links(docs.where("doc_id is not null"), rows.where("doc_id is not null")))
-    grouped = rows.join(linked, F.col("class") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "class").alias("group")
+    named = rows.where("doc_id is not null and class is not null")
+    members = named.groupBy("class").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
     )
-    least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "group", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"),
+    members = materialize(members, "shingle-sets")
+    linked = components(_links(docs.where("doc_id is not null"), named, members))
+    found = members.join(linked, F.col("id") == F.col("node"), "left")
+    found = materialize(found.select("class", "copies", F.coalesce("root", "id").alias("component_id")), "set-components")
+
+    # Copies of one text may be a large share of all rows.  Sets with more than one row in HOT are fewer than HOT,
+    # and travel to the rows; the others are joined.
+    hot = F.col("copies") * HOT > named.count()
+    few, many = found.where(hot).drop("copies"), found.where(~hot).drop("copies")
+    slim = rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("class")).alias("class"))
+    copied = slim.join(F.broadcast(few), "class")
+    others = slim.join(F.broadcast(few), "class", "left_anti").join(many, "class", "left")
+    return copied.unionByName(others).select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+HOT = 1000
+
+
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The row with the least id of each group of near duplicates, with all its columns.
 

@@ -213,7 +213,11 @@ def keep_known_languages(
     A text must reach ``LEAST_SHARE`` of the cosine that is typical of texts of
     its length in the language (see ``learn_spreads``).  Texts in other languages
     share letter runs with a learned one, but stay well below that.
+
+    Where no language was learned, for want of labelled texts, nothing can be judged and all rows stay.
     """
+    if not prototypes:
+        return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(prototypes)

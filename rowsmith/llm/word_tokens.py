@@ -7,6 +7,7 @@ encoded once per worker, and texts are put together from the known chunks.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from array import array
 from collections import defaultdict
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 # Chunks kept before the tables are begun anew; bounds a worker's memory to about 200 MB.
 MAX_KNOWN = 600_000
+CHUNKS = re.compile(r"(?:\S|[\x1c-\x1f])+")
 END = 0  # the number of the pseudo-chunk that ends each text
 
 
@@ -90,7 +92,7 @@ class ChunkTokenizer(ChunkTable):
 
     def split(self, text: str) -> list[str]:
         # these four control characters part words in Python but not in the tokenizer
-        return _blank_split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        return CHUNKS.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
     def _plain(self, chunk: str) -> list[int] | None:
         """Ids of a chunk of letters that may end in a full stop or comma; None if it's anything else."""
@@ -113,13 +115,6 @@ class ChunkTokenizer(ChunkTable):
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
 
-def _blank_split(text: str) -> list[str]:
-    for k, c in enumerate("\x1c\x1d\x1e\x1f"):
-        text = text.replace(c, chr(0xF0000 + k))  # private-use characters stand in while splitting
-    out = text.split()
-    return [x.translate({0xF0000 + k: 0x1C + k for k in range(4)}) for x in out]
-
-
 @lru_cache(maxsize=2)
 def chunk_tokenizer(path: str, end_id: int) -> ChunkTokenizer:
     """One tokenizer per worker process, kept from task to task."""

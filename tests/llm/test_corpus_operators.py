@@ -9,11 +9,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowsmith.llm import fingerprints, jaccard, language, licenses, mixing_lm, packing, pair_bpe, quality, sharding
 from rowsmith.llm import token_files
 from rowsmith.llm.components import components
+from rowsmith.llm.word_tokens import ChunkTokenizer
 
 COLUMNS = "doc_id bigint, text string, lang string, class string, size string"
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -326,7 +328,9 @@ def test_lm_weights_adapt_within_short_texts(spark, monkeypatch):
     assert adapted[0] > mixing_lm.text_log10(text, tree, guesses)[0]
 
 
-def test_near_duplicates_equal_brute_force(spark, docs, none):
+@pytest.mark.parametrize("tile", [jaccard.TILE_SHINGLES, 300])  # the lesser one cuts groups into bands and blocks
+def test_near_duplicates_equal_brute_force(spark, docs, none, tile, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile)
     rng = random.Random(8)
     rows = [(i, t) for i, (_, t, _) in enumerate(ROWS)]
     for k in range(60):  # made-up copies with more and more words replaced
@@ -372,6 +376,32 @@ def test_token_files_round_trip(docs, none):
     assert token_files.read_token_files(token_files.write_token_files(none, WORD_BPE)).count() == 0
 
 
+def test_token_ids_equal_the_library(spark):
+    rng = random.Random(4)
+    odd = ["\x1c", "\x1f", "\U000f0000", "\U000f0003", " ", "\n", "\xa0", "\x85", "a", "Don't", "é", "e\u0301", "漢", ".", "\U0001f642"]
+    texts = ["".join(rng.choice(odd) for _ in range(rng.randint(0, 20))) for _ in range(4000)]
+    library = Tokenizer.from_file(WORD_BPE)
+    ids, sizes = ChunkTokenizer(WORD_BPE, 1).encode(texts)
+    expected = [[*e.ids, 1] for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, expected))
+    assert ids.tolist() == [i for text in expected for i in text]
+
+
+def test_packed_pieces_hold_their_ids(docs):
+    library, texts = Tokenizer.from_file(WORD_BPE), {i: t or "" for i, t, _ in ROWS}
+    for r in packing.pack_documents(docs, WORD_BPE, capacity=256).collect():
+        ids = np.array([*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 1], "<u4")
+        assert r.start == 256 * r.piece and r.length == min(256, len(ids) - r.start)
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
+def test_unlabelled_texts_all_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    prototypes = language.train_prototypes(unlabelled)
+    kept = language.keep_known_languages(unlabelled, prototypes, language.learn_spreads(unlabelled, prototypes))
+    assert kept.count() == len(ROWS)
+
+
 def test_packing(docs, none):
     got = packing.pack_documents(docs, WORD_BPE, capacity=256).collect()
     end = {}
