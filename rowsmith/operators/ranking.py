@@ -193,6 +193,25 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     return df.withColumn(out, F.row_number().over(w))
 
 
+def rank_in_large_groups(
+    df: DataFrame, key: str, value: str, tie: Column, out: str = "rnk", ranges: int = VALUE_RANGES
+) -> DataFrame:
+    """``rank_in_group`` by ``value`` from the greatest down, nulls last, for groups too large for one task.
+
+    Groups are cut into ranges of values that are numbered side by side.  ``tie`` orders equal values.  A null key
+    forms a group of its own.  ``df`` is read more than once, so it should be cheap to read.
+    """
+    shares = F.array(*[F.lit(k / ranges) for k in range(1, ranges)])
+    cuts = df.agg(F.percentile_approx(value, shares)).first()[0] or [0]  # a number per range
+    higher = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut > F.col(value)))
+    known = df.withColumns({
+        "_range": F.when(F.col(value).isNull(), ranges).otherwise(higher),
+        "_key": F.struct(F.col(key).isNull().alias("none"), F.coalesce(F.col(key).cast("string"), F.lit("")).alias("k")),
+    })
+    numbered = add_running(known, ["_key"], "_range", [F.desc_nulls_last(value), tie], {out: ("sum", F.lit(1))})
+    return numbered.withColumn(out, F.col(out).cast("int")).drop("_range", "_key")
+
+
 def top_n_per_group(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int, out: str = "rnk"
 ) -> DataFrame:

@@ -123,9 +123,13 @@ def finish_pending(spark: SparkSession, path: str) -> None:
             fs.create(file_system(spark, done)[1]).close()
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """Read an upserted table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read an upserted table without its bucket column.
+
+    With a ``schema`` a table that only ever got empty batches, and so has no files, can be read too.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).drop(BUCKET)
 
 
 def read_keyed_for(

@@ -103,12 +103,15 @@ def merge_claim_versions(spark: SparkSession, target: str, batch: DataFrame) ->
 
 
 def read_current_claims(spark: SparkSession, target: str) -> DataFrame:
-    return read_keyed(spark, target).select(*CLAIM_COLUMNS)
+    return read_keyed(spark, target, SCHEMAS["claims"]).select(*CLAIM_COLUMNS)
 
 
 # -- full history of claim versions -------------------------------------------------
 
 
+HISTORY_SCHEMA = SCHEMAS["claims"] + ", valid_from timestamp, valid_to timestamp, is_current boolean"
+
+
 def merge_claim_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Add claim versions to a history table and correct the validity intervals around them.
 
@@ -126,7 +129,7 @@ def merge_claim_history(spark: SparkSession, target: str, batch: DataFrame) -> N
 
 
 def read_claim_history(spark: SparkSession, target: str) -> DataFrame:
-    return read_keyed(spark, target).select(*CLAIM_COLUMNS, "valid_from", "valid_to", "is_current")
+    return read_keyed(spark, target, HISTORY_SCHEMA).select(*CLAIM_COLUMNS, "valid_from", "valid_to", "is_current")
 
 
 def claims_validity_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

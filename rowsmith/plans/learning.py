@@ -30,7 +30,7 @@ def customer_segments(metrics: DataFrame, k: int = SEGMENTS, seed: int = SEED) -
     """Cluster customers on recency, log frequency and signed log spend.
 
     Features are standardised so no metric dominates by its units.  Customers
-    missing a metric get a null segment.  Segment numbers are ordered by the
+    missing a metric get a null segment, and so does everyone if nobody has all metrics.  Segment numbers are ordered by the
     cluster's mean spend, 0 the lowest, so they read the same across runs.
     """
     m = metrics.select(
@@ -38,6 +38,8 @@ def customer_segments(metrics: DataFrame, k: int = SEGMENTS, seed: int = SEED) -
     )
     m = materialize(m, "segment-metrics")
     complete = m.where(F.col("Recency").isNotNull() & F.col("Monetary").isNotNull())
+    if complete.isEmpty():
+        return m.withColumn("segment", F.lit(None).cast("int"))
     feats = complete.select(
         "CustomerID",
         F.col("Recency").cast("double").alias("r"),
