@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from rowsmith.session import make_session
+from rowsmith.session import make_session, remove_intermediate
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -84,6 +84,7 @@ def main(argv: list[str] | None = None) -> None:
                 args.target_format,
             )
     finally:
+        remove_intermediate(spark)
         spark.stop()
 
 

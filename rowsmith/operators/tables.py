@@ -23,6 +23,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "_bucket"
 # Hash buckets of an upserted table; a batch rewrites the buckets it touches.
@@ -59,6 +60,27 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
+def rewrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Overwrite the partitions in ``df``, whose rows may come from the table itself.
+
+    The rows are first written whole beside the table, from where ``finish_rewrite`` puts them in place, even if a
+    run stops half way.  Afterwards neither place holds the old files.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}-rewrite")
+    finish_rewrite(df.sparkSession, path, df.schema, by)
+
+
+def finish_rewrite(spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str]) -> None:
+    """Put rewritten partitions in place that a stopped run left beside the table; call it before any other change."""
+    waiting = f"{path.rstrip('/')}-rewrite"
+    if not table_exists(spark, f"{waiting}/_SUCCESS"):
+        return
+    rows = spark.read.schema(schema).parquet(waiting)
+    if not rows.isEmpty():
+        replace_partitions(rows, path, by)
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(waiting)
+
+
 def upsert(
     spark: SparkSession,
     path: str,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.session import materialize
+
 
 def quote_pattern(delimiter: Column) -> Column:
     """A regular expression matching ``delimiter`` literally.
@@ -139,3 +141,32 @@ def near_words(words: DataFrame, word: str, weight: str) -> DataFrame:
     # The heaviest word of a key meets itself there; what it could suggest isn't heavier.
     heavier = met.where(-F.col("_near.light") > F.col("weight")).groupBy("word").agg(F.min("_near").alias("_near"))
     return heavier.select("word", "_near.near", (-F.col("_near.light")).alias("near_weight"))
+
+
+def search_scores(
+    docs: DataFrame, key: str, text: str, lookup: DataFrame, word: str, saturation: float = 1.2, by_length: float = 0.75
+) -> DataFrame:
+    """Score every document holding at least one lookup word by BM25.
+
+    Returns ``key, matched, score``, where ``matched`` lists the lookup words found, in order.  A word counts more the
+    fewer documents hold it, less with each repetition, and less in a document longer than the mean.  ``key`` must be
+    unique; null texts are no documents, and a lookup word listed twice counts once.
+
+    Only occurrences of lookup words leave the scan, already counted per document.  A document's parts are added up in
+    the order of its words, so its score doesn't depend on how the rows were spread.
+    """
+    words = lookup.select(F.col(word).alias("word")).where(F.col("word").isNotNull()).distinct()
+    held = docs.where(F.col(text).isNotNull()).select(key, comma_tokens(F.col(text)).alias("_tokens"))
+    n_docs, mean = held.agg(F.count(F.lit(1)), F.avg(F.size("_tokens"))).first()
+    tokens = held.select(key, F.size("_tokens").alias("_len"), F.explode("_tokens").alias("word"))
+    hits = tokens.join(words, "word").groupBy(key, "_len", "word").agg(F.count(F.lit(1)).alias("_f"))
+    hits = materialize(hits, "search-hits")
+    holders = hits.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    rarity = F.log1p((F.lit(n_docs) - F.col("_n") + 0.5) / (F.col("_n") + 0.5))
+    length = F.lit(1 - by_length) + F.lit(by_length) * F.col("_len") / F.lit(mean or 1.0)
+    part = rarity * F.col("_f") * (saturation + 1) / (F.col("_f") + F.lit(saturation) * length)
+    found = hits.join(holders, "word").groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("word", part.alias("part")))).alias("_found")
+    )
+    total = F.aggregate("_found.part", F.lit(0.0), lambda total, x: total + x)
+    return found.select(key, F.col("_found.word").alias("matched"), total.alias("score"))

@@ -4,9 +4,19 @@ warehouse snapshots and incremental claim merges."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import month_start
-from rowsmith.operators.tables import BUCKET, latest_wins, read_keyed, replace_partitions, replace_table, upsert
+from rowsmith.operators.tables import (
+    BUCKET,
+    finish_rewrite,
+    latest_wins,
+    read_keyed,
+    replace_partitions,
+    replace_table,
+    rewrite_partitions,
+    upsert,
+)
 from rowsmith.plans.claims import CLAIM_COLUMNS, latest_versions, with_validity
 from rowsmith.plans.invoices import INVOICE_COLUMNS, PARSED_INVOICES_SQL, with_invoice_dates
 from rowsmith.session import fresh_output_dir
@@ -40,6 +50,7 @@ def load_invoice_months(lines: DataFrame, path: str) -> None:
     Undated lines form their own (null) month partition.  Months absent from
     the load are untouched; a rerun replaces each present month as a whole.
     """
+    finish_rewrite(lines.sparkSession, path, LAKE_SCHEMA, ["invoice_month"])
     parsed = with_invoice_dates(lines).withColumn("invoice_month", month_start("invoice_date"))
     replace_partitions(parsed.select(*LAKE_COLUMNS), path, ["invoice_month"])
 
@@ -48,6 +59,26 @@ def read_invoice_lake(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*LAKE_COLUMNS)
 
 
+def erase_customers(spark: SparkSession, path: str, customers: DataFrame) -> None:
+    """Remove the customers listed in ``customers.CustomerID`` from the lake table; their lines stay, without an id.
+
+    Only months in which they bought are rewritten, so erasing again changes nothing.  A stopped run is finished by
+    the next erasure or load.  Folders named ``.spark-staging-*``, which a stopped writer may leave in the table, are
+    not read by anyone but may hold old lines; clear them once no writer runs.
+    """
+    finish_rewrite(spark, path, LAKE_SCHEMA, ["invoice_month"])
+    listed = customers.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct()
+    table = read_invoice_lake(spark, path)
+    touched = table.join(listed, "CustomerID", "left_semi").select("invoice_month").distinct().collect()  # months
+    if not touched:
+        return
+    month = F.col("invoice_month")
+    rows = table.where(month.isin([r[0] for r in touched if r[0]]) | (month.isNull() & F.lit((None,) in touched)))
+    rows = rows.join(listed.withColumn("_erased", F.lit(True)), "CustomerID", "left")
+    kept = F.when(F.col("_erased").isNull(), F.col("CustomerID"))
+    rewrite_partitions(rows.withColumn("CustomerID", kept).select(*LAKE_COLUMNS), path, ["invoice_month"])
+
+
 def invoice_lake_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all invoice lines into a month-partitioned lake table and read it back."""
     out = fresh_output_dir(spark, "invoice_lake")

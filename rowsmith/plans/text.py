@@ -68,6 +68,12 @@ def spelling_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling_suggestions(read_table(spark, tables_dir, "word_docs"), read_table(spark, tables_dir, "search_words"))
 
 
+def document_search_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold lookup words, with the words and a score of how well they match."""
+    docs, lookup = read_table(spark, tables_dir, "word_docs"), read_table(spark, tables_dir, "search_words")
+    return T.search_scores(docs, "id", "words", lookup, "word")
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL, used by the tests
 # --------------------------------------------------------------------------
@@ -118,3 +124,19 @@ k AS (SELECT word, array_to_string(list_sort(string_split(word, '')), '') AS ana
 SELECT anagram_key, list_sort(list(word)) AS words, count(*) AS n_words FROM k GROUP BY anagram_key
 """
 )
+
+DOCUMENT_SEARCH_SCORES_SQL = (
+    "WITH "
+    + _TOKENS_SQL
+    + """,
+lengths AS (SELECT id, len(string_split(words, ',')) AS len FROM word_docs WHERE words IS NOT NULL),
+corpus AS (SELECT count(*) AS docs, avg(len) AS mean FROM lengths),
+hits AS (
+  SELECT id, token, count(*) AS f FROM tokens WHERE token IN (SELECT word FROM search_words) GROUP BY 1, 2
+),
+holders AS (SELECT token, count(*) AS n FROM hits GROUP BY 1)
+SELECT id, list(token ORDER BY token) AS matched,
+       sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len / mean))) AS score
+FROM hits JOIN holders USING (token) JOIN lengths USING (id), corpus GROUP BY id
+"""
+)

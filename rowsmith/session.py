@@ -85,5 +85,19 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = fresh_output_dir(spark, name)
+    _INTERMEDIATE.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_INTERMEDIATE: list[str] = []  # folders that this process wrote through materialize
+
+
+def remove_intermediate(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` wrote in this process.
+
+    Call it once every result is written or collected: DataFrames that still read these tables fail afterwards.
+    """
+    while _INTERMEDIATE:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_INTERMEDIATE.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -20,6 +20,7 @@ CASES = [
     (text.word_document_frequency_job, text.WORD_DOCUMENT_FREQUENCY_SQL),
     (text.word_doc_tokens_job, text.WORD_DOC_TOKENS_SQL),
     (text.anagram_groups_job, text.ANAGRAM_GROUPS_SQL),
+    (text.document_search_scores_job, text.DOCUMENT_SEARCH_SCORES_SQL),
     (records.merge_partial_profiles_job, records.MERGE_PARTIAL_PROFILES_SQL),
     (records.profile_fill_all_fragments_job, records.PROFILE_FILL_ALL_FRAGMENTS_SQL),
     (records.flag_priority_rank_job, records.FLAG_PRIORITY_RANK_SQL),

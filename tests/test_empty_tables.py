@@ -8,6 +8,7 @@ from rowsmith.sources.tables import SCHEMAS
 JOBS = [
     (lake.claims_validity_history_job, "claims"),
     (learning.customer_kmeans_segments_job, "invoice_lines"),
+    (learning.customer_return_prediction_job, "invoice_lines"),
     (purchases.match_cancelled_lines_job, "invoice_lines"),
     (purchases.longest_run_without_reorder_job, "invoice_lines"),
     (recommendations.viewer_rating_prediction_job, "viewer_ratings"),

@@ -1,7 +1,11 @@
+import os
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from rowsmith.operators import tables
 from rowsmith.operators.tables import table_differences
 from rowsmith.plans import claims, invoices, lake
 from rowsmith.sources.tables import SCHEMAS
@@ -131,3 +135,48 @@ def test_table_differences(spark):
     assert got == {(2, "changed"): ["p"], (3, "missing"): [], (4, "changed"): ["a", "p"], (5, "surplus"): []}
     swapped = {tuple(r)[:2]: r.changed_columns for r in table_differences(copy, source, "id").collect()}
     assert swapped == {(2, "changed"): ["p"], (3, "surplus"): [], (4, "changed"): ["a", "p"], (5, "missing"): []}
+
+
+def _stored_customers(folder):
+    """Customer ids in every Parquet file below a folder, read or not."""
+    found = set()
+    for where, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                found |= set(pq.read_table(os.path.join(where, name), columns=["CustomerID"], partitioning=None)[0].to_pylist())
+    return found
+
+
+def test_erased_customers_leave_their_lines_but_no_trace(spark, odd_dir, scratch):
+    lines = spark.read.parquet(f"{odd_dir}/invoice_lines.parquet")
+    path = scratch + "/lake"
+    lake.load_invoice_months(lines, path)
+    before = lake.read_invoice_lake(spark, path)
+    erased = sorted(_stored_customers(path) - {None})[::3]
+    expect = _bag(before.withColumn("CustomerID", F.when(~F.col("CustomerID").isin(erased), F.col("CustomerID"))))
+    for part in (erased[::2], erased[1::2], erased):
+        lake.erase_customers(spark, path, spark.createDataFrame([(c,) for c in [*part, None]], "CustomerID long"))
+    assert _bag(lake.read_invoice_lake(spark, path)) == expect
+    assert not _stored_customers(scratch) & set(erased)
+
+
+def test_stopped_erasure_is_finished(spark, odd_dir, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{odd_dir}/invoice_lines.parquet")
+    path, everyone = scratch + "/lake", lines.select("CustomerID")
+    lake.load_invoice_months(lines, path)
+    n_lines = lines.count()
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            lake.erase_customers(spark, path, everyone)
+    lake.erase_customers(spark, path, everyone.limit(0))
+    assert lake.read_invoice_lake(spark, path).count() == n_lines
+    assert _stored_customers(scratch) <= {None}
+    # A load after a stop isn't undone by what the stopped run left.
+    lake.load_invoice_months(lines, path)
+    lake.erase_customers(spark, path, everyone.limit(0))
+    assert len(_stored_customers(path)) > 1

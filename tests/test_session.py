@@ -1,6 +1,8 @@
+import os
+
 from pyspark.sql import functions as F
 
-from rowsmith.session import materialize, shared_dir
+from rowsmith.session import materialize, remove_intermediate, shared_dir
 
 
 def test_materialize_writes_under_the_shared_folder(spark):
@@ -9,3 +11,11 @@ def test_materialize_writes_under_the_shared_folder(spark):
     folder = shared_dir(spark).rstrip("/").split("/")[-1]
     assert stored.inputFiles() and all(f"/{folder}/squares-" in f for f in stored.inputFiles())
     assert sorted(r.sq for r in stored.collect()) == [i * i for i in range(10)]
+
+
+def test_intermediate_tables_can_be_removed(spark):
+    stored = materialize(spark.range(3), "numbers")
+    folder = os.path.dirname(stored.inputFiles()[0].removeprefix("file://"))
+    assert os.path.isdir(folder)
+    remove_intermediate(spark)
+    assert not os.path.exists(folder) and os.path.isdir(os.path.dirname(folder))
