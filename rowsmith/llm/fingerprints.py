@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.corpus import read_documents, text_or_empty
+from rowsmith.session import materialize
 
 CHAR = r"[^ \t\n\x0B\f\r]"
 # Group 1 is the unit.  A short word is consumed whole, a long one character by character.
 UNIT = f"(?=({CHAR}{{1,8}}))(?:(?<!{CHAR}){CHAR}{{1,8}}+(?!{CHAR})|{CHAR}(?={CHAR}{{7}}))"
 CELL_ROWS = 256
+CUTS = 1024
 
 
 def with_marks(df: DataFrame, text_col: str, into: str) -> DataFrame:
@@ -82,20 +84,38 @@ def digest(hashes: str) -> Column:
     return F.concat(*parts)
 
 
+def with_cells(docs: DataFrame) -> DataFrame:
+    """Add ``cell``, a number that rises with ``doc_id``, to deal rows into cells of neighbouring ids.
+
+    Ids are cut at their quantiles, and each part at its own, so a cell has some hundred rows however the ids are
+    spread.  There are at most ``CUTS`` squared cells.  Rows without an id share the first one.
+    """
+    rows = docs.count()
+    parts = min(CUTS, rows // CELL_ROWS + 1)
+    cells = min(CUTS, rows // parts // CELL_ROWS + 1)
+
+    def quantiles(n: int) -> Column:
+        return F.percentile_approx("doc_id", [k / n for k in range(n)], 4 * CUTS)
+
+    def passed(bounds: Column) -> Column:
+        return F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))), F.lit(0)).cast("long")
+
+    bounds = docs.agg(quantiles(parts)).first()[0] or []
+    parted = docs.withColumn("part", passed(F.array(*map(F.lit, bounds)).cast("array<bigint>")))
+    # One row for each part, written so that all readers see the same cuts.
+    inner = materialize(parted.where("doc_id is not null").groupBy("part").agg(quantiles(cells).alias("bounds")), "id-cuts")
+    cell = F.col("part") * (CUTS + 1) + F.when(F.col("bounds").isNull(), 0).otherwise(passed(F.col("bounds")))
+    return parted.join(F.broadcast(inner), "part", "left").withColumn("cell", cell).drop("part", "bounds")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next``, the text of the row that follows by (doc_id, text); the first row follows the last.
 
-    Ids are dealt into cells of neighbouring ids, each some hundred rows.  Texts
-    are shuffled once, by cell; the row after a cell's last is the first one
-    of the next cell that has rows.
+    Texts are shuffled once, by cell; the row after a cell's last is the first one of the next cell that has rows.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high, rows = span[0] or 0, span[1] or 0, span[2]
-    width = max(1, (high - low + 1) * CELL_ROWS // max(rows, 1))
-    cell = F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)), F.lit(-1)).cast("long")
-    dealt = docs.withColumn("cell", cell).repartition("cell")
+    dealt = with_cells(docs).repartition("cell")
     heads = dealt.groupBy("cell").agg(F.min(F.struct("doc_id", "text")).alias("head"))
-    order = Window.orderBy("cell")  # one narrow row per cell
+    order = Window.orderBy("cell")  # one narrow row per cell, of which there are at most CUTS squared
     following = heads.select("cell").withColumn(
         "after", F.coalesce(F.lead("cell").over(order), F.min("cell").over(order))
     )
