@@ -10,7 +10,10 @@ weights adapt to each text as it is read, every few bytes.  The sum of the steps
 log-probabilities is the text's total, in bits or powers of ten.
 
 Training counts cover all training texts.  The number of slots grows with the
-corpus, up to a bound set by a worker's memory.
+square root of their bytes, since new contexts become rarer as a corpus grows.  A
+slot's guess takes one byte, so the model that each worker holds has about 25 MB
+for 30 GB of text, and 1.6 GB for 100 TB.  Counting needs no more memory than that of
+a bounded number of steps, whatever the number of slots.
 
 A plain unigram model over words is scored alongside.  Its common words, of
 which there can only be a bounded number, travel with the tasks; counts of all
@@ -21,7 +24,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from math import log, log10
+from math import log, log2, log10, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +36,11 @@ from rowsmith.llm.corpus import id_remainder, read_documents, text_or_empty
 from rowsmith.session import materialize
 
 ORDERS = (2, 3, 5)
-SLOT_BYTES = 2048  # corpus bytes for each slot of a predictor
-MIN_BITS, MAX_BITS = 18, 22
-PART = 1 << 15  # counts that are summed up and sent together
+SLOTS = 50  # of each predictor, times the square root of the training bytes
+PART = 1 << 15  # counts that are summed up together
+SORTED, HELD = 1 << 22, 1 << 22  # steps sorted at once, and counts held by a task, for each predictor
+HALF, MOST = np.uint64(32), np.uint64(2**32 - 1)
+STEP = 0.1  # guesses are kept as whole numbers of such steps, one byte each
 COMMON = 200_000  # a word is common if it makes up more than one in so many; so there are fewer of them
 ADD, STEP_BYTES, SIDE_BY_SIDE = 0.4, 16, 4096
 COUNT_BYTES, SCORE_BYTES = 60_000, 4_000_000  # texts handled at once
@@ -125,37 +130,77 @@ def byte_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
-    """Sum count vectors by ``part``, after dealing them out by the keys; a task holds one vector for each part."""
+def tally(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs, as sorted numbers with the key in the upper and the count in the lower half."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
+    return keys[first].astype(np.uint64) << HALF | np.diff(first, append=len(keys)).astype(np.uint64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
-                values = np.frombuffer(counts.as_py(), np.uint32)
-                sums[part] = np.minimum(sums[part] + values, 2**32 - 1) if part in sums else values.astype(np.uint64)
-        for part, total in sums.items():
-            yield _vector(part, 0, total)
 
-    return parts.repartition(*keys).mapInArrow(run, VECTOR)
+def merged(tallies: list[np.ndarray]) -> np.ndarray:
+    """One tally with the sums of several."""
+    both = np.sort(np.concatenate(tallies))
+    keys = both >> HALF
+    first = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
+    sums = np.add.reduceat(both & MOST, first) if len(first) else both
+    return keys[first] << HALF | np.minimum(sums, MOST)
+
 
+def _pages(tally: np.ndarray, first_part: int) -> Iterator[pa.RecordBatch]:
+    """A tally cut into pages of ``PART`` keys; only those keys are sent that occur."""
+    keys, salt = tally >> HALF, TaskContext.get().partitionId() % 64
+    parts, starts = np.unique(keys // np.uint64(PART), return_index=True)
+    for part, rows in zip(parts.tolist(), np.split(tally, starts[1:]), strict=False):
+        places = (rows >> HALF).astype(np.uint16) % np.uint16(PART)
+        # bytes of equal weight stand together, as the higher ones are mostly zeros and compress well
+        packed = [x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in (places, rows.astype(np.uint32))]
+        columns = [pa.array([first_part + part], pa.int32()), pa.array([salt], pa.int32()), *(pa.array([x]) for x in packed)]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "salt", "places", "counts"])
 
-VECTOR = "part int, salt int, counts binary"
 
+PAGES = "part int, salt int, places binary, counts binary"
 
-def _vector(part: int, salt: int, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([part], pa.int32()), pa.array([salt], pa.int32()), pa.array([counts.astype(np.uint32).tobytes()])]
-    return pa.RecordBatch.from_arrays(columns, names=["part", "salt", "counts"])
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The sum of all pages of each part, if they come sorted by part; one page is held at a time."""
+    part, total = None, np.zeros(PART, np.uint64)
+    for batch in batches:
+        for row in range(batch.num_rows):
+            at, _, *packed = (column[row].as_py() for column in batch.columns)
+            if at != part:
+                if part is not None:
+                    yield part, total
+                part, total = at, np.zeros(PART, np.uint64)
+            places, counts = (
+                np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0]
+                for x, size, kind in zip(packed, (2, 4), (np.uint16, np.uint32), strict=True)
+            )
+            total[places] += counts
+    if part is not None:
+        yield part, total
+
+
+def slot_bits(n_bytes: int) -> int:
+    """The slots of a predictor, as a power of two, grow with the square root of the training bytes, without a limit."""
+    return max(PART.bit_length() - 2, round(log2(SLOTS * sqrt(n_bytes) + 1)))
 
 
 def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
-    """The byte tree, and each predictor's guess for each slot on the logistic scale, 0 where nothing was seen."""
+    """The byte tree, and each predictor's guess for each slot in steps of ``STEP`` on the logistic scale, 0 if unseen."""
     seen = byte_counts(texts)
-    tree = ByteTree(seen)
-    bits = min(MAX_BITS, max(MIN_BITS, int(seen.sum() // SLOT_BYTES).bit_length()))
+    tree, bits = ByteTree(seen), slot_bits(int(seen.sum()))
+    parts = (2 << bits) // PART  # of each predictor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), 2 << bits), np.uint32)
+        waiting: list[list[np.ndarray]] = [[] for _ in ORDERS]
+        tallies: list[list[np.ndarray]] = [[] for _ in ORDERS]
+
+        def settle(k: int) -> None:
+            tallies[k].append(tally(np.concatenate(waiting[k])))
+            waiting[k].clear()
+            if sum(map(len, tallies[k])) > HELD:
+                tallies[k][:] = [merged(tallies[k])]
+
         for part in groups(batches, 0, COUNT_BYTES):
             data, starts, ends = padded(part.column(0).to_pylist())
             inside = np.zeros(len(data) + 1, np.int8)
@@ -164,18 +209,36 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
             own = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
             _, nodes, turns, *contexts = tree.steps(data[own], [c[own] for c in context_hashes(data)])
             for k, context in enumerate(contexts):
-                slot = slots(context, nodes, bits) * np.uint32(2) + turns
-                np.add.at(counts[k], slot.astype(np.intp), np.uint32(1))
-        salt = TaskContext.get().partitionId() % 64
-        for part, vector in enumerate(np.split(counts.reshape(-1), counts.size // PART) if counts.any() else []):
-            yield _vector(part, salt, vector)
-
-    summed = _add_up(_add_up(texts.mapInArrow(run, VECTOR), "part", "salt"), "part")
-    counts = np.zeros((len(ORDERS) * (2 << bits)) // PART * PART, np.float32)
-    for row in summed.toLocalIterator():  # len(ORDERS) * 2**(MAX_BITS + 1) numbers at most
-        counts[row["part"] * PART : (row["part"] + 1) * PART] = np.frombuffer(row["counts"], np.uint32)
-    zero, one = counts.reshape(len(ORDERS), -1, 2).transpose(2, 0, 1)
-    return tree, np.log((one + ADD) / (zero + ADD)).astype(np.float32)
+                waiting[k].append(slots(context, nodes, bits) * np.uint32(2) + turns)
+                if sum(map(len, waiting[k])) > SORTED:
+                    settle(k)
+                if tallies[k] and len(tallies[k][0]) > HELD // 2:  # merging no longer makes room
+                    yield from _pages(merged(tallies[k]), k * parts)
+                    tallies[k].clear()
+        for k in range(len(ORDERS)):
+            if waiting[k]:
+                settle(k)
+            if tallies[k]:
+                yield from _pages(merged(tallies[k]), k * parts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, total in _summed(batches):
+            found = np.flatnonzero(total).astype(np.uint64)
+            yield from _pages(found << HALF | np.minimum(total[found], MOST), part)
+
+    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, total in _summed(batches):
+            zero, one = total.reshape(-1, 2).T
+            steps = np.log((one + ADD) / (zero + ADD)) / STEP
+            yield pa.RecordBatch.from_pydict({"part": [part], "guesses": [steps.round().clip(-127, 127).astype(np.int8).tobytes()]})
+
+    # Two passes, so that the pages of one part, which come from all tasks, are first added up by several.
+    pages = texts.mapInArrow(run, PAGES).repartition("part", "salt").sortWithinPartitions("part").mapInArrow(add_up, PAGES)
+    pages = pages.repartition("part").sortWithinPartitions("part").mapInArrow(guess, "part bigint, guesses binary")
+    guesses = np.zeros((len(ORDERS) * parts, PART // 2), np.int8)
+    for row in pages.toLocalIterator():
+        guesses[row["part"]] = np.frombuffer(row["guesses"], np.int8)
+    return tree, guesses.reshape(len(ORDERS), -1)
 
 
 def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) -> np.ndarray:
@@ -199,7 +262,7 @@ def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) ->
         own = np.arange(int(lengths.sum())) + np.repeat(at[rows] - first, lengths)
         n_steps, nodes, turns, *before = tree.steps(data[own], [c[own] for c in contexts])
         inputs = [
-            guess.take(slots(context, nodes, bits).astype(np.intp), mode="clip")
+            guess.take(slots(context, nodes, bits).astype(np.intp), mode="clip") * np.float32(STEP)
             for guess, context in zip(guesses, before, strict=True)
         ]
         seen = (inputs[-1] != 0).astype(np.float32)
@@ -209,7 +272,7 @@ def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) ->
         begin = np.cumsum(per_text) - per_text
         mix = sum(np.repeat(w[rows], per_text) * x for w, x in zip(weights, gated, strict=True))
         sign = turns.astype(np.float32) * 2 - 1
-        against = 1 + np.exp(np.minimum(-mix * sign, 15))  # one over the probability of the turn taken
+        against = 1 + np.exp(-sign * mix.clip(-15, 15))  # one over the probability of the turn taken
         total[rows] -= np.add.reduceat(np.log(against), begin, dtype=np.float64)
         error = sign - sign / against
         for w, x in zip(weights, gated, strict=True):
