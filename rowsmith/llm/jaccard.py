@@ -10,6 +10,8 @@ tiles, and each tile is searched for links:
 * Each set has a hashed bitmap.  From the bits in which two bitmaps differ
   follows the greatest overlap that the sets can have; most pairs end here.
 * What is left is decided exactly by intersecting the sorted arrays.
+* Groups of candidates too large for one tile are first split by their rarest
+  shingles, so texts that only share a template aren't compared pair by pair.
 * Pairs that are already connected are skipped, so a group of thousands of
   copies costs one comparison each, and no list of pairs is ever made.
 
@@ -201,19 +203,77 @@ def tile_places(members: DataFrame) -> DataFrame:
 TILES = "array<struct<band:int,mixed:boolean,i:int,j:int>>"
 
 
+def _sets(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[bool]]:
+    """The sets of a batch's texts, its last column, and whether each is of the class that its first column names."""
+    found = [shingles(t.as_py()) for t in batch.columns[-1]]
+    return found, [signed_class(x) == c.as_py() for x, c in zip(found, batch.column(0), strict=True)]
+
+
+def sharing(keys: DataFrame, *by: str) -> DataFrame:
+    """Groups of classes that are connected by equal keys, as (node, root)."""
+    shared = keys.groupBy(*by).agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    pairs = keys.join(shared, list(by)).where("class <> least")
+    return components(pairs.select(F.col("class").alias("a"), F.col("least").alias("b")))
+
+
+def split_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Split those candidate groups that are too large for one tile, without losing a link.
+
+    Texts made from one template share much, and fall into one large group even if no two are similar enough.  But in
+    any order of all shingles, two similar sets share one of the first quarter of theirs.  With the rarest first, what
+    comes from the template stands last, so only sets that share rarer shingles as well stay together.  How common a
+    shingle is within the large groups is told by a fixed number of counters; where two shingles fall on one counter,
+    the order is less apt but the same for all.
+    """
+    sizes = members.groupBy("root").agg(F.sum("n").alias("total"))
+    large = materialize(sizes.where(F.col("total") > TILE_SHINGLES).select("root"), "large-groups")
+    if large.isEmpty():
+        return members
+    inside = members.join(large, "root", "left_semi")
+    texts = docs.join(inside, docs["doc_id"] == inside["id"]).select("class", "root", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for values in _sets(batch)[0]:
+                np.add.at(total, (values % np.uint64(COUNTERS)).astype(np.int64), 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"counter": found, "n": total[found]})
+
+    counted = texts.mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)  # the counters bound what is gathered here and sent to the tasks
+    common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = []
+            for values, right in zip(*_sets(batch), strict=True):
+                order = np.lexsort((values, sent.value[(values % np.uint64(COUNTERS)).astype(np.int64)]))
+                upto = len(values) * (100 - PERCENT) // 100 + 1 if right else 0
+                firsts.append(values[order[:upto]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(firsts, pa.list_(pa.int64()))], names=["class", "root", "keys"]
+            )
+
+    keys = texts.mapInArrow(rarest, "class bigint, root bigint, keys array<bigint>")
+    keys = materialize(keys.select("class", "root", F.explode("keys").alias("key")), "rare-shingles")
+    parts = inside.drop("root").join(sharing(keys, "root", "key"), F.col("class") == F.col("node")).drop("node")
+    return members.join(large, "root", "left_anti").select(*members.columns).unionByName(parts)
+
+
+COUNTERS = 1 << 20
+
+
 def _links(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
     """Links that connect all similar classes, each class given by its least document id."""
     keys = classes.where("class is not null").select("class", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    maybe = components(
-        keys.join(shared, "key").where("class <> least").select(F.col("class").alias("a"), F.col("least").alias("b"))
-    )
-    placed = tile_places(members.join(maybe, F.col("class") == F.col("node")).select("class", "id", "n", "root"))
+    maybe = members.join(sharing(keys, "key"), F.col("class") == F.col("node")).select("class", "id", "n", "root")
+    placed = tile_places(split_groups(docs, maybe))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t.as_py()) for t in batch.column(4)]
-            right = [signed_class(x) == c.as_py() for x, c in zip(found, batch.column(0), strict=True)]
+            found, right = _sets(batch)
             columns = [*batch.columns[1:4], pa.array([x.tobytes() for x in found], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "root", "tiles", "shingles"]).filter(
                 pa.array(right, pa.bool_())
