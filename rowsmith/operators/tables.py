@@ -49,6 +49,14 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def spread(df: DataFrame, times: int) -> DataFrame:
+    """Deal the rows evenly to ``times`` as many tasks as read them now, so that a task's share doesn't grow with the table.
+
+    A task that scans compressed columns may hold many times their size in rows.
+    """
+    return df.repartition(times * max(1, df.rdd.getNumPartitions()))
+
+
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Overwrite only the partitions of ``by`` present in ``df``."""
     (
