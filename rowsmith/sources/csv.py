@@ -22,9 +22,15 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered CSV files, one per task."""
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+LINES_PER_FILE = 500_000
+
+
+def write_csv(df: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Overwrite ``path`` with headered CSV files of at most ``lines_per_file`` lines.
+
+    Quoted values may span lines, so each file is read by one task; many files keep that task's share small.
+    """
+    df.write.mode("overwrite").options(**_COMMON).option("maxRecordsPerFile", lines_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
