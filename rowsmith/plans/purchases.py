@@ -135,8 +135,9 @@ def longest_run_without_reorder(lines: DataFrame) -> DataFrame:
     Purchases are distinct by customer, time, invoice and product, and follow one another in that order.
     """
     bought = lines.where(F.col("CustomerID").isNotNull() & (F.col("Quantity") > 0) & ~is_cancellation())
-    dated = with_invoice_dates(bought.select("CustomerID", "InvoiceDate", "InvoiceNo", "StockCode").distinct())
-    purchases = dated.drop("InvoiceDate").distinct().where(F.col("invoice_ts").isNotNull())
+    dated = with_invoice_dates(bought.select("CustomerID", "InvoiceDate", "InvoiceNo", "StockCode"))
+    # Written once, since the runs read them twice; undated ones go afterwards, or the filter would parse dates again.
+    purchases = materialize(dated.drop("InvoiceDate").distinct(), "purchases").where(F.col("invoice_ts").isNotNull())
     order = [F.col("invoice_ts"), F.col("InvoiceNo"), F.col("StockCode")]
     runs = longest_distinct_rows(purchases, "CustomerID", "invoice_date", order, "StockCode")
     return runs.withColumnRenamed("items", "products")

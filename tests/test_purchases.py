@@ -109,3 +109,15 @@ def test_pairs_on_the_edge_of_one_percent(spark):
     got = {(r.item_a, r.item_b): tuple(r)[2:] for r in purchases.frequent_product_pairs(lines).collect()}
     assert got == {("A", "B"): (2, 2 / 200, 1.0, 1.0), ("A", "D"): (2, 2 / 200, 1.0, 1.0)}
     assert purchases.frequent_product_pairs(lines.limit(0)).count() == 0
+
+
+def test_purchases_are_worked_out_once(spark, monkeypatch):
+    given = []
+
+    def note(df, *args):
+        given.append(df)
+        return longest_distinct_rows(df, *args)
+
+    monkeypatch.setattr(purchases, "longest_distinct_rows", note)
+    purchases.longest_run_without_reorder_job(spark, data_dir("sf0.001"))
+    assert "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
