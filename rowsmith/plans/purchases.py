@@ -33,19 +33,22 @@ def match_cancelled_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     separately.
 
     The open sales form a stack.  A sale raises its height by one and a cancellation lowers it, so the sale that a
-    cancellation takes is the last one that rose to the height from which it falls.
+    cancellation takes is the last one that rose to the height from which it falls.  Only sales that share customer,
+    product and quantity with a cancellation are stacked; nothing can reverse the others.
     """
     cancels = is_cancellation() & (F.col("Quantity") < 0)
     sells = ~is_cancellation() & (F.col("Quantity") > 0)
     moves = with_invoice_dates(lines.where(cancels | sells)).withColumn("_step", F.signum("Quantity").cast("int"))
-    moves = materialize(moves, "sales-and-cancellations")
+    moves = materialize(moves.withColumn("_size", F.abs("Quantity")), "sales-and-cancellations")
     can_match = F.col("CustomerID").isNotNull() & F.col("invoice_ts").isNotNull()
 
     key = ["CustomerID", "StockCode", "_size"]
+    cancelled_keys = moves.where(can_match & (F.col("_step") < 0)).select(*key, F.lit(True).alias("_cancelled")).distinct()
+    moves = materialize(moves.join(cancelled_keys, key, "left"), "marked-lines")
+    can_match = can_match & F.col("_cancelled").isNotNull()
     order = ["invoice_ts", F.desc("_step"), "InvoiceNo", "InvoiceDate", "UnitPrice", "Description", "Country"]
-    sized = moves.where(can_match).withColumn("_size", F.abs("Quantity"))
     # Lines equal in all of these columns are interchangeable; once placed and written, they stay told apart.
-    placed = materialize(add_running(sized, key, "invoice_date", order, {"_place": ("sum", F.lit(1))}), "placed-lines")
+    placed = materialize(add_running(moves.where(can_match), key, "invoice_date", order, {"_place": ("sum", F.lit(1))}), "placed-lines")
     stacked = add_running(placed, key, "invoice_date", [F.col("_place")], {"_height": ("sum", F.col("_step"))})
     level = F.when(F.col("_step") > 0, F.col("_height")).otherwise(F.col("_height") + 1)
     # At one level, sales and cancellations take turns.

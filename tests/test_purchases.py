@@ -121,3 +121,18 @@ def test_purchases_are_worked_out_once(spark, monkeypatch):
     monkeypatch.setattr(purchases, "longest_distinct_rows", note)
     purchases.longest_run_without_reorder_job(spark, data_dir("sf0.001"))
     assert "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_sales_that_may_be_reversed_are_stacked(spark, monkeypatch):
+    rows = [(no, code, None, n, "1/2/2023 8:00", 1.0, 7, "Norway") for no, code, n in [("1", "a", 2), ("1", "b", 2), ("1", "a", 3), ("C2", "a", -2)]]
+    stacked = []
+
+    def note(df, *args):
+        stacked.append(df.count())
+        return add_running(df, *args)
+
+    monkeypatch.setattr(purchases, "add_running", note)
+    cancelled, standing = purchases.match_cancelled_lines(spark.createDataFrame(rows, SCHEMAS["invoice_lines"]))
+    assert stacked == [2, 2]
+    assert [r.sale_invoice for r in cancelled.collect()] == ["1"]
+    assert sorted((r.StockCode, r.Quantity) for r in standing.collect()) == [("a", 3), ("b", 2)]
