@@ -24,6 +24,7 @@ from rowsmith.functions.money import exact_cents, line_value_cents
 from rowsmith.functions.scoring import DEFAULT_CUTS
 from rowsmith.operators.joins import join_null_safe
 from rowsmith.operators.ranking import score_in_groups, top_n_per_group
+from rowsmith.operators.tables import spread
 from rowsmith.session import fresh_output_dir, materialize
 from rowsmith.sources.csv import read_csv
 from rowsmith.sources.tables import SCHEMAS, read_table, table_path
@@ -240,8 +241,12 @@ def country_distinct_customers_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def invoice_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One copy of every distinct invoice line (all eight columns compared)."""
-    return _lines(spark, tables_dir).dropDuplicates()
+    """One copy of every distinct invoice line (all eight columns compared).
+
+    Each task drops the copies in its share before the shuffle, so a line with very many copies isn't gathered in one.
+    It keeps the share's distinct lines in memory, so the shares are made small.
+    """
+    return spread(_lines(spark, tables_dir), 16).dropDuplicates()
 
 
 def quarantine_reason() -> Column:

@@ -58,3 +58,7 @@ def test_percentile_window_is_partitioned_by_value_range(spark):
     plan = _plan(add_better_counts(df, [("v", False, "b")], rows_per_range=100))
     assert "Bucketizer" in plan or "_r" in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_copies_are_dropped_in_small_shares(spark, tiny_dir):
+    assert "RoundRobinPartitioning" in _plan(invoices.invoice_dedupe_job(spark, tiny_dir))
