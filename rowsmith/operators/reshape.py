@@ -62,9 +62,14 @@ def pivot_first(
     """Long to wide: one column per name holding its first value by ``order_by``.
 
     ``names`` is required so the output schema is stable and no extra job is
-    needed to discover the names.
+    needed to discover the names.  Each key's values are gathered by name and
+    spread over the columns last, so no task holds many wide rows at once.
     """
-    return df.groupBy(*keys).pivot(name, list(names)).agg(F.min_by(F.col(value), order_by))
+    first = df.groupBy(*keys, name).agg(F.min_by(F.col(value), order_by).alias("_first"))
+    entry = F.struct(F.col(name).alias("name"), F.col("_first").alias("value"))
+    listed = F.collect_list(F.when(F.col(name).isin(*names), entry))
+    found = first.groupBy(*keys).agg(F.map_from_entries(listed).alias("_found"))
+    return found.select(*keys, *[F.try_element_at("_found", F.lit(n)).alias(str(n)) for n in names])
 
 
 def top1_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str]) -> DataFrame:

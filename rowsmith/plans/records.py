@@ -20,6 +20,7 @@ from rowsmith.operators.reshape import (
 )
 from rowsmith.operators.running import add_running
 from rowsmith.operators.sequences import top_k_sum
+from rowsmith.operators.tables import spread
 from rowsmith.session import materialize
 from rowsmith.sources.tables import read_table
 
@@ -152,7 +153,7 @@ def viewer_ratings_wide(ratings: DataFrame, titles: Sequence[str]) -> DataFrame:
     A title rated more than once counts with its smallest position in a list, and the lowest rating on a tie between
     repeated handle rows.  A column has its title's name.
     """
-    rated = flatten_struct_array(ratings, ["name"], "movieRatings").where(F.col("movieName").isin(*titles))
+    rated = flatten_struct_array(spread(ratings, 16), ["name"], "movieRatings").where(F.col("movieName").isin(*titles))
     first = F.struct("position", "rating")
     wide = pivot_first(rated, ["name"], "movieName", "rating", first, titles)
     return join_null_safe(ratings.select("name").distinct(), wide, ["name"], "left")

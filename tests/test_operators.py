@@ -78,3 +78,10 @@ def test_days_between_signs_and_nulls(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 10), dt.date(2024, 1, 1)), (dt.date(2024, 1, 1), None)],
                                "a date, b date")
     assert [r.d for r in df.select(days_between("a", "b").alias("d")).collect()] == [-9, None]
+
+
+def test_pivot_adds_the_columns_after_gathering(spark):
+    df = spark.createDataFrame([("a", "x", 2.0), ("a", "x", 1.0), ("b", "other", 3.0), ("c", None, 4.0)], "k string, name string, v double")
+    wide = pivot_first(df, ["k"], "name", "v", F.col("v"), ["x", "y"])
+    assert "pivotfirst" not in wide._jdf.queryExecution().toString().lower()
+    assert sorted(map(tuple, wide.collect())) == [("a", 1.0, None), ("b", None, None), ("c", None, None)]
