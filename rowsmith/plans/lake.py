@@ -62,19 +62,20 @@ def read_invoice_lake(spark: SparkSession, path: str) -> DataFrame:
 def erase_customers(spark: SparkSession, path: str, customers: DataFrame) -> None:
     """Remove the customers listed in ``customers.CustomerID`` from the lake table; their lines stay, without an id.
 
-    Only months in which they bought are rewritten, so erasing again changes nothing.  A stopped run is finished by
+    Only months in which they bought are rewritten, so erasing again changes nothing.  The list is sent to every task,
+    so that the table needn't be shuffled to meet it; erase hundreds of millions in several runs.  A stopped run is finished by
     the next erasure or load.  Folders named ``.spark-staging-*``, which a stopped writer may leave in the table, are
     not read by anyone but may hold old lines; clear them once no writer runs.
     """
     finish_rewrite(spark, path, LAKE_SCHEMA, ["invoice_month"])
-    listed = customers.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct()
+    listed = F.broadcast(customers.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct())
     table = read_invoice_lake(spark, path)
     touched = table.join(listed, "CustomerID", "left_semi").select("invoice_month").distinct().collect()  # months
     if not touched:
         return
     month = F.col("invoice_month")
     rows = table.where(month.isin([r[0] for r in touched if r[0]]) | (month.isNull() & F.lit((None,) in touched)))
-    rows = rows.join(listed.withColumn("_erased", F.lit(True)), "CustomerID", "left")
+    rows = rows.join(F.broadcast(listed.withColumn("_erased", F.lit(True))), "CustomerID", "left")
     kept = F.when(F.col("_erased").isNull(), F.col("CustomerID"))
     rewrite_partitions(rows.withColumn("CustomerID", kept).select(*LAKE_COLUMNS), path, ["invoice_month"])
 

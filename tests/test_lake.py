@@ -180,3 +180,17 @@ def test_stopped_erasure_is_finished(spark, odd_dir, scratch, monkeypatch):
     lake.load_invoice_months(lines, path)
     lake.erase_customers(spark, path, everyone.limit(0))
     assert len(_stored_customers(path)) > 1
+
+
+def test_erasure_does_not_shuffle_the_table_to_find_customers(spark, tiny_dir, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{tiny_dir}/invoice_lines.parquet")
+    lake.load_invoice_months(lines, scratch + "/lake")
+    plans = []
+    monkeypatch.setattr(lake, "rewrite_partitions", lambda df, *args: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lake.erase_customers(spark, scratch + "/lake", lines.select("CustomerID"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
