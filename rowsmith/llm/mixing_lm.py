@@ -38,12 +38,13 @@ from rowsmith.session import materialize
 ORDERS = (2, 3, 5)
 SLOTS = 50  # of each predictor, times the square root of the training bytes
 PART = 1 << 15  # counts that are summed up together
-SORTED, HELD = 1 << 22, 1 << 22  # steps sorted at once, and counts held by a task, for each predictor
-HALF, MOST = np.uint64(32), np.uint64(2**32 - 1)
+SORTED, HELD = 1 << 23, 1 << 22  # bytes sorted at once with those before them, and counts held for each predictor
+PAIRS = 1 << 19  # bytes with their contexts that are turned into steps at once
+BYTE, HALF, MOST = np.uint64(8), np.uint64(32), np.uint64(2**32 - 1)
 STEP = 0.1  # guesses are kept as whole numbers of such steps, one byte each
 COMMON = 200_000  # a word is common if it makes up more than one in so many; so there are fewer of them
-ADD, STEP_BYTES, SIDE_BY_SIDE = 0.4, 16, 4096
-COUNT_BYTES, SCORE_BYTES = 60_000, 4_000_000  # texts handled at once
+ADD, STEP_BYTES, SIDE_BY_SIDE = 0.4, 16, 2048
+COUNT_BYTES, SCORE_BYTES = 60_000, 8_000_000  # texts handled at once
 RATE, START = 0.01, (0.3, 0.4, 0.5)
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -130,20 +131,44 @@ def byte_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def tally(keys: np.ndarray) -> np.ndarray:
-    """How often each key occurs, as sorted numbers with the key in the upper and the count in the lower half."""
-    keys = np.sort(keys)
-    first = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
-    return keys[first].astype(np.uint64) << HALF | np.diff(first, append=len(keys)).astype(np.uint64)
+def distinct(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Different ones of sorted values, and how often each occurs or the sum of its counts."""
+    first = np.flatnonzero(np.concatenate([values[:1] >= 0, values[1:] != values[:-1]]))
+    if counts is None:
+        return values[first], np.diff(first, append=len(values)).astype(np.uint64)
+    return values[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def grams(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The byte at each place and those before it as one number, the nearest in the highest digits."""
+    out = data[places].astype(np.uint64)
+    for k in range(1, max(ORDERS) + 1):
+        out = out << BYTE | data[places - k]
+    return out
+
+
+def step_tallies(found: np.ndarray, tree: ByteTree, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each predictor, how often each turn was taken at each slot, as tallies of a bounded number of steps.
+
+    Equal bytes after equal contexts take equal steps, so each such pair is looked up once.
+    """
+    found, counts = distinct(np.sort(found))
+    for k, order in reversed(list(enumerate(ORDERS))):
+        found, counts = distinct(found >> BYTE * np.uint64(max(ORDERS) - order) << BYTE * np.uint64(max(ORDERS) - order), counts)
+        for at in range(0, len(found), PAIRS):
+            # each number's bytes, written out in the order of the text
+            text = found[at : at + PAIRS].astype("<u8").view(np.uint8)
+            last = slice(max(ORDERS), None, 8)
+            n_steps, nodes, turns, context = tree.steps(text[last], [context_hashes(text)[k][last]])
+            keys = slots(context, nodes, bits) * np.uint32(2) + turns
+            yield k, merged([keys.astype(np.uint64) << HALF | np.repeat(np.minimum(counts[at : at + PAIRS], MOST), n_steps)])
 
 
 def merged(tallies: list[np.ndarray]) -> np.ndarray:
     """One tally with the sums of several."""
     both = np.sort(np.concatenate(tallies))
-    keys = both >> HALF
-    first = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
-    sums = np.add.reduceat(both & MOST, first) if len(first) else both
-    return keys[first] << HALF | np.minimum(sums, MOST)
+    keys, sums = distinct(both >> HALF, both & MOST)
+    return keys << HALF | np.minimum(sums, MOST)
 
 
 def _pages(tally: np.ndarray, first_part: int) -> Iterator[pa.RecordBatch]:
@@ -192,32 +217,30 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
     parts = (2 << bits) // PART  # of each predictor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[np.ndarray]] = [[] for _ in ORDERS]
+        waiting: list[np.ndarray] = []
         tallies: list[list[np.ndarray]] = [[] for _ in ORDERS]
 
-        def settle(k: int) -> None:
-            tallies[k].append(tally(np.concatenate(waiting[k])))
-            waiting[k].clear()
-            if sum(map(len, tallies[k])) > HELD:
-                tallies[k][:] = [merged(tallies[k])]
+        def settle() -> Iterator[pa.RecordBatch]:
+            found = np.concatenate(waiting)
+            waiting.clear()
+            for k, counts in step_tallies(found, tree, bits):
+                tallies[k].append(counts)
+                if sum(map(len, tallies[k])) > HELD:
+                    tallies[k][:] = [merged(tallies[k])]
+                    if len(tallies[k][0]) > HELD // 2:  # merging no longer makes room
+                        yield from _pages(tallies[k].pop(), k * parts)
 
         for part in groups(batches, 0, COUNT_BYTES):
             data, starts, ends = padded(part.column(0).to_pylist())
             inside = np.zeros(len(data) + 1, np.int8)
             inside[starts] = 1
             inside[ends] -= 1
-            own = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
-            _, nodes, turns, *contexts = tree.steps(data[own], [c[own] for c in context_hashes(data)])
-            for k, context in enumerate(contexts):
-                waiting[k].append(slots(context, nodes, bits) * np.uint32(2) + turns)
-                if sum(map(len, waiting[k])) > SORTED:
-                    settle(k)
-                if tallies[k] and len(tallies[k][0]) > HELD // 2:  # merging no longer makes room
-                    yield from _pages(merged(tallies[k]), k * parts)
-                    tallies[k].clear()
+            waiting.append(grams(data, np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))))
+            if sum(map(len, waiting)) > SORTED:
+                yield from settle()
+        if waiting:
+            yield from settle()
         for k in range(len(ORDERS)):
-            if waiting[k]:
-                settle(k)
             if tallies[k]:
                 yield from _pages(merged(tallies[k]), k * parts)
 
@@ -244,44 +267,76 @@ def train(texts: DataFrame) -> tuple[ByteTree, np.ndarray]:
 def text_log10(texts: list[str | None], tree: ByteTree, guesses: np.ndarray) -> np.ndarray:
     """The log10 probability of each text.
 
-    Texts are read side by side, a few bytes of each at a time, the longest first; where
-    one ends the next begins.  Every text has weights of its own, so its score
-    doesn't depend on its neighbours.
+    Texts of similar length are read side by side, a few bytes of each at a time.  Every
+    text has weights of its own, so its score doesn't depend on its neighbours.
     """
     data, starts, ends = padded(texts)
-    contexts, bits = context_hashes(data), int(guesses.shape[1]).bit_length() - 1
-    # One set of weights for steps that the longest context knows, one for the rest, where it says nothing.
-    weights = np.tile(np.array(START + START[:-1], np.float32)[:, None], (1, len(texts)))
-    total, at, waiting = np.zeros(len(texts)), starts.copy(), np.argsort(starts - ends, kind="stable")
-    rows = waiting[:0]
-    while len(rows) or len(waiting):
-        free = SIDE_BY_SIDE - len(rows)
-        rows, waiting = np.concatenate([rows, waiting[:free]]), waiting[free:]
-        lengths = np.minimum(ends[rows] - at[rows], STEP_BYTES)
-        first = np.cumsum(lengths) - lengths
-        own = np.arange(int(lengths.sum())) + np.repeat(at[rows] - first, lengths)
-        n_steps, nodes, turns, *before = tree.steps(data[own], [c[own] for c in contexts])
-        inputs = [
-            guess.take(slots(context, nodes, bits).astype(np.intp), mode="clip") * np.float32(STEP)
-            for guess, context in zip(guesses, before, strict=True)
-        ]
-        seen = (inputs[-1] != 0).astype(np.float32)
-        known = [x * seen for x in inputs[:-1]]
-        gated = [*known, inputs[-1], *(x - y for x, y in zip(inputs, known, strict=False))]
-        per_text = np.add.reduceat(n_steps, first)
-        begin = np.cumsum(per_text) - per_text
-        mix = sum(np.repeat(w[rows], per_text) * x for w, x in zip(weights, gated, strict=True))
-        sign = turns.astype(np.float32) * 2 - 1
-        against = 1 + np.exp(-sign * mix.clip(-15, 15))  # one over the probability of the turn taken
-        total[rows] -= np.add.reduceat(np.log(against), begin, dtype=np.float64)
-        error = sign - sign / against
-        for w, x in zip(weights, gated, strict=True):
-            w[rows] += (RATE / 8 * np.add.reduceat(error * x, begin)).clip(-0.1, 0.1)
-        at[rows] += lengths
-        rows = rows[at[rows] < ends[rows]]
+    contexts = context_hashes(data)
+    total, by_length = np.zeros(len(texts)), np.argsort(starts - ends, kind="stable")
+    for at in range(0, len(texts), SIDE_BY_SIDE):
+        rows = by_length[at : at + SIDE_BY_SIDE]
+        total[rows] = _log_side_by_side(data, contexts, starts[rows], ends[rows], tree, guesses)
     return total / log(10)
 
 
+def _log_side_by_side(
+    data: np.ndarray, contexts: list[np.ndarray], starts: np.ndarray, ends: np.ndarray, tree: ByteTree, guesses: np.ndarray
+) -> np.ndarray:
+    """The natural logarithm of each text's probability; the longest text comes first."""
+    # Every text's first bytes, then the next bytes of all texts that have more, and so on.
+    n_blocks = -((starts - ends) // STEP_BYTES)
+    going_on = np.searchsorted(-n_blocks, -np.arange(n_blocks[0]))  # texts that have such a block
+    upto = np.cumsum(going_on)
+    row = np.arange(upto[-1]) - np.repeat(upto - going_on, going_on)
+    at = starts[row] + STEP_BYTES * np.repeat(np.arange(n_blocks[0]), going_on)
+    lengths, logs = np.minimum(ends[row] - at, STEP_BYTES), np.empty(len(row))
+    # One set of weights for steps that the longest context knows, one for the rest, where it says nothing.
+    weights = np.tile(np.array(START + START[:-1], np.float32)[:, None], (1, len(starts)))
+    turn, done = 0, 0
+    while turn < len(upto):
+        # What doesn't depend on the weights is looked up for several turns together if few texts are left.
+        last = max(turn + 1, int(np.searchsorted(upto, done + SIDE_BY_SIDE, side="right")))
+        now = slice(done, int(upto[last - 1]))
+        first = np.cumsum(lengths[now]) - lengths[now]
+        own = np.arange(int(lengths[now].sum())) + np.repeat(at[now] - first, lengths[now])
+        n_steps, *steps = tree.steps(data[own], [c[own] for c in contexts])
+        inputs, per_block = _signed_guesses(guesses, *steps), np.add.reduceat(n_steps, first)
+        begin = np.cumsum(per_block) - per_block
+        against = np.empty(inputs.shape[1], np.float32)  # one over the probability of the turn taken
+        for n in going_on[turn:last].tolist():
+            blocks = slice(done - now.start, done - now.start + n)
+            first, counts = begin[blocks], per_block[blocks]
+            steps = slice(int(first[0]), int(first[-1] + counts[-1]))
+            first, odds, mix = first - first[0], against[steps], np.zeros(steps.stop - steps.start, np.float32)
+            for w, x in zip(weights, inputs, strict=True):
+                own = np.repeat(w[:n], counts)
+                own *= x[steps]
+                mix -= own
+            np.exp(mix.clip(-15, 15, out=mix), out=odds)
+            odds += 1
+            error = 1 - np.divide(1, odds, out=mix)
+            for w, x in zip(weights, inputs, strict=True):
+                w[:n] += (RATE / 8 * np.add.reduceat(np.multiply(error, x[steps], out=mix), first)).clip(-0.1, 0.1)
+            done += n
+        logs[now] = np.add.reduceat(np.log(against).astype(np.float64), begin)
+        turn = last
+    return -np.bincount(row, logs)
+
+
+def _signed_guesses(guesses: np.ndarray, nodes: np.ndarray, turns: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
+    """What each weight is multiplied with at each step, positive if it speaks for the turn taken."""
+    bits, sign = int(guesses.shape[1]).bit_length() - 1, turns.astype(np.int8) * np.int8(2) - np.int8(1)
+    inputs = np.empty((2 * len(ORDERS) - 1, len(nodes)), np.float32)
+    for x, guess, context in zip(inputs, guesses, contexts, strict=False):
+        x[:] = guess.take(slots(context, nodes, bits).astype(np.intp), mode="clip") * sign
+        x *= np.float32(STEP)
+    unseen = (inputs[len(ORDERS) - 1] == 0).astype(np.float32)
+    for known, rest in zip(inputs, inputs[len(ORDERS) :], strict=False):
+        np.multiply(known, unseen, out=rest)
+        known -= rest
+    return inputs
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs; one row per word, without the end marks."""
     words = texts.select(F.explode(F.split("text", "[ \\t\\n\\x0B\\f\\r]+")).alias("word"))
@@ -321,10 +376,10 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
             for text in texts:
                 words = text.encode("utf-8", "replace").translate(LOWER).split()  # for bytes, at ASCII blanks only
                 values = list(map(logs.get, words))
-                found = [v for v in values if v is not None]
+                n_rare = values.count(None)
                 n_tokens.append(len(words) + 1)
-                known.append(len(found) + (n_texts > 0))
-                base.append(sum(found) + end)
+                known.append(len(words) - n_rare + (n_texts > 0))
+                base.append(sum(filter(None, values)) + end)  # no word has the value zero
                 rare.append([w for w, v in zip(words, values, strict=True) if v is None])
             columns = [part.column(0), part.column(2), n_tokens, known, base, text_log10(texts, tree, guesses), rare]
             arrays = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, TYPES, strict=True)]
