@@ -74,3 +74,29 @@ def test_word_model_equals_its_formula(spark):
         base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), total)
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
+
+
+def test_repeated_text_is_looked_up_once(monkeypatch):
+    looked_up = []
+    steps = mixing_lm.ByteTree.steps
+    monkeypatch.setattr(mixing_lm.ByteTree, "steps", lambda self, data, contexts: looked_up.append(len(data)) or steps(self, data, contexts))
+    tree = mixing_lm.ByteTree(np.arange(256))
+    data, starts, ends = mixing_lm.padded(["The same notice stands below every page."])
+    once = mixing_lm.grams(data, np.arange(starts[0], ends[0]))
+    single = dict(mixing_lm.step_tallies(once, tree, 14))
+    n_single = sum(looked_up)
+    often = dict(mixing_lm.step_tallies(np.tile(once, 500), tree, 14))
+    assert sum(looked_up) == 2 * n_single
+    for k, counts in single.items():
+        assert (often[k] >> mixing_lm.HALF == counts >> mixing_lm.HALF).all()
+        assert ((often[k] & mixing_lm.MOST) == 500 * (counts & mixing_lm.MOST)).all()
+
+
+def test_scores_do_not_depend_on_other_texts(monkeypatch):
+    texts = made_up(40, 3)
+    tree = mixing_lm.ByteTree(np.arange(256))
+    guesses = np.random.default_rng(2).integers(-9, 10, (len(mixing_lm.ORDERS), 1 << 14)).astype(np.int8)
+    alone = [mixing_lm.text_log10([text], tree, guesses)[0] for text in texts]
+    for side_by_side in (3, 2048):
+        monkeypatch.setattr(mixing_lm, "SIDE_BY_SIDE", side_by_side)
+        assert mixing_lm.text_log10(texts, tree, guesses).tolist() == alone
