match_cancelled_lines: parse and rewrite only lines that a cancellation involves

Symptom: every invoice line was parsed, written and read again in each step, though most sales have no matching cancellation.
Evidence: over 6.1 million lines, 47.0 million rows were read in all; parsing dates and writing all lines took 45 of about 130 CPU seconds.
Fix: mark the lines that share customer, product and quantity with a cancellation first; only those and the cancellations are dated, stacked and written between steps, and the other sales go straight to the standing sales.
Effect: at 1 GB of input CPU 1810 -> 1076 s, shuffle 6.21 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 4.03 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11077 -> 5241 s, shuffle 39.25 -> 36.19 GB, spill 0.00 -> 0.00 GB, read 47.52 -> 25.76 GB, longest task 115 -> 20 s, peak JVM execution memory of a task 504 -> 437 MB; with hot keys, at 1 GB of input CPU 2034 -> 1685 s, shuffle 8.40 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.05 GB, longest task 69 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -38,13 +38,18 @@ def match_cancelled_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cancels = is_cancellation() & (F.col("Quantity") < 0)
     sells = ~is_cancellation() & (F.col("Quantity") > 0)
-    moves = with_invoice_dates(lines.where(cancels | sells)).withColumn("_step", F.signum("Quantity").cast("int"))
-    moves = materialize(moves.withColumn("_size", F.abs("Quantity")), "sales-and-cancellations")
     can_match = F.col("CustomerID").isNotNull() & F.col("invoice_ts").isNotNull()
-
     key = ["CustomerID", "StockCode", "_size"]
-    cancelled_keys = moves.where(can_match & (F.col("_step") < 0)).select(*key, F.lit(True).alias("_cancelled")).distinct()
+    moves = lines.where(cancels | sells).withColumn("_size", F.abs("Quantity"))
+    dated = with_invoice_dates(moves.where(cancels)).where(can_match)
+    cancelled_keys = dated.select(*key, F.lit(True).alias("_cancelled")).distinct()
     moves = materialize(moves.join(cancelled_keys, key, "left"), "marked-lines")
+
+    # Nothing can reverse the other sales, whatever their date: they are read again only to be kept.
+    involved = cancels | F.col("_cancelled").isNotNull()
+    untouched = moves.where(~involved).select(*lines.columns)
+    moves = with_invoice_dates(moves.where(involved)).withColumn("_step", F.signum("Quantity").cast("int"))
+    moves = materialize(moves, "cancellations-and-their-sales")
     can_match = can_match & F.col("_cancelled").isNotNull()
     order = ["invoice_ts", F.desc("_step"), "InvoiceNo", "InvoiceDate", "UnitPrice", "Description", "Country"]
     # Lines equal in all of these columns are interchangeable; once placed and written, they stay told apart.
@@ -69,7 +74,8 @@ def match_cancelled_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     cancelled = both.where(F.col("_step") < 0).select(
         "InvoiceNo", "StockCode", "CustomerID", "Quantity", "invoice_ts", "sale_invoice", "sale_ts"
     )
-    return cancelled, both.where((F.col("_step") > 0) & ~F.col("_reversed")).select(*lines.columns)
+    kept = both.where((F.col("_step") > 0) & ~F.col("_reversed")).select(*lines.columns)
+    return cancelled, untouched.unionByName(kept)
 
 
 def run_match_cancelled_lines(lines: DataFrame, standing_path: str) -> DataFrame:

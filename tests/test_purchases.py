@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.running import add_running
 from rowsmith.operators.sequences import longest_distinct_rows
 from rowsmith.plans import purchases
+from rowsmith.session import materialize
 from rowsmith.sources.tables import SCHEMAS
 from tests.compare import assert_same, data_dir
 
@@ -136,3 +137,29 @@ def test_only_sales_that_may_be_reversed_are_stacked(spark, monkeypatch):
     assert stacked == [2, 2]
     assert [r.sale_invoice for r in cancelled.collect()] == ["1"]
     assert sorted((r.StockCode, r.Quantity) for r in standing.collect()) == [("a", 3), ("b", 2)]
+
+
+def test_sales_that_nothing_reverses_are_written_once_before_the_result(spark, monkeypatch):
+    sales = [(str(k), "b", None, 1, "1/2/2023 8:00", 1.0, 7, "Norway") for k in range(20)]
+    pair = [(no, "a", None, n, "1/2/2023 8:00", 1.0, 7, "Norway") for no, n in [("1", 2), ("C2", -2)]]
+    written = []
+
+    def note(df, name):
+        table = materialize(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(purchases, "materialize", note)
+    cancelled, standing = purchases.match_cancelled_lines(invoice_lines(spark, sales + pair))
+    assert sorted(written) == [2, 2, 2, 22]
+    assert [r.sale_invoice for r in cancelled.collect()] == ["1"]
+    assert Counter(map(tuple, standing.collect())) == Counter(sales)
+
+
+def test_cancelled_lines_without_a_product_match_nothing(spark):
+    rows = [(no, code, None, n, date, 1.0, 7, "Norway") for no, code, n, date in [
+        ("1", None, 2, "1/2/2023 8:00"), ("C2", None, -2, "1/2/2023 9:00"), ("3", "a", 2, None), ("C4", "a", -2, "1/2/2023 9:00"),
+    ]]
+    cancelled, standing = purchases.match_cancelled_lines(spark.createDataFrame(rows, SCHEMAS["invoice_lines"]))
+    assert {(r.InvoiceNo, r.sale_invoice) for r in cancelled.collect()} == {("C2", None), ("C4", None)}
+    assert {r.InvoiceNo for r in standing.collect()} == {"1", "3"}
